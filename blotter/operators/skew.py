@@ -1,0 +1,56 @@
+"""Equi-joins that stay balanced when a few keys hold a large share of the rows.
+
+A hash-partitioned join sends every row of one key to one task, so a key that
+holds a third of the rows makes one task do a third of the work. The join
+here finds the heavy keys first (an aggregation with map-side combining, so
+the heavy keys never move as rows), joins their rows against a broadcast copy
+of the matching other-side rows, which needs no shuffle at all, and joins the
+remaining rows normally.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from blotter.operators.joins import bounded_rows
+
+# A key is heavy when it holds at least this share of the big side's rows, so
+# there are at most 1 / HEAVY_SHARE heavy keys.
+HEAVY_SHARE = 0.01
+# Other-side rows of the heavy keys that may be broadcast.
+MAX_HEAVY_MATCHES = 1_000_000
+
+
+def heavy_keys(df: DataFrame, keys: Sequence[str], share: float = HEAVY_SHARE) -> DataFrame:
+    """Keys holding at least ``share`` of the rows of ``df``, as a small DataFrame.
+
+    At most ``1 / share`` keys qualify, so the result has a proven bound.
+    """
+    total = df.count()
+    threshold = max(1, int(total * share))
+    counts = df.groupBy(*keys).count().where(F.col("count") >= threshold)
+    rows = counts.select(*keys).limit(int(1 / share) + 1).collect()
+    return df.sparkSession.createDataFrame(rows, df.select(*keys).schema)
+
+
+def skew_join(big: DataFrame, other: DataFrame, keys: Sequence[str],
+              share: float = HEAVY_SHARE, max_heavy_matches: int = MAX_HEAVY_MATCHES) -> DataFrame:
+    """Inner join of ``big`` and ``other`` on ``keys``, isolating heavy keys of ``big``.
+
+    Gives the same rows as ``big.join(other, keys)``. If the other-side rows of
+    the heavy keys are too many to broadcast, the plain join is returned and
+    adaptive execution's skew splitting is left to handle the heavy keys.
+    """
+    heavy = heavy_keys(big, keys, share)
+    if heavy.isEmpty():
+        return big.join(other, list(keys))
+    heavy_b = F.broadcast(heavy)
+    other_heavy = other.join(heavy_b, list(keys), "left_semi")
+    if bounded_rows(other_heavy, max_heavy_matches) > max_heavy_matches:
+        return big.join(other, list(keys))
+    hot = big.join(heavy_b, list(keys), "left_semi").join(F.broadcast(other_heavy), list(keys))
+    cold = big.join(heavy_b, list(keys), "left_anti").join(other.join(heavy_b, list(keys), "left_anti"), list(keys))
+    return hot.unionByName(cold)
