@@ -5,7 +5,7 @@ Each job takes (spark, folder) and returns a DataFrame.
 
 from __future__ import annotations
 
-from blotter.plans import day_parts, income, monthly, stations, victims
+from blotter.plans import day_parts, income, ingest, monthly, profiles, quality, stations, victims
 
 REPORTS = {
     "monthly_counts": monthly.monthly_counts,
@@ -57,4 +57,25 @@ REPORTS = {
     "station_radius_counts": stations.station_radius_counts,
     "distance_percentiles_by_division": stations.distance_percentiles_by_division,
     "approx_distance_quantiles": stations.approx_distance_quantiles,
+    "area_year_counts": profiles.area_year_counts,
+    "area_year_rollup": profiles.area_year_rollup,
+    "arrest_rate_by_area_year": profiles.arrest_rate_by_area_year,
+    "crime_type_top5_by_year": profiles.crime_type_top5_by_year,
+    "reporting_delay_by_year": profiles.reporting_delay_by_year,
+    "premise_top3_by_area": profiles.premise_top3_by_area,
+    "top_locations_by_area": profiles.top_locations_by_area,
+    "mocode_frequencies": profiles.mocode_frequencies,
+    "consolidate_extracts": ingest.consolidate_extracts,
+    "normalize_reports": ingest.normalize_reports,
+    "table_profile": ingest.table_profile,
+    "csv_roundtrip": ingest.csv_roundtrip,
+    "report_export": ingest.report_export,
+    "extract_schema_check": ingest.extract_schema_check,
+    "report_quarantine": quality.report_quarantine,
+    "data_quality_report": quality.data_quality_report,
+    "extract_overlap": quality.extract_overlap,
+    "dedup_reports": quality.dedup_reports,
+    "area_station_coverage": quality.area_station_coverage,
+    "placeholder_coordinates": quality.placeholder_coordinates,
+    "premise_variants": quality.premise_variants,
 }

@@ -5,38 +5,35 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
-# Options that keep text whole across a round trip: empty text stays empty
-# (written as ""), null stays null (written as nothing), quotes are escaped by
-# doubling, timestamps keep their seconds.
+# Options that keep text whole across a round trip. Null is written as the
+# token \N and empty text as "", so the two stay apart; blanks around text are
+# kept; quotes are escaped by doubling; timestamps keep their seconds. A text
+# value that is exactly \N reads back as null, as with other tools that use
+# this convention.
+NULL_TOKEN = "\\N"
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "nullValue": None,
-    "emptyValue": '""',
+    "nullValue": NULL_TOKEN,
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ssXXX",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
     "multiLine": "true",
 }
+WRITE_ONLY = {"emptyValue": '""'}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as headed CSV part files, replacing the folder."""
-    writer = df.write.mode("overwrite")
-    for key, value in CSV_OPTIONS.items():
-        if value is not None:
-            writer = writer.option(key, value)
-    writer.csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS, **WRITE_ONLY).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read headed CSV with a declared schema; no type inference."""
-    reader = spark.read.schema(schema).option("enforceSchema", "false")
-    for key, value in CSV_OPTIONS.items():
-        if value is not None:
-            reader = reader.option(key, value)
-    return reader.csv(path)
+    return spark.read.schema(schema).options(**CSV_OPTIONS).option("enforceSchema", "false").csv(path)
 
 
 def export_report(df: DataFrame, path: str, order: list[Column | str]) -> None:
