@@ -5,7 +5,9 @@ Each job takes (spark, folder) and returns a DataFrame.
 
 from __future__ import annotations
 
-from blotter.plans import day_parts, income, ingest, monthly, profiles, quality, stations, victims
+from blotter.plans import day_parts, feed, income, ingest, monthly, profiles, quality, stations, victims
+from blotter.streaming import feed as feed_stream
+from blotter.streaming import ingest as ingest_stream
 
 REPORTS = {
     "monthly_counts": monthly.monthly_counts,
@@ -78,4 +80,16 @@ REPORTS = {
     "area_station_coverage": quality.area_station_coverage,
     "placeholder_coordinates": quality.placeholder_coordinates,
     "premise_variants": quality.premise_variants,
+    "keyed_upsert": feed.keyed_upsert,
+    "revision_sessions": feed.revision_sessions,
+    "stream_upsert_reports": feed_stream.stream_upsert_reports,
+    "stream_latest_versions": feed_stream.stream_latest_versions,
+    "stream_dedup_updates": feed_stream.stream_dedup_updates,
+    "stream_hourly_feed_counts": feed_stream.stream_hourly_feed_counts,
+    "stream_daily_area_counts": feed_stream.stream_daily_area_counts,
+    "stream_status_transitions": feed_stream.stream_status_transitions,
+    "stream_firearm_nearest": feed_stream.stream_firearm_nearest,
+    "stream_new_report_counts": feed_stream.stream_new_report_counts,
+    "report_history_scd2": feed_stream.report_history_scd2,
+    "incremental_ingest_restart": ingest_stream.incremental_ingest_restart,
 }
