@@ -109,42 +109,49 @@ def hinted_income_join(spark: SparkSession, folder: str, strategy: str | None =
 # --- descent by income level ---------------------------------------------------------
 
 
-def victims_by_income(reports: DataFrame, located: DataFrame) -> DataFrame:
+def victims_by_income(reports: DataFrame, located: DataFrame, strategy: str | None = None) -> DataFrame:
     """Victims with a recorded descent per (median_income, zipcode, descent label).
 
     Counts per (coordinate, descent) are joined instead of report rows, so
     the result equals the row-level join while heavy coordinates stay one row.
+    A named strategy is applied as a hint to that join.
     """
     counts = (reports.where(is_present("vict_descent"))
                      .groupBy("lat", "lon", "vict_descent").agg(F.count(F.lit(1)).alias("n")))
-    joined = counts.join(located, ["lat", "lon"])
+    joined = hinted_join(counts, located, ["lat", "lon"], strategy=strategy)
     return joined.groupBy("median_income", "zipcode", decode_descent("vict_descent").alias("descent")).agg(
         F.sum("n").alias("victims"))
 
 
-def descent_by_level(reports: DataFrame, located: DataFrame, ascending: bool = True) -> DataFrame:
+def descent_by_level(reports: DataFrame, located: DataFrame, ascending: bool = True,
+                     strategy: str | None = None) -> DataFrame:
     """Descent histogram for every income level, with the level's dense rank."""
-    per = victims_by_income(reports, located).groupBy("median_income", "descent").agg(
+    per = victims_by_income(reports, located, strategy).groupBy("median_income", "descent").agg(
         F.sum("victims").alias("victims"))
     levels = level_ranks(per.select("median_income").distinct(), "median_income", ascending, "income_rank")
     return per.join(levels, "median_income").select(
         F.col("income_rank").cast("int"), "median_income", "descent", F.col("victims").cast("bigint"))
 
 
-def descent_extremes(reports: DataFrame, located: DataFrame, ascending: bool, k: int = 3) -> DataFrame:
+def descent_extremes(reports: DataFrame, located: DataFrame, ascending: bool, k: int = 3,
+                     strategy: str | None = None) -> DataFrame:
     """Descent histograms of the ``k`` lowest (or highest) income levels, one report per level."""
-    out = descent_by_level(reports, located, ascending).where(F.col("income_rank") <= k)
+    out = descent_by_level(reports, located, ascending, strategy).where(F.col("income_rank") <= k)
     return out.orderBy("income_rank", F.col("victims").desc(), "descent")
 
 
-def descent_lowest_income(spark: SparkSession, folder: str) -> DataFrame:
+def descent_lowest_income(spark: SparkSession, folder: str, strategy: str | None = None) -> DataFrame:
     """Victims' descent for each of the three lowest income levels where reports happened."""
-    return descent_extremes(read_reports(spark, folder), income_by_location(*_lookups(spark, folder)), True)
+    strategy = check_strategy(strategy)
+    return descent_extremes(read_reports(spark, folder), income_by_location(*_lookups(spark, folder)), True,
+                            strategy=strategy)
 
 
-def descent_highest_income(spark: SparkSession, folder: str) -> DataFrame:
+def descent_highest_income(spark: SparkSession, folder: str, strategy: str | None = None) -> DataFrame:
     """Victims' descent for each of the three highest income levels where reports happened."""
-    return descent_extremes(read_reports(spark, folder), income_by_location(*_lookups(spark, folder)), False)
+    strategy = check_strategy(strategy)
+    return descent_extremes(read_reports(spark, folder), income_by_location(*_lookups(spark, folder)), False,
+                            strategy=strategy)
 
 
 def descent_by_income_level(spark: SparkSession, folder: str) -> DataFrame:

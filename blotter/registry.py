@@ -5,7 +5,7 @@ Each job takes (spark, folder) and returns a DataFrame.
 
 from __future__ import annotations
 
-from blotter.plans import day_parts, feed, income, ingest, monthly, profiles, quality, stations, victims
+from blotter.plans import day_parts, feed, hotspots, income, ingest, monthly, profiles, quality, runner, stations, trends, victims
 from blotter.streaming import feed as feed_stream
 from blotter.streaming import ingest as ingest_stream
 
@@ -92,4 +92,11 @@ REPORTS = {
     "stream_new_report_counts": feed_stream.stream_new_report_counts,
     "report_history_scd2": feed_stream.report_history_scd2,
     "incremental_ingest_restart": ingest_stream.incremental_ingest_restart,
+    "hotspot_components": hotspots.hotspot_components,
+    "hotspot_kmeans": hotspots.hotspot_kmeans,
+    "approx_top_locations": hotspots.approx_top_locations,
+    "approx_distinct_locations_by_area": hotspots.approx_distinct_locations_by_area,
+    "monthly_trend_fit": trends.monthly_trend_fit,
+    "area_count_forecast": trends.area_count_forecast,
+    "report_entry": runner.report_entry,
 }
