@@ -1,11 +1,13 @@
 """Distances from points to a small, bounded set of sites, and nearest-site search.
 
 The sites (police stations) form a fixed lookup of a few dozen rows. After a
-bounded check of their size they are inlined into the plan as literals, so
-each point row computes its distances to every site in place: no join, no
-shuffle, and the point table can be any size. The per-row work is one sorted
-array of (distance, precinct, division) structs, so "nearest", "nearest with
-ties" and "k nearest" are all cheap reads of that array.
+bounded check of their size they are inlined into the plan as a literal
+array. Each point row is exploded into one candidate row per site, whose
+distance is a plain column expression inside generated code. The candidates
+of one point sit next to each other in the same task, so folding them back
+into one sorted list per point is a hash aggregation whose map-side partial
+step already reduces them to one row per point: only one row per point ever
+crosses the shuffle, and no join is needed.
 """
 
 from __future__ import annotations
@@ -15,8 +17,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.geodesic import geodesic_km
 
-# Largest site table inlined into a plan; each site adds one distance
-# expression per point row.
+# Largest site table inlined into a plan; each site adds one candidate row per point.
 MAX_INLINE_SITES = 512
 
 TIES = ("all", "first")
@@ -43,27 +44,39 @@ def site_array(sites: list[Row]) -> Column:
     ])
 
 
-def ranked_sites(lat: Column | str, lon: Column | str, sites: list[Row]) -> Column:
-    """Array of struct(distance_km, precinct, division) over all sites, nearest first.
-
-    Ties in distance are ordered by precinct ascending. A null point gives
-    null distances. The distance is one expression applied to each element
-    of the literal site array, so the plan stays small whatever the number
-    of sites.
-    """
-    lat_c = F.col(lat) if isinstance(lat, str) else lat
-    lon_c = F.col(lon) if isinstance(lon, str) else lon
-    measured = F.transform(site_array(sites), lambda s: F.struct(
-        geodesic_km(lat_c, lon_c, s["lat"], s["lon"]).alias("distance_km"),
-        s["precinct"].alias("precinct"), s["division"].alias("division")))
-    return F.sort_array(measured)
+def _candidates(points: DataFrame, sites: list[Row], lat: str, lon: str) -> DataFrame:
+    """One row per (point row, site) with the site's fields and ``_d``, the distance in km."""
+    exploded = points.withColumn("_s", F.explode(site_array(sites)))
+    return exploded.withColumn("_d", geodesic_km(lat, lon, "_s.lat", "_s.lon"))
 
 
 def site_distances(points: DataFrame, sites: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:
     """One row per (point row, site) with ``precinct``, ``division`` and ``distance_km``."""
+    cand = _candidates(points, collect_sites(sites), lat, lon)
+    return cand.select(*points.columns, F.col("_s.precinct").alias("precinct"),
+                       F.col("_s.division").alias("division"), F.col("_d").alias("distance_km"))
+
+
+def sites_within(points: DataFrame, sites: DataFrame, radius_km: float, lat: str = "lat",
+                 lon: str = "lon") -> DataFrame:
+    """One row per (point row, site) with the site at most ``radius_km`` away."""
+    return site_distances(points, sites, lat, lon).where(F.col("distance_km") <= F.lit(float(radius_km)))
+
+
+def ranked_site_lists(points: DataFrame, sites: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:
+    """Point rows with non-null coordinates and ``ranked``: every site as
+    struct(distance_km, precinct, division), nearest first, ties by precinct.
+
+    Repeated point rows stay separate rows.
+    """
     rows = collect_sites(sites)
-    out = points.withColumn("_site", F.explode(ranked_sites(lat, lon, rows)))
-    return out.select(*[c for c in points.columns], "_site.precinct", "_site.division", "_site.distance_km")
+    located = points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
+    cand = _candidates(located.withColumn("_rid", F.monotonically_increasing_id()), rows, lat, lon)
+    entry = F.struct(F.col("_d").alias("distance_km"), F.col("_s.precinct").alias("precinct"),
+                     F.col("_s.division").alias("division"))
+    folded = cand.groupBy("_rid").agg(*[F.first(c).alias(c) for c in points.columns],
+                                      F.sort_array(F.collect_list(entry)).alias("ranked"))
+    return folded.drop("_rid")
 
 
 def nearest_sites(points: DataFrame, sites: DataFrame, lat: str = "lat", lon: str = "lon",
@@ -76,22 +89,18 @@ def nearest_sites(points: DataFrame, sites: DataFrame, lat: str = "lat", lon: st
     """
     if ties not in TIES:
         raise ValueError(f"ties must be one of {TIES}, not {ties!r}")
-    rows = collect_sites(sites)
-    located = points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
-    ranked = ranked_sites(lat, lon, rows)
+    ranked = ranked_site_lists(points, sites, lat, lon)
     if ties == "first":
-        out = located.withColumn("_site", ranked[0])
+        out = ranked.withColumn("_site", F.col("ranked")[0])
     else:
-        out = located.withColumn("_ranked", ranked).withColumn(
-            "_site", F.explode(F.filter("_ranked", lambda s: s["distance_km"] == F.col("_ranked")[0]["distance_km"])))
+        best = F.col("ranked")[0]["distance_km"]
+        out = ranked.withColumn("_site", F.explode(F.filter("ranked", lambda s: s["distance_km"] == best)))
     return out.select(*points.columns, "_site.precinct", "_site.division", "_site.distance_km")
 
 
 def k_nearest_sites(points: DataFrame, sites: DataFrame, k: int, lat: str = "lat", lon: str = "lon") -> DataFrame:
     """The ``k`` nearest sites of each point row, with ``position`` 1..k (ties by precinct)."""
-    rows = collect_sites(sites)
-    located = points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
-    out = located.select("*", F.posexplode(F.slice(ranked_sites(lat, lon, rows), 1, k)).alias("_pos", "_site"))
+    ranked = ranked_site_lists(points, sites, lat, lon)
+    out = ranked.select("*", F.posexplode(F.slice("ranked", 1, k)).alias("_pos", "_site"))
     return out.select(*points.columns, (F.col("_pos") + 1).cast("int").alias("position"),
                       "_site.precinct", "_site.division", "_site.distance_km")
-

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions import geodesic_km, read_int
 from blotter.operators.joins import broadcast_if_small, check_strategy, hinted_join
-from blotter.operators.nearest import collect_sites, k_nearest_sites, nearest_sites, ranked_sites, site_distances
+from blotter.operators.nearest import k_nearest_sites, nearest_sites, ranked_site_lists, site_distances, sites_within
 from blotter.operators.quantiles import nearest_rank_percentiles
 from blotter.plans.common import firearm_rows, with_report_date
 from blotter.sources.tables import read_reports, read_stations
@@ -94,9 +94,18 @@ def station_distances(spark: SparkSession, folder: str) -> DataFrame:
     return site_distances(points, stations).select("dr_no", "precinct", "division", "distance_km")
 
 
+# Report columns the station reports carry along with each point.
+POINT_COLUMNS = ["dr_no", "date_rptd", "area", "lat", "lon"]
+
+
+def firearm_points(reports: DataFrame) -> DataFrame:
+    """Firearm report rows, narrowed to the columns the station reports use."""
+    return firearm_rows(reports).select(*POINT_COLUMNS)
+
+
 def nearest_pairs(reports: DataFrame, stations: DataFrame, ties: str = "all") -> DataFrame:
     """Firearm report rows with non-null coordinates and their nearest station(s)."""
-    return nearest_sites(firearm_rows(reports), stations, ties=ties)
+    return nearest_sites(firearm_points(reports), stations, ties=ties)
 
 
 def nearest_station(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,7 +121,7 @@ def nearest_station_first(spark: SparkSession, folder: str) -> DataFrame:
 def two_nearest_stations(spark: SparkSession, folder: str) -> DataFrame:
     """For each firearm report row, the nearest and second-nearest stations."""
     reports, stations = _inputs(spark, folder)
-    out = k_nearest_sites(firearm_rows(reports), stations, 2)
+    out = k_nearest_sites(firearm_points(reports), stations, 2)
     return out.select("dr_no", "position", "precinct", "division", "distance_km")
 
 
@@ -129,21 +138,19 @@ def nearest_station_by_division(spark: SparkSession, folder: str) -> DataFrame:
 def assigned_and_nearest(reports: DataFrame, stations: DataFrame) -> DataFrame:
     """Firearm rows with a matching station: assigned and nearest precinct and distance.
 
-    Both distances are read from the same per-row array of all station
+    Both distances are read from the same per-row list of all station
     distances, so ``nearest_km <= assigned_km`` holds exactly.
     """
-    sites = collect_sites(stations)
-    rows = firearm_rows(reports).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-    rows = rows.withColumn("area_int", read_int("area")).withColumn("_r", ranked_sites("lat", "lon", sites))
-    mine = F.filter("_r", lambda s: s["precinct"] == F.col("area_int"))
+    rows = ranked_site_lists(firearm_points(reports).withColumn("area_int", read_int("area")), stations)
+    mine = F.filter("ranked", lambda s: s["precinct"] == F.col("area_int"))
     rows = rows.withColumn("_mine", F.get(mine, 0)).where(F.col("_mine").isNotNull())
     return rows.select(
         "dr_no",
         F.col("_mine.precinct").alias("assigned_precinct"),
         F.col("_mine.division").alias("assigned_division"),
         F.col("_mine.distance_km").alias("assigned_km"),
-        F.col("_r")[0]["precinct"].alias("nearest_precinct"),
-        F.col("_r")[0]["distance_km"].alias("nearest_km"),
+        F.col("ranked")[0]["precinct"].alias("nearest_precinct"),
+        F.col("ranked")[0]["distance_km"].alias("nearest_km"),
     ).withColumn("is_nearest", F.col("assigned_km") == F.col("nearest_km"))
 
 
@@ -167,13 +174,11 @@ def station_mismatch_by_division(spark: SparkSession, folder: str) -> DataFrame:
 def station_radius_counts(spark: SparkSession, folder: str, radius_km: float = 2.0) -> DataFrame:
     """Firearm reports within ``radius_km`` of each station, per report year."""
     reports, stations = _inputs(spark, folder)
-    sites = collect_sites(stations)
-    rows = with_report_date(firearm_rows(reports)).where(
+    rows = with_report_date(firearm_points(reports)).where(
         F.col("lat").isNotNull() & F.col("lon").isNotNull() & F.col("reported_at").isNotNull())
-    near = F.filter(ranked_sites("lat", "lon", sites), lambda s: s["distance_km"] <= F.lit(float(radius_km)))
-    hits = rows.select("year", F.explode(near).alias("s"))
-    return hits.groupBy(F.col("s.precinct").alias("precinct"), F.col("s.division").alias("division"), "year").agg(
-        F.count(F.lit(1)).alias("reports")).select("precinct", "division", "year", "reports")
+    hits = sites_within(rows.select("year", "lat", "lon"), stations, radius_km)
+    return hits.groupBy("precinct", "division", "year").agg(F.count(F.lit(1)).alias("reports")).select(
+        "precinct", "division", "year", "reports")
 
 
 def distance_percentiles_by_division(spark: SparkSession, folder: str) -> DataFrame:
