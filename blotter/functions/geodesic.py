@@ -31,11 +31,12 @@ def _col(c: Column | str | float) -> Column:
 def geodesic_km(lat1: Column | str | float, lon1: Column | str | float,
                 lat2: Column | str | float, lon2: Column | str | float) -> Column:
     """Ellipsoidal distance in km between two points in degrees; null if any input is null."""
-    p1, l1 = F.radians(_col(lat1)), F.radians(_col(lon1))
-    p2, l2 = F.radians(_col(lat2)), F.radians(_col(lon2))
-    big_p = F.pow(F.sin((p1 + p2) / 2), 2)
-    big_g = F.pow(F.sin((p1 - p2) / 2), 2)
-    big_l = F.pow(F.sin((l1 - l2) / 2), 2)
+    # Half sums and differences are taken in degrees before converting, so
+    # mirror-image points give bit-identical distances and ties stay ties.
+    a1, o1, a2, o2 = _col(lat1), _col(lon1), _col(lat2), _col(lon2)
+    big_p = F.pow(F.sin(F.radians((a1 + a2) / 2)), 2)
+    big_g = F.pow(F.sin(F.radians((a1 - a2) / 2)), 2)
+    big_l = F.pow(F.sin(F.radians((o1 - o2) / 2)), 2)
     s = big_g * (1 - big_l) + (1 - big_p) * big_l
     c = (1 - big_g) * (1 - big_l) + big_p * big_l
     omega = F.atan2(F.sqrt(s), F.sqrt(c))
@@ -55,9 +56,9 @@ GEODESIC_KM_SQL = """
 
 def geodesic_km_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
     """SQL text of :func:`geodesic_km` over four column expressions in degrees."""
-    big_p = f"pow(sin((radians({lat1}) + radians({lat2})) / 2), 2)"
-    big_g = f"pow(sin((radians({lat1}) - radians({lat2})) / 2), 2)"
-    big_l = f"pow(sin((radians({lon1}) - radians({lon2})) / 2), 2)"
+    big_p = f"pow(sin(radians(({lat1} + {lat2}) / 2)), 2)"
+    big_g = f"pow(sin(radians(({lat1} - {lat2}) / 2)), 2)"
+    big_l = f"pow(sin(radians(({lon1} - {lon2}) / 2)), 2)"
     s = f"({big_g} * (1 - {big_l}) + (1 - {big_p}) * {big_l})"
     c = f"((1 - {big_g}) * (1 - {big_l}) + {big_p} * {big_l})"
     return "(" + GEODESIC_KM_SQL.format(s=s, c=c, P=big_p, G=big_g).strip() + ")"
