@@ -33,8 +33,21 @@ def assigned_stations(reports: DataFrame, stations: DataFrame, strategy: str | N
     return hinted_join(rows, st, F.col("area_int") == F.col("precinct"), strategy=strategy)
 
 
-def assigned_distances(reports: DataFrame, stations: DataFrame, strategy: str | None = None) -> DataFrame:
-    """Firearm report rows with their responsible station and ``distance_km`` to it."""
+def without_placeholders(reports: DataFrame) -> DataFrame:
+    """Rows with both coordinates present and not the 0,0 placeholder."""
+    return reports.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()
+                         & ~((F.col("lat") == 0) & (F.col("lon") == 0)))
+
+
+def assigned_distances(reports: DataFrame, stations: DataFrame, strategy: str | None = None,
+                       drop_zero_coords: bool = False) -> DataFrame:
+    """Firearm report rows with their responsible station and ``distance_km`` to it.
+
+    Placeholder 0,0 points are kept and measured unless ``drop_zero_coords``,
+    which also drops rows without coordinates.
+    """
+    if drop_zero_coords:
+        reports = without_placeholders(reports)
     joined = assigned_stations(firearm_rows(reports), stations, strategy)
     return joined.withColumn("distance_km", geodesic_km("lat", "lon", "station_lat", "station_lon"))
 
@@ -74,10 +87,8 @@ def assigned_station_by_division(spark: SparkSession, folder: str, strategy: str
 
 def assigned_station_by_year_clean(spark: SparkSession, folder: str) -> DataFrame:
     """As by year, without null points and placeholder 0,0 coordinates."""
-    reports, stations = _inputs(spark, folder)
-    located = reports.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()
-                            & ~((F.col("lat") == 0) & (F.col("lon") == 0)))
-    return distance_summary(with_report_date(assigned_distances(located, stations)), "year")
+    rows = assigned_distances(*_inputs(spark, folder), drop_zero_coords=True)
+    return distance_summary(with_report_date(rows), "year")
 
 
 def distance_band_histogram(spark: SparkSession, folder: str, top_band: int = 50) -> DataFrame:
@@ -103,8 +114,14 @@ def firearm_points(reports: DataFrame) -> DataFrame:
     return firearm_rows(reports).select(*POINT_COLUMNS)
 
 
-def nearest_pairs(reports: DataFrame, stations: DataFrame, ties: str = "all") -> DataFrame:
-    """Firearm report rows with non-null coordinates and their nearest station(s)."""
+def nearest_pairs(reports: DataFrame, stations: DataFrame, ties: str = "all",
+                  drop_zero_coords: bool = False) -> DataFrame:
+    """Firearm report rows with non-null coordinates and their nearest station(s).
+
+    Placeholder 0,0 points are kept unless ``drop_zero_coords``.
+    """
+    if drop_zero_coords:
+        reports = without_placeholders(reports)
     return nearest_sites(firearm_points(reports), stations, ties=ties)
 
 

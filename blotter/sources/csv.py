@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Options that keep text whole across a round trip. Null is written as the
@@ -45,3 +48,32 @@ def export_report(df: DataFrame, path: str, order: list[Column | str]) -> None:
     """
     one = df.repartition(1).sortWithinPartitions(*order)
     write_csv(one, path)
+
+
+def clean_name(header: str) -> str:
+    """A raw header as a column name: no byte-order mark, trimmed, lower case,
+    runs of blanks and dashes as one ``_`` (``Part 1-2`` is ``part_1_2``)."""
+    return re.sub(r"[\s\-]+", "_", header.replace("\ufeff", "").strip().lower())
+
+
+def read_headed_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read raw headed CSV extracts with every field as text and clean column names.
+
+    No types are inferred, so leading zeros (``0030``), money text and odd
+    values arrive exactly as written; quoted commas, quotes and non-ASCII
+    text stay whole. Columns are then addressed by name, never by position.
+    """
+    raw = (spark.read.option("header", "true").option("inferSchema", "false").option("quote", '"')
+           .option("escape", '"').option("multiLine", "true").option("encoding", "UTF-8").csv(path))
+    return raw.toDF(*[clean_name(c) for c in raw.columns])
+
+
+def cast_by_name(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Select ``schema``'s columns by name and cast each to its type; unreadable text gives null.
+
+    A column the input lacks raises, naming it.
+    """
+    missing = [f.name for f in schema.fields if f.name not in df.columns]
+    if missing:
+        raise ValueError(f"input lacks columns: {', '.join(missing)}")
+    return df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])

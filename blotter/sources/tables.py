@@ -47,16 +47,16 @@ def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name).select(*RAW_REPORT_SCHEMA.fieldNames())
 
 
-def combine_extracts(*extracts: DataFrame) -> DataFrame:
-    """UNION ALL of report extracts, matching columns by name.
+def combine_extracts(*extracts: DataFrame, by_name: bool = True) -> DataFrame:
+    """UNION ALL of report extracts, matching columns by name (or by position).
 
     Every row is kept: repeated rows and reports published in two extracts
-    appear as often as they occur.
+    appear as often as they occur. By position, the first input's names win.
     """
     first, *rest = extracts
     out = first
     for other in rest:
-        out = out.unionByName(other)
+        out = out.unionByName(other) if by_name else out.union(other)
     return out
 
 

@@ -109,3 +109,27 @@ def test_functions_stay_in_the_jvm(spark):
     plan = df.select(parse_report_time("d"), part_of_day(read_int("t")), parse_money("m"),
                      geodesic_km(F.lit(0.0), F.lit(0.0), F.lit(1.0), F.lit(1.0)))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
+
+
+def test_raw_csv_keeps_text_and_cleans_headers(spark, scratch):
+    from blotter.schemas import RAW_REPORT_SCHEMA
+    from blotter.sources.csv import cast_by_name, clean_name, read_headed_csv
+    assert clean_name("﻿DR_NO") == "dr_no" and clean_name(" Part 1-2 ") == "part_1_2"
+    assert clean_name("Date Rptd") == "date_rptd" and clean_name("Crm Cd 1") == "crm_cd_1"
+    headers = ["﻿DR_NO", "Date Rptd", "DATE OCC", "TIME OCC", "AREA", "AREA NAME", "Rpt Dist No", "Part 1-2",
+               "Crm Cd", "Crm Cd Desc", "Mocodes", "Vict Age", "Vict Sex", "Vict Descent", "Premis Cd", "Premis Desc",
+               "Weapon Used Cd", "Weapon Desc", "Status", "Status Desc", "Crm Cd 1", "Crm Cd 2", "Crm Cd 3", "Crm Cd 4",
+               " LOCATION ", "Cross Street", "LAT", "LON", "Extra Filler"]
+    # A made-up report row: quoted comma, non-ASCII letter, padded clock time.
+    row = ["1001", "03/09/2015 12:00:00 AM", "03/07/2015 12:00:00 AM", "0030", "07", "Peña Hills", "0701", "1",
+           "230", '"ATTACK, SERIOUS"', "0416 1822", "41", "F", "K", "101", "STREET", "102", "FIREARM", "IC",
+           "Open", "230", "", "", "", '"600 W  BAYSHORE  ST"', "", "34.0512", "-118.2531", "x"]
+    path = f"{scratch}/raw.csv"
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write(",".join(headers) + "\n" + ",".join(row) + "\n")
+    raw = read_headed_csv(spark, path)
+    assert raw.columns[:2] == ["dr_no", "date_rptd"] and "location" in raw.columns
+    r = raw.collect()[0]
+    assert r.time_occ == "0030" and r.area_name == "Peña Hills" and r.crm_cd_desc == "ATTACK, SERIOUS"
+    typed = cast_by_name(raw, RAW_REPORT_SCHEMA).collect()[0]
+    assert typed.dr_no == 1001 and typed.crm_cd_2 is None and typed.lat == 34.0512 and typed.time_occ == "0030"
