@@ -98,3 +98,32 @@ def mocode_frequencies(spark: SparkSession, folder: str) -> DataFrame:
     # The total row count is a scalar subquery, evaluated once and inlined.
     total = reports.select(F.count(F.lit(1))).scalar()
     return per_code.select("code", "reports", (F.col("reports") / total).alias("share"))
+
+
+def firearm_share_by_premise(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of firearm reports per kind of place (as written) and report year."""
+    rows = with_report_date(read_reports(spark, folder)).where(
+        F.col("premis_desc").isNotNull() & F.col("reported_at").isNotNull())
+    out = rows.groupBy(F.col("premis_desc").alias("premise"), "year").agg(
+        F.count(F.lit(1)).alias("reports"), F.count(F.when(is_firearm("weapon_used_cd"), 1)).alias("firearm"))
+    return out.withColumn("firearm_share", F.col("firearm") / F.col("reports"))
+
+
+def victim_sex_by_area_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Reports per area, report year and victim sex as written (null sex its own group)."""
+    rows = _area_year(spark, folder).where(F.col("area").isNotNull() & F.col("reported_at").isNotNull())
+    return rows.groupBy("area", "year", "vict_sex").agg(F.count(F.lit(1)).alias("reports"))
+
+
+def repeat_location_reports(spark: SparkSession, folder: str, min_months: int = 12) -> DataFrame:
+    """Addresses with reports in at least ``min_months`` distinct calendar months.
+
+    Separates chronic places from one-off bursts. Counts per (address, month)
+    first, so a busy address collapses map-side before anything moves.
+    """
+    rows = with_report_date(read_reports(spark, folder)).where(F.col("reported_at").isNotNull())
+    per_month = rows.groupBy(normal_location("location").alias("location"), "year", "month").agg(
+        F.count(F.lit(1)).alias("n"))
+    out = per_month.groupBy("location").agg(F.sum("n").alias("reports"), F.count(F.lit(1)).alias("active_months"))
+    return out.where(F.col("active_months") >= min_months).select(
+        "location", F.col("reports").cast("bigint"), "active_months")

@@ -214,3 +214,19 @@ def approx_distance_quantiles(spark: SparkSession, folder: str, accuracy: int =
     q = F.percentile_approx("distance_km", [0.5, 0.9], accuracy)
     out = pairs.groupBy("division").agg(F.count(F.lit(1)).alias("pairs"), q.alias("q"))
     return out.select("division", "pairs", F.col("q")[0].alias("p50_km"), F.col("q")[1].alias("p90_km"))
+
+
+def station_workload_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station, firearm reports it answers for beside those it is nearest to.
+
+    A large difference means the area boundaries send reports past a nearer
+    station. Uses the same rows as assigned_vs_nearest.
+    """
+    rows = assigned_and_nearest(*_inputs(spark, folder))
+    assigned = rows.groupBy(F.col("assigned_precinct").alias("precinct")).agg(F.count(F.lit(1)).alias("assigned"))
+    nearest = rows.groupBy(F.col("nearest_precinct").alias("precinct")).agg(F.count(F.lit(1)).alias("nearest"))
+    names = read_stations(spark, folder).select("precinct", "division")
+    out = assigned.join(nearest, "precinct", "full").join(F.broadcast(names), "precinct", "left")
+    out = out.select("precinct", "division", F.coalesce("assigned", F.lit(0)).alias("assigned"),
+                     F.coalesce("nearest", F.lit(0)).alias("nearest"))
+    return out.withColumn("difference", F.col("nearest") - F.col("assigned"))

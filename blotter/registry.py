@@ -99,4 +99,8 @@ REPORTS = {
     "monthly_trend_fit": trends.monthly_trend_fit,
     "area_count_forecast": trends.area_count_forecast,
     "report_entry": runner.report_entry,
+    "firearm_share_by_premise": profiles.firearm_share_by_premise,
+    "victim_sex_by_area_year": profiles.victim_sex_by_area_year,
+    "repeat_location_reports": profiles.repeat_location_reports,
+    "station_workload_balance": stations.station_workload_balance,
 }
