@@ -29,14 +29,22 @@ def merge_latest(target: DataFrame, updates: DataFrame, key: str = "dr_no",
     it null. For a key with any version, exactly one row remains, the one
     with the latest ``order``, replacing all other rows of that key. Keys
     without versions keep all their rows, repeated rows included.
+
+    Only rows of keys named in ``updates`` are shuffled: the rest of the
+    target passes through an anti-join against the (broadcast, when small)
+    set of updated keys.
     """
     cols = target.columns
-    merged = target.unionByName(distinct_versions(updates.select(*cols), key, order))
+    fresh = distinct_versions(updates.select(*cols), key, order)
+    keys = broadcast_if_small(fresh.select(key).distinct())
+    untouched = target.join(keys, key, "left_anti")
+    touched = target.join(keys, key, "left_semi").unionByName(fresh)
     by_key = Window.partitionBy(key)
     newest_first = by_key.orderBy(F.col(order).desc_nulls_last())
-    ranked = (merged.withColumn("_latest", F.max(order).over(by_key))
-                    .withColumn("_n", F.row_number().over(newest_first)))
-    return ranked.where(F.col("_latest").isNull() | (F.col("_n") == 1)).select(*cols)
+    ranked = (touched.withColumn("_latest", F.max(order).over(by_key))
+                     .withColumn("_n", F.row_number().over(newest_first)))
+    merged = ranked.where(F.col("_latest").isNull() | (F.col("_n") == 1)).select(*cols)
+    return untouched.unionByName(merged)
 
 
 def upsert_by_key(target: DataFrame | None, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
