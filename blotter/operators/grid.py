@@ -1,0 +1,101 @@
+"""Exact nearest-site search for site tables too large to inline, on degree grids.
+
+The search runs per distinct point coordinate (so a coordinate holding many
+rows is searched once) in two phases:
+
+1. round j buckets points and sites into square cells of ``cell_deg * 2**j``
+   degrees and looks at each pending coordinate's 3 x 3 block of cells; once
+   the block holds at least ``k`` sites, the k-th smallest distance ``m``
+   bounds the distance of the true k-th nearest site. Coordinates with too
+   few sites go on to the next round with cells twice as wide;
+2. on the grid of the round that bounded it, each coordinate gathers every
+   site in the cells of a box holding the whole circle of radius ``m`` (with
+   a safety margin), and ranks them.
+
+Every site within ``m`` lies in that box, so the ranking is exact. Each round
+is an equi-join on cell keys touching at most nine cells per coordinate, and
+there are at most about log2(360 / cell_deg) rounds. Longitudes do not wrap
+at +-180 degrees, so points and sites must not straddle that meridian.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from blotter.functions.geodesic import geodesic_km
+
+# Shortest length of one degree of latitude, and of longitude at the equator,
+# on the WGS-84 ellipsoid in km, shrunk by a margin so boxes err large.
+KM_PER_DEG_LAT = 110.574 * 0.95
+KM_PER_DEG_LON = 111.320 * 0.95
+
+
+def _cell(c: str, size: float) -> Column:
+    return F.floor(F.col(c) / size).cast("int")
+
+
+def _offsets(radius_y: Column, radius_x: Column) -> Column:
+    """All (dy, dx) cell offsets of a block with the given half-widths in cells."""
+    return F.explode(F.flatten(F.transform(
+        F.sequence(-radius_y, radius_y),
+        lambda dy: F.transform(F.sequence(-radius_x, radius_x), lambda dx: F.struct(dy.alias("dy"), dx.alias("dx"))))))
+
+
+def _site_cells(sites: DataFrame, size: float) -> DataFrame:
+    return sites.select("precinct", "division", "slat", "slon",
+                        _cell("slat", size).alias("_cy"), _cell("slon", size).alias("_cx"))
+
+
+def _block_candidates(coords: DataFrame, sites: DataFrame, size: float, ry: Column, rx: Column,
+                      keep: list[str]) -> DataFrame:
+    cells = coords.select(*keep, _cell("plat", size).alias("_py"), _cell("plon", size).alias("_px"),
+                          _offsets(ry, rx).alias("o"))
+    cells = cells.select(*keep, (F.col("_py") + F.col("o.dy")).alias("_cy"), (F.col("_px") + F.col("o.dx")).alias("_cx"))
+    cand = cells.join(_site_cells(sites, size), ["_cy", "_cx"])
+    return cand.withColumn("d", geodesic_km("plat", "plon", "slat", "slon"))
+
+
+def grid_ranked_sites(points: DataFrame, sites: DataFrame, k: int = 1, lat: str = "lat", lon: str = "lon",
+                      cell_deg: float = 0.05) -> DataFrame:
+    """Per distinct (lat, lon) of ``points``: ``ranked``, the sites within the
+    k-th nearest distance as struct(distance_km, precinct, division), nearest
+    first with ties by precinct. Ties at the k-th distance are all included."""
+    coords = points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull()).select(
+        F.col(lat).alias("plat"), F.col(lon).alias("plon")).distinct().checkpoint()
+    site_rows = sites.select("precinct", "division", F.col("lat").alias("slat"), F.col("lon").alias("slon")).where(
+        F.col("slat").isNotNull() & F.col("slon").isNotNull()).checkpoint()
+    rounds = max(1, int(math.ceil(math.log2(360 / cell_deg))) + 1)
+    one = F.lit(1)
+
+    # Phase 1: bound the k-th distance in a 3 x 3 block of ever wider cells.
+    bounded = []
+    pending = coords
+    for j in range(rounds):
+        size = cell_deg * 2 ** j
+        cand = _block_candidates(pending, site_rows, size, one, one, ["plat", "plon"])
+        kth = (cand.withColumn("_r", F.row_number().over(Window.partitionBy("plat", "plon").orderBy("d")))
+                   .where(F.col("_r") == k).select("plat", "plon", F.col("d").alias("bound"))).checkpoint()
+        bounded.append((size, kth))
+        pending = pending.join(kth, ["plat", "plon"], "left_anti").checkpoint()
+        if pending.isEmpty():
+            break
+
+    # Phase 2: every site in the box holding the circle of radius ``bound``.
+    parts = []
+    for size, kth in bounded:
+        dlat = F.col("bound") / KM_PER_DEG_LAT
+        top = F.least(F.abs(F.col("plat")) + dlat, F.lit(89.9))
+        dlon = F.least(F.col("bound") / (KM_PER_DEG_LON * F.cos(F.radians(top))), F.lit(180.0))
+        ry = F.ceil(dlat / size).cast("int") + 1
+        rx = F.ceil(dlon / size).cast("int") + 1
+        cand = _block_candidates(kth, site_rows, size, ry, rx, ["plat", "plon", "bound"])
+        parts.append(cand.where(F.col("d") <= F.col("bound")))
+    cand = parts[0]
+    for part in parts[1:]:
+        cand = cand.unionByName(part)
+    entry = F.struct(F.col("d").alias("distance_km"), F.col("precinct"), F.col("division"))
+    return cand.groupBy(F.col("plat").alias(lat), F.col("plon").alias(lon)).agg(
+        F.sort_array(F.collect_list(entry)).alias("ranked"))

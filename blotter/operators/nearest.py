@@ -2,7 +2,7 @@
 
 The sites (police stations) form a fixed lookup of a few dozen rows. After a
 bounded check of their size they are inlined into the plan as a literal
-array. Each point row is exploded into one candidate row per site, whose
+array; a larger site table is searched on a grid instead (see ``grid``). Each point row is exploded into one candidate row per site, whose
 distance is a plain column expression inside generated code. The candidates
 of one point sit next to each other in the same task, so folding them back
 into one sorted list per point is a hash aggregation whose map-side partial
@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from blotter.functions.geodesic import geodesic_km
+from blotter.operators.grid import grid_ranked_sites
+from blotter.operators.skew import skew_join
 
 # Largest site table inlined into a plan; each site adds one candidate row per point.
 MAX_INLINE_SITES = 512
@@ -25,9 +27,17 @@ TIES = ("all", "first")
 
 def collect_sites(sites: DataFrame, max_sites: int = MAX_INLINE_SITES) -> list[Row]:
     """The rows of a site table with (precinct, division, lat, lon), after checking its size."""
+    rows = bounded_sites(sites, max_sites)
+    if rows is None:
+        raise ValueError(f"site table has more than {max_sites} rows; too many to inline")
+    return rows
+
+
+def bounded_sites(sites: DataFrame, max_sites: int = MAX_INLINE_SITES) -> list[Row] | None:
+    """The site rows when there are at most ``max_sites``, else None."""
     rows = sites.select("precinct", "division", "lat", "lon").limit(max_sites + 1).collect()
     if len(rows) > max_sites:
-        raise ValueError(f"site table has more than {max_sites} rows; too many to inline")
+        return None
     bad = [r for r in rows if r.lat is None or r.lon is None]
     if bad:
         raise ValueError(f"{len(bad)} sites have no coordinates")
@@ -63,14 +73,23 @@ def sites_within(points: DataFrame, sites: DataFrame, radius_km: float, lat: str
     return site_distances(points, sites, lat, lon).where(F.col("distance_km") <= F.lit(float(radius_km)))
 
 
-def ranked_site_lists(points: DataFrame, sites: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:
-    """Point rows with non-null coordinates and ``ranked``: every site as
+def ranked_site_lists(points: DataFrame, sites: DataFrame, lat: str = "lat", lon: str = "lon",
+                      k: int | None = None) -> DataFrame:
+    """Point rows with non-null coordinates and ``ranked``: sites as
     struct(distance_km, precinct, division), nearest first, ties by precinct.
 
+    With a site table small enough to inline, ``ranked`` holds every site.
+    A larger table is searched on a grid and ``ranked`` holds the sites up to
+    the ``k``-th nearest distance (ties included), so ``k`` is then required.
     Repeated point rows stay separate rows.
     """
-    rows = collect_sites(sites)
+    rows = bounded_sites(sites)
     located = points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
+    if rows is None:
+        if k is None:
+            raise ValueError("site table too large to list every site for each point; give k")
+        lists = grid_ranked_sites(located, sites, k, lat, lon)
+        return skew_join(located, lists, [lat, lon]).select(*points.columns, "ranked")
     cand = _candidates(located.withColumn("_rid", F.monotonically_increasing_id()), rows, lat, lon)
     entry = F.struct(F.col("_d").alias("distance_km"), F.col("_s.precinct").alias("precinct"),
                      F.col("_s.division").alias("division"))
@@ -89,7 +108,7 @@ def nearest_sites(points: DataFrame, sites: DataFrame, lat: str = "lat", lon: st
     """
     if ties not in TIES:
         raise ValueError(f"ties must be one of {TIES}, not {ties!r}")
-    ranked = ranked_site_lists(points, sites, lat, lon)
+    ranked = ranked_site_lists(points, sites, lat, lon, k=1)
     if ties == "first":
         out = ranked.withColumn("_site", F.col("ranked")[0])
     else:
@@ -100,7 +119,7 @@ def nearest_sites(points: DataFrame, sites: DataFrame, lat: str = "lat", lon: st
 
 def k_nearest_sites(points: DataFrame, sites: DataFrame, k: int, lat: str = "lat", lon: str = "lon") -> DataFrame:
     """The ``k`` nearest sites of each point row, with ``position`` 1..k (ties by precinct)."""
-    ranked = ranked_site_lists(points, sites, lat, lon)
+    ranked = ranked_site_lists(points, sites, lat, lon, k=k)
     out = ranked.select("*", F.posexplode(F.slice("ranked", 1, k)).alias("_pos", "_site"))
     return out.select(*points.columns, (F.col("_pos") + 1).cast("int").alias("position"),
                       "_site.precinct", "_site.division", "_site.distance_km")

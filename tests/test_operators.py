@@ -174,3 +174,35 @@ def test_history_late_version_splits_interval(spark):
     assert rows == [(d[0], d[1], False), (d[1], d[2], False), (d[2], None, True)]
     other_order = merge_history(merge_history(None, late), first)
     assert sorted((r.valid_from, r.valid_to) for r in other_order.collect()) == [(a, b) for a, b, _ in rows]
+
+
+def test_grid_search_for_large_site_tables_matches_brute_force(spark):
+    from blotter.operators.nearest import MAX_INLINE_SITES, _candidates, collect_sites
+    random.seed(11)
+    n_sites = MAX_INLINE_SITES + 88
+    site_rows = [(i, f"D{i}", round(33.7 + random.random() * 0.7, 4), round(-118.7 + random.random() * 0.7, 4))
+                 for i in range(n_sites)]
+    site_rows.append((n_sites, "TWIN", site_rows[0][2], site_rows[0][3]))  # a site sharing a place, for ties
+    sites = stations(spark, site_rows)
+    pt_rows = [(i, round(33.6 + random.random() * 0.9, 4), round(-118.8 + random.random() * 0.9, 4)) for i in range(150)]
+    pt_rows += [(1000, site_rows[0][2], site_rows[0][3])] * 3 + [(2000, 0.0, 0.0), (3000, None, 1.0)]
+    pts = spark.createDataFrame(pt_rows, "dr_no bigint, lat double, lon double")
+    every = _candidates(pts.where("lat is not null"), collect_sites(sites, n_sites + 10), "lat", "lon").select(
+        "dr_no", "lat", "lon", F.col("_s.precinct").alias("p"), F.col("_d").alias("d")).collect()
+    brute = {}
+    for r in every:
+        brute.setdefault((r.dr_no, r.lat, r.lon), set()).add((r.d, r.p))
+    got = nearest_sites(pts, sites).collect()
+    per_point = {}
+    for r in got:
+        per_point.setdefault((r.dr_no, r.lat, r.lon), []).append((r.distance_km, r.precinct))
+    assert set(per_point) == set(brute)
+    for key, found in per_point.items():
+        best = min(brute[key])[0]
+        want = sorted(x for x in brute[key] if x[0] == best)
+        copies = sum(1 for p in pt_rows if (p[0], p[1], p[2]) == key)
+        assert sorted(found) == sorted(want * copies)
+    assert len(per_point[(1000, site_rows[0][2], site_rows[0][3])]) == 2 * 3
+    two = k_nearest_sites(pts, sites, 2).collect()
+    for r in two:
+        assert (r.distance_km, r.precinct) == sorted(brute[(r.dr_no, r.lat, r.lon)])[r.position - 1]
