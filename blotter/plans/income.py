@@ -125,12 +125,17 @@ def victims_by_income(reports: DataFrame, located: DataFrame, strategy: str | No
 
 def descent_by_level(reports: DataFrame, located: DataFrame, ascending: bool = True,
                      strategy: str | None = None) -> DataFrame:
-    """Descent histogram for every income level, with the level's dense rank."""
+    """Descent histogram for every income level, with the level's dense rank.
+
+    The histogram has one row per (income, descent label), at most a few
+    thousand since the income table is a fixed lookup, so the dense rank runs
+    on it directly.
+    """
     per = victims_by_income(reports, located, strategy).groupBy("median_income", "descent").agg(
         F.sum("victims").alias("victims"))
-    levels = level_ranks(per.select("median_income").distinct(), "median_income", ascending, "income_rank")
-    return per.join(levels, "median_income").select(
-        F.col("income_rank").cast("int"), "median_income", "descent", F.col("victims").cast("bigint"))
+    ranked = level_ranks(per, "median_income", ascending, "income_rank")
+    return ranked.select(F.col("income_rank").cast("int"), "median_income", "descent",
+                         F.col("victims").cast("bigint"))
 
 
 def descent_extremes(reports: DataFrame, located: DataFrame, ascending: bool, k: int = 3,
