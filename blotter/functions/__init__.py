@@ -21,4 +21,5 @@ from blotter.functions.parsing import (
     parse_report_time,
     read_int,
     read_zip5,
+    utc_date,
 )

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # Report dates are written as month/day/4-digit year and a 12-hour clock.
 REPORT_TIME_FORMAT = "MM/dd/yyyy hh:mm:ss a"
+# Character positions (1-based) of the parts in that form:
+# MM/dd/yyyy hh:mm:ss AM -> month 1, day 4, year 7, hour 12, minute 15, second 18, AM/PM 21.
 REPORT_TIME_PATTERN = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2} [AP]M$"
 
 
@@ -18,12 +20,19 @@ def parse_report_time(c: Column | str) -> Column:
     """Parse ``MM/dd/yyyy hh:mm:ss AM|PM`` text into a ``timestamp_ntz``.
 
     12 AM is hour 0 and 12 PM hour 12. Text in any other form, impossible
-    dates such as 00/00/0000, and null give null. The text carries no zone,
-    so the wall-clock value is kept as it is written.
+    dates such as 00/00/0000 or 02/30/2015, hours outside 01-12 and null give
+    null. The value is built from its written parts, so the session time
+    zone plays no part and every written wall-clock time exists.
     """
     c = _col(c)
-    parsed = F.try_to_timestamp(c, F.lit(REPORT_TIME_FORMAT)).cast("timestamp_ntz")
-    return F.when(c.rlike(REPORT_TIME_PATTERN), parsed)
+
+    def part(start: int, length: int) -> Column:
+        return F.substring(c, start, length).cast("int")
+
+    hour12 = part(12, 2)
+    hour = F.when(hour12.between(1, 12), hour12 % 12 + F.when(F.substring(c, 21, 2) == "PM", 12).otherwise(0))
+    built = F.try_make_timestamp_ntz(part(7, 4), part(1, 2), part(4, 2), hour, part(15, 2), part(18, 2).cast("decimal(16,6)"))
+    return F.when(c.rlike(REPORT_TIME_PATTERN), built)
 
 
 def read_int(c: Column | str, signed: bool = False) -> Column:
@@ -44,3 +53,8 @@ def parse_money(c: Column | str) -> Column:
     the rest read as a whole number; ``n/a``, junk and null give null."""
     digits = F.translate(_col(c), "$,", "")
     return F.when(digits.rlike(r"^-?\d+$"), digits.try_cast("bigint"))
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int"))

@@ -133,3 +133,17 @@ def test_raw_csv_keeps_text_and_cleans_headers(spark, scratch):
     assert r.time_occ == "0030" and r.area_name == "Peña Hills" and r.crm_cd_desc == "ATTACK, SERIOUS"
     typed = cast_by_name(raw, RAW_REPORT_SCHEMA).collect()[0]
     assert typed.dr_no == 1001 and typed.crm_cd_2 is None and typed.lat == 34.0512 and typed.time_occ == "0030"
+
+
+def test_parsing_and_utc_dates_ignore_the_session_zone(spark):
+    import datetime as dt
+    from blotter.functions import utc_date
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = spark.createDataFrame([("03/08/2015 02:30:00 AM",)], "t string")
+        assert df.select(parse_report_time("t")).collect()[0][0] == dt.datetime(2015, 3, 8, 2, 30)
+        ts = spark.sql("SELECT TIMESTAMP '2021-01-01 23:30:00 UTC' AS ts")
+        assert ts.select(utc_date("ts")).collect()[0][0] == dt.date(2021, 1, 1)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
