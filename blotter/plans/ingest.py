@@ -120,3 +120,10 @@ def report_export(spark: SparkSession, folder: str, out: str | None = None) -> D
     out = out or run_dir(spark, "report_export")
     export_report(day_parts(spark, folder), out, [F.col("incidents").desc(), F.col("part_of_day").asc()])
     return read_csv(spark, out, REPORT_SCHEMA)
+
+
+def parse_timestamps(spark: SparkSession, folder: str) -> DataFrame:
+    """Report and occurrence dates of every row parsed into timestamps, with the report year and month."""
+    rows = read_reports(spark, folder).select(
+        "dr_no", parse_report_time("date_rptd").alias("reported_at"), parse_report_time("date_occ").alias("occurred_at"))
+    return rows.withColumn("reported_year", F.year("reported_at")).withColumn("reported_month", F.month("reported_at"))

@@ -64,6 +64,11 @@ def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return read_reports(spark, folder), read_stations(spark, folder)
 
 
+def filter_firearm(spark: SparkSession, folder: str) -> DataFrame:
+    """Report rows whose weapon code is a firearm code (100 to 199)."""
+    return firearm_rows(read_reports(spark, folder)).select("dr_no", "weapon_used_cd")
+
+
 def join_assigned_station(spark: SparkSession, folder: str, strategy: str | None = None) -> DataFrame:
     """Each report row with its responsible station, through the area code."""
     strategy = check_strategy(strategy)

@@ -43,6 +43,7 @@ REPORTS = {
     "income_parse_failures": income.income_parse_failures,
     "geocode_coverage": income.geocode_coverage,
     "geocode_conflicts": income.geocode_conflicts,
+    "filter_firearm": stations.filter_firearm,
     "join_assigned_station": stations.join_assigned_station,
     "assigned_station_by_year": stations.assigned_station_by_year,
     "assigned_station_by_division": stations.assigned_station_by_division,
@@ -69,6 +70,7 @@ REPORTS = {
     "mocode_frequencies": profiles.mocode_frequencies,
     "consolidate_extracts": ingest.consolidate_extracts,
     "normalize_reports": ingest.normalize_reports,
+    "parse_timestamps": ingest.parse_timestamps,
     "table_profile": ingest.table_profile,
     "csv_roundtrip": ingest.csv_roundtrip,
     "report_export": ingest.report_export,
