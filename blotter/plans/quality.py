@@ -9,6 +9,7 @@ from blotter.functions import KNOWN_DESCENT_CODES, parse_report_time, read_int
 from blotter.operators.joins import broadcast_if_small
 from blotter.plans.common import with_area, with_report_date
 from blotter.schemas import REPORT_COLUMNS
+from blotter.session import run_dir
 from blotter.sources.tables import EXTRACTS, read_reports, read_stations
 
 # Stations answer for areas 1 to 21.
@@ -40,20 +41,19 @@ def quarantine_rows(raw: DataFrame) -> DataFrame:
 
 
 def report_quarantine(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Every failed check of every raw report row.
+    """Every failed check of every raw report row, set aside in a quarantine table.
 
-    With ``out``, the failing rows and their reasons are written to
-    ``out/quarantine`` and the passing rows, typed, to ``out/clean``.
+    The failing rows with their reasons are written to ``out/quarantine`` and
+    the passing rows, typed, to ``out/clean`` (``out`` defaults to a new run
+    folder); the quarantine table is returned as (source, dr_no, reason).
     """
-    raw = read_reports(spark, folder, with_source=True)
-    if out is not None:
-        from blotter.plans.ingest import typed_reports
-        flagged = failure_reasons(raw)
-        (flagged.where(F.size("reasons") > 0).withColumn("reason", F.explode("reasons")).drop("reasons")
-                .write.mode("overwrite").parquet(f"{out}/quarantine"))
-        typed_reports(flagged.where(F.size("reasons") == 0)).write.mode("overwrite").parquet(f"{out}/clean")
-        return spark.read.parquet(f"{out}/quarantine").select("source", "dr_no", "reason")
-    return quarantine_rows(raw)
+    from blotter.plans.ingest import typed_reports
+    out = out or run_dir(spark, "quarantine")
+    flagged = failure_reasons(read_reports(spark, folder, with_source=True))
+    (flagged.where(F.size("reasons") > 0).withColumn("reason", F.explode("reasons")).drop("reasons")
+            .write.mode("overwrite").parquet(f"{out}/quarantine"))
+    typed_reports(flagged.where(F.size("reasons") == 0)).write.mode("overwrite").parquet(f"{out}/clean")
+    return spark.read.parquet(f"{out}/quarantine").select("source", "dr_no", "reason")
 
 
 def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
