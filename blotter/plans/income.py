@@ -8,7 +8,7 @@ of all reports. The histograms therefore count reports per (coordinate,
 descent) first, with map-side combining, and join those counts: the result is
 the same as joining rows, and no coordinate's rows ever cross the network.
 The row-level join isolates heavy coordinates and broadcasts their few
-matches instead.
+matches instead. The income lookup joins last, on ZIP.
 """
 
 from __future__ import annotations
@@ -74,27 +74,40 @@ def join_income_geocode(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # --- report rows joined to income ----------------------------------------------
+#
+# A report reaches an income through two inner joins: its exact coordinate to
+# the geocode rows (both sides grow with the data), then the geocode ZIP to
+# the income lookup (a fixed table of a few hundred ZIPs). Inner joins
+# associate, so joining in this order gives the same rows as joining the
+# report to a pre-joined income-by-location table, while the join a caller
+# may steer with a strategy hint is the one with the small side: every
+# strategy, a nested loop included, stays linear in the report rows.
 
 
-def attach_income(reports: DataFrame, located: DataFrame, strategy: str | None = None) -> DataFrame:
-    """Report rows matched to located income rows on exactly equal (lat, lon).
+def _per_zip(income: DataFrame, strategy: str | None) -> DataFrame:
+    per_zip = lowest_income_per_zip(income)
+    return broadcast_if_small(per_zip) if strategy is None else per_zip
 
-    With no strategy, heavy coordinates are joined against a broadcast copy
-    of their matches and the rest by a normal shuffle join. A named strategy
-    is applied as a join hint to the located side.
+
+def attach_income(reports: DataFrame, geocode: DataFrame, income: DataFrame,
+                  strategy: str | None = None) -> DataFrame:
+    """Report rows matched on exactly equal (lat, lon) to geocode rows, then to their ZIP's income.
+
+    The coordinate join isolates heavy coordinates (joined against a
+    broadcast copy of their few geocode rows); ``strategy`` is applied as a
+    hint to the income join.
     """
     rows = reports.select("dr_no", F.col("vict_descent").alias("descent"), "lat", "lon").where(
         F.col("lat").isNotNull() & F.col("lon").isNotNull())
-    if strategy is None:
-        joined = skew_join(rows, located, ["lat", "lon"])
-    else:
-        joined = hinted_join(rows, located, ["lat", "lon"], strategy=strategy)
+    zips = geocode_zips(geocode).where(F.col("zipcode").isNotNull())
+    located = skew_join(rows, zips, ["lat", "lon"])
+    joined = hinted_join(located, _per_zip(income, strategy), "zipcode", strategy=strategy)
     return joined.select("dr_no", "descent", "zipcode", "median_income")
 
 
 def join_incident_income(spark: SparkSession, folder: str) -> DataFrame:
     """Each report row with the income of its exactly matching geocoded coordinate."""
-    return attach_income(read_reports(spark, folder), income_by_location(*_lookups(spark, folder)))
+    return attach_income(read_reports(spark, folder), *_lookups(spark, folder))
 
 
 def hinted_income_join(spark: SparkSession, folder: str, strategy: str | None = None) -> DataFrame:
@@ -103,27 +116,30 @@ def hinted_income_join(spark: SparkSession, folder: str, strategy: str | None =
     An unknown strategy raises before any data is read.
     """
     strategy = check_strategy(strategy)
-    return attach_income(read_reports(spark, folder), income_by_location(*_lookups(spark, folder)), strategy)
+    return attach_income(read_reports(spark, folder), *_lookups(spark, folder), strategy)
 
 
 # --- descent by income level ---------------------------------------------------------
 
 
-def victims_by_income(reports: DataFrame, located: DataFrame, strategy: str | None = None) -> DataFrame:
+def victims_by_income(reports: DataFrame, geocode: DataFrame, income: DataFrame,
+                      strategy: str | None = None) -> DataFrame:
     """Victims with a recorded descent per (median_income, zipcode, descent label).
 
     Counts per (coordinate, descent) are joined instead of report rows, so
     the result equals the row-level join while heavy coordinates stay one row.
-    A named strategy is applied as a hint to that join.
+    A named strategy is applied as a hint to the income join.
     """
     counts = (reports.where(is_present("vict_descent"))
                      .groupBy("lat", "lon", "vict_descent").agg(F.count(F.lit(1)).alias("n")))
-    joined = hinted_join(counts, located, ["lat", "lon"], strategy=strategy)
+    zips = geocode_zips(geocode).where(F.col("zipcode").isNotNull())
+    located = counts.join(zips, ["lat", "lon"])
+    joined = hinted_join(located, _per_zip(income, strategy), "zipcode", strategy=strategy)
     return joined.groupBy("median_income", "zipcode", decode_descent("vict_descent").alias("descent")).agg(
         F.sum("n").alias("victims"))
 
 
-def descent_by_level(reports: DataFrame, located: DataFrame, ascending: bool = True,
+def descent_by_level(reports: DataFrame, geocode: DataFrame, income: DataFrame, ascending: bool = True,
                      strategy: str | None = None) -> DataFrame:
     """Descent histogram for every income level, with the level's dense rank.
 
@@ -131,42 +147,40 @@ def descent_by_level(reports: DataFrame, located: DataFrame, ascending: bool = T
     thousand since the income table is a fixed lookup, so the dense rank runs
     on it directly.
     """
-    per = victims_by_income(reports, located, strategy).groupBy("median_income", "descent").agg(
+    per = victims_by_income(reports, geocode, income, strategy).groupBy("median_income", "descent").agg(
         F.sum("victims").alias("victims"))
     ranked = level_ranks(per, "median_income", ascending, "income_rank")
     return ranked.select(F.col("income_rank").cast("int"), "median_income", "descent",
                          F.col("victims").cast("bigint"))
 
 
-def descent_extremes(reports: DataFrame, located: DataFrame, ascending: bool, k: int = 3,
+def descent_extremes(reports: DataFrame, geocode: DataFrame, income: DataFrame, ascending: bool, k: int = 3,
                      strategy: str | None = None) -> DataFrame:
     """Descent histograms of the ``k`` lowest (or highest) income levels, one report per level."""
-    out = descent_by_level(reports, located, ascending, strategy).where(F.col("income_rank") <= k)
+    out = descent_by_level(reports, geocode, income, ascending, strategy).where(F.col("income_rank") <= k)
     return out.orderBy("income_rank", F.col("victims").desc(), "descent")
 
 
 def descent_lowest_income(spark: SparkSession, folder: str, strategy: str | None = None) -> DataFrame:
     """Victims' descent for each of the three lowest income levels where reports happened."""
     strategy = check_strategy(strategy)
-    return descent_extremes(read_reports(spark, folder), income_by_location(*_lookups(spark, folder)), True,
-                            strategy=strategy)
+    return descent_extremes(read_reports(spark, folder), *_lookups(spark, folder), True, strategy=strategy)
 
 
 def descent_highest_income(spark: SparkSession, folder: str, strategy: str | None = None) -> DataFrame:
     """Victims' descent for each of the three highest income levels where reports happened."""
     strategy = check_strategy(strategy)
-    return descent_extremes(read_reports(spark, folder), income_by_location(*_lookups(spark, folder)), False,
-                            strategy=strategy)
+    return descent_extremes(read_reports(spark, folder), *_lookups(spark, folder), False, strategy=strategy)
 
 
 def descent_by_income_level(spark: SparkSession, folder: str) -> DataFrame:
     """The full descent histogram for every income level."""
-    return descent_by_level(read_reports(spark, folder), income_by_location(*_lookups(spark, folder)), True)
+    return descent_by_level(read_reports(spark, folder), *_lookups(spark, folder), True)
 
 
 def income_level_ranks(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct income level with victims: ranks from both ends, ZIPs and victims."""
-    per = victims_by_income(read_reports(spark, folder), income_by_location(*_lookups(spark, folder)))
+    per = victims_by_income(read_reports(spark, folder), *_lookups(spark, folder))
     levels = per.groupBy("median_income").agg(
         F.countDistinct("zipcode").alias("zips"), F.sum("victims").cast("bigint").alias("victims"))
     ranked = level_ranks(level_ranks(levels, "median_income", True, "asc_rank"), "median_income", False, "desc_rank")

@@ -136,10 +136,18 @@ def test_nearest_is_never_farther_than_assigned(spark, odd):
     assert sum(by_year_a.values()) == sum(by_div_a.values())
 
 
-def test_join_strategies_give_the_same_rows(spark, small):
+@pytest.mark.parametrize("strategy,node", [
+    ("broadcast", "BroadcastHashJoin"), ("merge", "SortMergeJoin"), ("shuffle_hash", "ShuffledHashJoin"),
+    ("shuffle_replicate_nl", "CartesianProduct"),
+])
+def test_join_strategies_give_the_same_rows(spark, small, strategy, node):
     base = sorted(map(tuple, income.join_incident_income(spark, small).collect()))
-    for strategy in ("broadcast", "merge", "shuffle_hash"):
-        assert sorted(map(tuple, income.hinted_income_join(spark, small, strategy).collect())) == base
+    hinted = income.hinted_income_join(spark, small, strategy)
+    assert node in hinted._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, hinted.collect())) == base
+
+
+def test_unknown_strategy_fails_before_reading(spark):
     with pytest.raises(ValueError):
         income.hinted_income_join(spark, "/nonexistent/folder", "bogus")
 
