@@ -9,40 +9,67 @@ from pyspark.sql import types as T
 from blotter.operators.versions import distinct_versions, merge_latest
 from blotter.schemas import RAW_REPORT_SCHEMA, REPORT_COLUMNS
 from blotter.session import run_dir
-from blotter.sources.store import read_stored, replace_table
+from blotter.sources.store import read_stored
 from blotter.sources.tables import read_feed, read_reports
 
 # The stored reports table: the 28 report columns and the publication instant
-# of the version each row holds (null for rows straight from an extract).
+# of the version each row holds (null for rows straight from an extract),
+# stored in hash buckets of the report number so a merge rewrites only the
+# buckets its updates touch.
 STORED_REPORTS_SCHEMA = T.StructType(RAW_REPORT_SCHEMA.fields + [T.StructField("published_at", T.TimestampType())])
+STORED_COLUMNS = STORED_REPORTS_SCHEMA.fieldNames()
+BUCKETS = 64
 
 
-def open_reports_table(spark: SparkSession, folder: str, path: str) -> DataFrame:
+def report_bucket(key: str = "dr_no", buckets: int = BUCKETS):
+    """The storage bucket of a report number."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def read_reports_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The stored reports table with its ``bucket`` column, or None when absent."""
+    return read_stored(spark, path)
+
+
+def open_reports_table(spark: SparkSession, folder: str, path: str, buckets: int = BUCKETS) -> DataFrame:
     """The stored reports table at ``path``, created from both extracts when absent."""
-    current = read_stored(spark, path, STORED_REPORTS_SCHEMA)
+    current = read_reports_table(spark, path)
     if current is not None:
         return current
     initial = read_reports(spark, folder).withColumn("published_at", F.lit(None).cast("timestamp"))
-    initial.write.mode("overwrite").parquet(path)
-    return spark.read.schema(STORED_REPORTS_SCHEMA).parquet(path)
+    initial.withColumn("bucket", report_bucket(buckets=buckets)).write.mode("overwrite").partitionBy(
+        "bucket").parquet(path)
+    return spark.read.parquet(path)
+
 
+def apply_updates(spark: SparkSession, path: str, updates: DataFrame, buckets: int = BUCKETS) -> DataFrame:
+    """Merge ``updates`` into the stored table at ``path``, rewriting only touched buckets.
 
-def apply_updates(table: DataFrame, updates: DataFrame, path: str) -> DataFrame:
-    """Merge ``updates`` into the stored table at ``path`` and return the new table."""
-    merged = merge_latest(table, updates.select(*STORED_REPORTS_SCHEMA.fieldNames()))
-    return replace_table(merged, path)
+    The touched bucket numbers (at most ``buckets``) are read first; only
+    those bucket folders are read, merged, checkpointed (so the write never
+    deletes files it still reads) and overwritten in place.
+    """
+    fresh = updates.select(*STORED_COLUMNS).withColumn("bucket", report_bucket(buckets=buckets))
+    touched = [r.bucket for r in fresh.select("bucket").distinct().collect()]
+    if touched:
+        current = spark.read.parquet(path).where(F.col("bucket").isin(touched))
+        merged = merge_latest(current.select(*STORED_COLUMNS), fresh.select(*STORED_COLUMNS))
+        safe = merged.withColumn("bucket", report_bucket(buckets=buckets)).checkpoint(eager=True)
+        (safe.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("bucket").parquet(path))
+    return spark.read.parquet(path)
 
 
 def keyed_upsert(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """Merge the correction feed into the consolidated reports by report number.
 
     Creates the stored table from both extracts when absent, merges, writes
-    the merged table and returns its 28 report columns. Rerunning with the
-    same feed leaves the table unchanged.
+    the merged buckets and returns the table's 28 report columns. Rerunning
+    with the same feed leaves the table unchanged.
     """
     path = table or run_dir(spark, "reports")
-    current = open_reports_table(spark, folder, path)
-    return apply_updates(current, read_feed(spark, folder), path).select(*REPORT_COLUMNS)
+    open_reports_table(spark, folder, path)
+    return apply_updates(spark, path, read_feed(spark, folder)).select(*REPORT_COLUMNS)
 
 
 def revision_bursts(feed: DataFrame, quiet_days: int = 7) -> DataFrame:

@@ -231,3 +231,18 @@ def test_quarantine_writes_both_tables(spark, odd, scratch):
     assert got.count() > 0 and clean.count() > 0
     assert clean.count() + failing_rows <= total
     assert os.path.isdir(f"{scratch}/q/quarantine")
+
+
+def test_merge_rewrites_only_touched_buckets(spark, odd, scratch):
+    table = f"{scratch}/reports"
+    feed.open_reports_table(spark, odd, table)
+    before = {p: os.path.getmtime(p) for p in glob.glob(f"{table}/bucket=*/*.parquet")}
+    one = spark.read.parquet(f"{odd}/report_updates.parquet").limit(1)
+    bucket = one.select(feed.report_bucket().alias("b")).collect()[0].b
+    feed.apply_updates(spark, table, one)
+    after = {p: os.path.getmtime(p) for p in glob.glob(f"{table}/bucket=*/*.parquet")}
+    untouched = {p: t for p, t in before.items() if f"/bucket={bucket}/" not in p}
+    assert untouched and all(after.get(p) == t for p, t in untouched.items())
+    dr_no = one.collect()[0].dr_no
+    rows = spark.read.parquet(table).where(F.col("dr_no") == dr_no).collect()
+    assert len(rows) == 1 and rows[0].published_at is not None
