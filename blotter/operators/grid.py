@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.geodesic import geodesic_km
+from blotter.session import shared_dir
 
 # Shortest length of one degree of latitude, and of longitude at the equator,
 # on the WGS-84 ellipsoid in km, shrunk by a margin so boxes err large.
@@ -63,6 +64,7 @@ def grid_ranked_sites(points: DataFrame, sites: DataFrame, k: int = 1, lat: str
     """Per distinct (lat, lon) of ``points``: ``ranked``, the sites within the
     k-th nearest distance as struct(distance_km, precinct, division), nearest
     first with ties by precinct. Ties at the k-th distance are all included."""
+    shared_dir(points.sparkSession)
     coords = points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull()).select(
         F.col(lat).alias("plat"), F.col(lon).alias("plon")).distinct().checkpoint()
     site_rows = sites.select("precinct", "division", F.col("lat").alias("slat"), F.col("lon").alias("slon")).where(

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from blotter.operators.versions import distinct_versions, merge_latest
 from blotter.schemas import RAW_REPORT_SCHEMA, REPORT_COLUMNS
-from blotter.session import run_dir
+from blotter.session import run_dir, shared_dir
 from blotter.sources.store import read_stored
 from blotter.sources.tables import read_feed, read_reports
 
@@ -49,6 +49,7 @@ def apply_updates(spark: SparkSession, path: str, updates: DataFrame, buckets: i
     those bucket folders are read, merged, checkpointed (so the write never
     deletes files it still reads) and overwritten in place.
     """
+    shared_dir(spark)
     fresh = updates.select(*STORED_COLUMNS).withColumn("bucket", report_bucket(buckets=buckets))
     touched = [r.bucket for r in fresh.select("bucket").distinct().collect()]
     if touched:

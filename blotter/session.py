@@ -42,7 +42,14 @@ def shared_dir(spark: SparkSession) -> str:
     required, since a machine-local folder would not survive a lost executor.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None  # a session without a local SparkContext, such as a remote one
+    if sc is None:
+        if not base:
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        return base.rstrip("/")
     if not base:
         base = sc.getCheckpointDir()
     if not base:
