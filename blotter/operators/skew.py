@@ -29,8 +29,8 @@ def heavy_keys(df: DataFrame, keys: Sequence[str], share: float = HEAVY_SHARE) -
 
     At most ``1 / share`` keys qualify, so the result has a proven bound.
     """
-    total = df.count()
-    threshold = max(1, int(total * share))
+    total = df.select(F.count(F.lit(1))).scalar()
+    threshold = F.greatest(F.lit(1.0), total * F.lit(share))
     counts = df.groupBy(*keys).count().where(F.col("count") >= threshold)
     rows = counts.select(*keys).limit(int(1 / share) + 1).collect()
     return df.sparkSession.createDataFrame(rows, df.select(*keys).schema)
