@@ -246,3 +246,17 @@ def test_merge_rewrites_only_touched_buckets(spark, odd, scratch):
     dr_no = one.collect()[0].dr_no
     rows = spark.read.parquet(table).where(F.col("dr_no") == dr_no).collect()
     assert len(rows) == 1 and rows[0].published_at is not None
+
+
+def test_command_line_runs_a_report(data_dir, scratch):
+    import subprocess
+    import sys
+    env = dict(os.environ, PYTHONPATH=os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    cmd = [sys.executable, "-m", "blotter", "day_parts", "--data", f"{data_dir}/sf0.001", "--out", f"{scratch}/out",
+           "--metrics", f"{scratch}/metrics", "--master", "local[2]"]
+    done = subprocess.run(cmd, env=env, capture_output=True, text=True, timeout=300)
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert "part_of_day" in done.stdout
+    assert len(glob.glob(f"{scratch}/out/*.csv")) == 1
+    bad = subprocess.run(cmd[:3] + ["bogus"] + cmd[4:], env=env, capture_output=True, text=True, timeout=120)
+    assert bad.returncode != 0
