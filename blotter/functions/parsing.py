@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 REPORT_TIME_FORMAT = "MM/dd/yyyy hh:mm:ss a"
 # Character positions (1-based) of the parts in that form:
 # MM/dd/yyyy hh:mm:ss AM -> month 1, day 4, year 7, hour 12, minute 15, second 18, AM/PM 21.
-REPORT_TIME_PATTERN = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2} [AP]M$"
+REPORT_TIME_PATTERN = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2} [AP]M\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -38,21 +38,21 @@ def parse_report_time(c: Column | str) -> Column:
 def read_int(c: Column | str, signed: bool = False) -> Column:
     """Read text that is a whole number as an int (``"07"`` gives 7); else null."""
     c = _col(c)
-    pattern = r"^-?\d+$" if signed else r"^\d+$"
+    pattern = r"^-?\d+\z" if signed else r"^\d+\z"
     return F.when(c.rlike(pattern), c.try_cast("int"))
 
 
 def read_zip5(c: Column | str) -> Column:
     """A ZIP code written as exactly five digits, as an int; ZIP+4 and other text give null."""
     c = _col(c)
-    return F.when(c.rlike(r"^\d{5}$"), c.cast("int"))
+    return F.when(c.rlike(r"^\d{5}\z"), c.cast("int"))
 
 
 def parse_money(c: Column | str) -> Column:
     """Money text such as ``$41,250`` as a bigint: every ``$`` and ``,`` removed,
     the rest read as a whole number; ``n/a``, junk and null give null."""
     digits = F.translate(_col(c), "$,", "")
-    return F.when(digits.rlike(r"^-?\d+$"), digits.try_cast("bigint"))
+    return F.when(digits.rlike(r"^-?\d+\z"), digits.try_cast("bigint"))
 
 
 def utc_date(ts: Column | str) -> Column:

@@ -22,7 +22,7 @@ def failed_checks() -> dict[str, Column]:
     return {
         "bad_date_rptd": parse_report_time("date_rptd").isNull(),
         "bad_date_occ": parse_report_time("date_occ").isNull(),
-        "bad_time_occ": ~F.coalesce(F.col("time_occ").rlike(r"^([01][0-9]|2[0-3])[0-5][0-9]$"), F.lit(False)),
+        "bad_time_occ": ~F.coalesce(F.col("time_occ").rlike(r"^([01][0-9]|2[0-3])[0-5][0-9]\z"), F.lit(False)),
         "unknown_area": ~F.coalesce(area.between(*AREA_RANGE), F.lit(False)),
         "no_coordinates": F.col("lat").isNull() | F.col("lon").isNull() | ((F.col("lat") == 0) & (F.col("lon") == 0)),
         "bad_descent": F.col("vict_descent").isNotNull() & ~F.col("vict_descent").isin(KNOWN_DESCENT_CODES),

@@ -147,3 +147,10 @@ def test_parsing_and_utc_dates_ignore_the_session_zone(spark):
         assert ts.select(utc_date("ts")).collect()[0][0] == dt.date(2021, 1, 1)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_trailing_line_break_is_not_a_number(spark):
+    got = spark.createDataFrame([("0030\n", "90001\n", "$1,000\n", "03/09/2015 12:00:00 AM\n")],
+                                "a string, b string, c string, d string").select(
+        read_int("a"), read_zip5("b"), parse_money("c"), parse_report_time("d")).collect()[0]
+    assert list(got) == [None, None, None, None]
