@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions import is_firearm, normal_location, parse_report_time
+from blotter.operators.quantiles import nearest_rank_percentiles
 from blotter.operators.ranking import top_k
 from blotter.plans.common import with_area, with_report_date
 from blotter.sources.tables import read_reports
@@ -127,3 +128,24 @@ def repeat_location_reports(spark: SparkSession, folder: str, min_months: int =
     out = per_month.groupBy("location").agg(F.sum("n").alias("reports"), F.count(F.lit(1)).alias("active_months"))
     return out.where(F.col("active_months") >= min_months).select(
         "location", F.col("reports").cast("bigint"), "active_months")
+
+
+def reporting_delay_by_crime_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Filing delay per crime code: reports, exact median and 90th-percentile delay in days,
+    and the share filed more than 30 days after the occurrence, to flag offences reported late.
+
+    Rows need both dates parseable; delays are whole calendar days. The
+    percentiles are nearest-rank values computed without gathering a crime
+    code's rows in one task.
+    """
+    rows = read_reports(spark, folder).select(
+        "crm_cd", parse_report_time("date_occ").alias("occ"), parse_report_time("date_rptd").alias("rptd"))
+    rows = rows.where(F.col("occ").isNotNull() & F.col("rptd").isNotNull()).select(
+        "crm_cd", F.datediff(F.to_date("rptd"), F.to_date("occ")).alias("delay"))
+    pct = nearest_rank_percentiles(rows.withColumn("delay", F.col("delay").cast("double")), ["crm_cd"], "delay",
+                                   {"median_delay_days": 50, "p90_delay_days": 90}, bin_width=1.0)
+    late = rows.groupBy("crm_cd").agg(F.count(F.when(F.col("delay") > 30, 1)).alias("over_30"))
+    out = pct.join(late, "crm_cd")
+    return out.select("crm_cd", F.col("n").cast("bigint").alias("reports"),
+                      F.col("median_delay_days").cast("int"), F.col("p90_delay_days").cast("int"),
+                      (F.col("over_30") / F.col("n")).alias("share_over_30"))

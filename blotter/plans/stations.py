@@ -235,3 +235,19 @@ def station_workload_balance(spark: SparkSession, folder: str) -> DataFrame:
     out = out.select("precinct", "division", F.coalesce("assigned", F.lit(0)).alias("assigned"),
                      F.coalesce("nearest", F.lit(0)).alias("nearest"))
     return out.withColumn("difference", F.col("nearest") - F.col("assigned"))
+
+
+def station_catchment_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station and report year, the reports whose nearest station it is, and the firearm ones.
+
+    Every report row with coordinates (placeholders kept) goes to its one
+    nearest station (lowest precinct on ties), to follow how demand on each
+    station shifts over the years.
+    """
+    reports, stations = _inputs(spark, folder)
+    points = with_report_date(reports.select("dr_no", "date_rptd", "weapon_used_cd", "lat", "lon")).where(
+        F.col("reported_at").isNotNull()).select("year", "weapon_used_cd", "lat", "lon")
+    nearest = nearest_sites(points, stations, ties="first")
+    return nearest.groupBy("precinct", "division", "year").agg(
+        F.count(F.lit(1)).alias("reports"),
+        F.count(F.when(F.col("weapon_used_cd").between(100, 199), 1)).alias("firearm"))

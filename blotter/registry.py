@@ -105,4 +105,6 @@ REPORTS = {
     "victim_sex_by_area_year": profiles.victim_sex_by_area_year,
     "repeat_location_reports": profiles.repeat_location_reports,
     "station_workload_balance": stations.station_workload_balance,
+    "station_catchment_by_year": stations.station_catchment_by_year,
+    "reporting_delay_by_crime_type": profiles.reporting_delay_by_crime_type,
 }
