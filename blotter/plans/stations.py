@@ -40,26 +40,43 @@ def without_placeholders(reports: DataFrame) -> DataFrame:
 
 
 def assigned_distances(reports: DataFrame, stations: DataFrame, strategy: str | None = None,
-                       drop_zero_coords: bool = False) -> DataFrame:
+                       drop_zero_coords: bool = False, firearm_only: bool = True) -> DataFrame:
     """Firearm report rows with their responsible station and ``distance_km`` to it.
 
     Placeholder 0,0 points are kept and measured unless ``drop_zero_coords``,
-    which also drops rows without coordinates.
+    which also drops rows without coordinates. ``firearm_only=False`` takes
+    rows already restricted (or counted) by the caller.
     """
     if drop_zero_coords:
         reports = without_placeholders(reports)
-    joined = assigned_stations(firearm_rows(reports), stations, strategy)
+    joined = assigned_stations(firearm_rows(reports) if firearm_only else reports, stations, strategy)
     return joined.withColumn("distance_km", geodesic_km("lat", "lon", "station_lat", "station_lon"))
 
 
-def distance_summary(rows: DataFrame, by: str) -> DataFrame:
-    """Mean distance and row count per ``by``; year ascending, divisions by count."""
-    out = rows.groupBy(by).agg(F.avg("distance_km").alias("avg_distance_km"), F.count(F.lit(1)).alias("incidents"))
+def distance_summary(rows: DataFrame, by: str, weight: str | None = None) -> DataFrame:
+    """Mean distance and row count per ``by``; year ascending, divisions by count.
+
+    With ``weight``, each row stands for that many report rows.
+    """
+    n = F.col(weight) if weight else F.lit(1)
+    out = rows.groupBy(by).agg(
+        (F.sum(F.col("distance_km") * n) / F.sum(F.when(F.col("distance_km").isNotNull(), n))).alias("avg_distance_km"),
+        F.sum(n).cast("bigint").alias("incidents"))
     if by == "year":
         return out.orderBy(F.col("year").asc_nulls_first())
     return out.orderBy(F.col("incidents").desc(), F.col(by).asc())
 
 
+def firearm_places(reports: DataFrame, by: list[str]) -> DataFrame:
+    """Firearm report rows counted per (lat, lon, ``by``...) as ``n``.
+
+    The distance questions only depend on the place, so counting first means
+    each distinct place is measured once and a busy coordinate never moves
+    as rows.
+    """
+    return firearm_rows(reports).groupBy("lat", "lon", *by).agg(F.count(F.lit(1)).alias("n"))
+
+
 def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return read_reports(spark, folder), read_stations(spark, folder)
 
@@ -80,20 +97,24 @@ def join_assigned_station(spark: SparkSession, folder: str, strategy: str | None
 def assigned_station_by_year(spark: SparkSession, folder: str, strategy: str | None = None) -> DataFrame:
     """Mean distance from firearm reports to their responsible station, by report year."""
     strategy = check_strategy(strategy)
-    rows = with_report_date(assigned_distances(*_inputs(spark, folder), strategy))
-    return distance_summary(rows, "year")
+    reports, stations = _inputs(spark, folder)
+    places = firearm_places(with_report_date(reports), ["area", "year"])
+    return distance_summary(assigned_distances(places, stations, strategy, firearm_only=False), "year", "n")
 
 
 def assigned_station_by_division(spark: SparkSession, folder: str, strategy: str | None = None) -> DataFrame:
     """Mean distance from firearm reports to their responsible station, by division."""
     strategy = check_strategy(strategy)
-    return distance_summary(assigned_distances(*_inputs(spark, folder), strategy), "division")
+    reports, stations = _inputs(spark, folder)
+    places = firearm_places(reports, ["area"])
+    return distance_summary(assigned_distances(places, stations, strategy, firearm_only=False), "division", "n")
 
 
 def assigned_station_by_year_clean(spark: SparkSession, folder: str) -> DataFrame:
     """As by year, without null points and placeholder 0,0 coordinates."""
-    rows = assigned_distances(*_inputs(spark, folder), drop_zero_coords=True)
-    return distance_summary(with_report_date(rows), "year")
+    reports, stations = _inputs(spark, folder)
+    places = firearm_places(with_report_date(without_placeholders(reports)), ["area", "year"])
+    return distance_summary(assigned_distances(places, stations, firearm_only=False), "year", "n")
 
 
 def distance_band_histogram(spark: SparkSession, folder: str, top_band: int = 50) -> DataFrame:
@@ -242,12 +263,15 @@ def station_catchment_by_year(spark: SparkSession, folder: str) -> DataFrame:
 
     Every report row with coordinates (placeholders kept) goes to its one
     nearest station (lowest precinct on ties), to follow how demand on each
-    station shifts over the years.
+    station shifts over the years. Rows are counted per (coordinate, year)
+    first, so each distinct place is measured once and a busy coordinate
+    never moves as rows.
     """
     reports, stations = _inputs(spark, folder)
-    points = with_report_date(reports.select("dr_no", "date_rptd", "weapon_used_cd", "lat", "lon")).where(
-        F.col("reported_at").isNotNull()).select("year", "weapon_used_cd", "lat", "lon")
+    dated = with_report_date(reports.select("date_rptd", "weapon_used_cd", "lat", "lon")).where(
+        F.col("reported_at").isNotNull())
+    points = dated.groupBy("lat", "lon", "year").agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("weapon_used_cd").between(100, 199), 1)).alias("f"))
     nearest = nearest_sites(points, stations, ties="first")
     return nearest.groupBy("precinct", "division", "year").agg(
-        F.count(F.lit(1)).alias("reports"),
-        F.count(F.when(F.col("weapon_used_cd").between(100, 199), 1)).alias("firearm"))
+        F.sum("n").cast("bigint").alias("reports"), F.sum("f").cast("bigint").alias("firearm"))
