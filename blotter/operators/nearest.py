@@ -74,14 +74,17 @@ def sites_within(points: DataFrame, sites: DataFrame, radius_km: float, lat: str
 
 
 def ranked_site_lists(points: DataFrame, sites: DataFrame, lat: str = "lat", lon: str = "lon",
-                      k: int | None = None) -> DataFrame:
+                      k: int | None = None, key: list[str] | None = None) -> DataFrame:
     """Point rows with non-null coordinates and ``ranked``: sites as
     struct(distance_km, precinct, division), nearest first, ties by precinct.
 
     With a site table small enough to inline, ``ranked`` holds every site.
     A larger table is searched on a grid and ``ranked`` holds the sites up to
     the ``k``-th nearest distance (ties included), so ``k`` is then required.
-    Repeated point rows stay separate rows.
+    Repeated point rows stay separate rows. When the caller names a ``key``
+    that is unique per point row (such as the grouping keys of counted
+    places), candidates are folded by it, which needs no further shuffle if
+    the points are already partitioned by it; otherwise by a generated row id.
     """
     rows = bounded_sites(sites)
     located = points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
@@ -90,16 +93,19 @@ def ranked_site_lists(points: DataFrame, sites: DataFrame, lat: str = "lat", lon
             raise ValueError("site table too large to list every site for each point; give k")
         lists = grid_ranked_sites(located, sites, k, lat, lon)
         return skew_join(located, lists, [lat, lon]).select(*points.columns, "ranked")
-    cand = _candidates(located.withColumn("_rid", F.monotonically_increasing_id()), rows, lat, lon)
+    group = list(key) if key else ["_rid"]
+    if not key:
+        located = located.withColumn("_rid", F.monotonically_increasing_id())
+    cand = _candidates(located, rows, lat, lon)
     entry = F.struct(F.col("_d").alias("distance_km"), F.col("_s.precinct").alias("precinct"),
                      F.col("_s.division").alias("division"))
-    folded = cand.groupBy("_rid").agg(*[F.first(c).alias(c) for c in points.columns],
+    folded = cand.groupBy(*group).agg(*[F.first(c).alias(c) for c in points.columns if c not in group],
                                       F.sort_array(F.collect_list(entry)).alias("ranked"))
-    return folded.drop("_rid")
+    return folded.select(*points.columns, "ranked")
 
 
 def nearest_sites(points: DataFrame, sites: DataFrame, lat: str = "lat", lon: str = "lon",
-                  ties: str = "all") -> DataFrame:
+                  ties: str = "all", key: list[str] | None = None) -> DataFrame:
     """The nearest site of every point row with non-null coordinates.
 
     ``ties="all"`` gives one row per equally near site; ``"first"`` exactly one
@@ -108,7 +114,7 @@ def nearest_sites(points: DataFrame, sites: DataFrame, lat: str = "lat", lon: st
     """
     if ties not in TIES:
         raise ValueError(f"ties must be one of {TIES}, not {ties!r}")
-    ranked = ranked_site_lists(points, sites, lat, lon, k=1)
+    ranked = ranked_site_lists(points, sites, lat, lon, k=1, key=key)
     if ties == "first":
         out = ranked.withColumn("_site", F.col("ranked")[0])
     else:

@@ -170,12 +170,16 @@ def two_nearest_stations(spark: SparkSession, folder: str) -> DataFrame:
 
 def nearest_station_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Mean distance from firearm reports to the nearest station, by report year."""
-    return distance_summary(with_report_date(nearest_pairs(*_inputs(spark, folder))), "year")
+    reports, stations = _inputs(spark, folder)
+    places = firearm_places(with_report_date(reports), ["year"])
+    return distance_summary(nearest_sites(places, stations, key=["lat", "lon", "year"]), "year", "n")
 
 
 def nearest_station_by_division(spark: SparkSession, folder: str) -> DataFrame:
     """Firearm report count and mean distance by the division of the nearest station."""
-    return distance_summary(nearest_pairs(*_inputs(spark, folder)), "division")
+    reports, stations = _inputs(spark, folder)
+    places = firearm_places(reports, [])
+    return distance_summary(nearest_sites(places, stations, key=["lat", "lon"]), "division", "n")
 
 
 def assigned_and_nearest(reports: DataFrame, stations: DataFrame) -> DataFrame:
