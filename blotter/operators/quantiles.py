@@ -18,16 +18,18 @@ from pyspark.sql import functions as F
 
 
 def nearest_rank_percentiles(df: DataFrame, by: Sequence[str], value: str,
-                             percents: Mapping[str, int], bin_width: float = 0.01) -> DataFrame:
+                             percents: Mapping[str, int], bin_width: float = 0.01,
+                             weight: str | None = None) -> DataFrame:
     """Per group: ``n`` and, for each ``name: percent``, the value at 1-based
     position ceil(percent / 100 * n) of the sorted non-null values.
 
-    The rank is computed in integers, so no rounding of ``percent * n`` can
-    shift it.
+    With ``weight``, each row stands for that many values. The rank is
+    computed in integers, so no rounding of ``percent * n`` can shift it.
     """
     by = list(by)
-    vals = df.where(F.col(value).isNotNull()).select(*by, F.col(value).alias("_v"))
-    per_value = vals.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_c")).withColumn(
+    w = F.col(weight).cast("bigint") if weight else F.lit(1).cast("bigint")
+    vals = df.where(F.col(value).isNotNull()).select(*by, F.col(value).alias("_v"), w.alias("_w"))
+    per_value = vals.groupBy(*by, "_v").agg(F.sum("_w").alias("_c")).withColumn(
         "_bin", F.floor(F.col("_v") / bin_width))
     per_bin = per_value.groupBy(*by, "_bin").agg(F.sum("_c").alias("_bc"))
     running = Window.partitionBy(*by).orderBy("_bin").rowsBetween(Window.unboundedPreceding, 0)

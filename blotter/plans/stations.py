@@ -230,8 +230,9 @@ def station_radius_counts(spark: SparkSession, folder: str, radius_km: float = 2
 
 def distance_percentiles_by_division(spark: SparkSession, folder: str) -> DataFrame:
     """Exact nearest-rank median and 90th percentile of nearest-station distance per division."""
-    pairs = nearest_pairs(*_inputs(spark, folder))
-    pct = nearest_rank_percentiles(pairs, ["division"], "distance_km", {"p50_km": 50, "p90_km": 90})
+    reports, stations = _inputs(spark, folder)
+    pairs = nearest_sites(firearm_places(reports, []), stations, key=["lat", "lon"])
+    pct = nearest_rank_percentiles(pairs, ["division"], "distance_km", {"p50_km": 50, "p90_km": 90}, weight="n")
     mx = pairs.groupBy("division").agg(F.max("distance_km").alias("max_km"))
     return pct.join(mx, "division").select("division", F.col("n").cast("bigint").alias("pairs"),
                                            "p50_km", "p90_km", "max_km")

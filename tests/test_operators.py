@@ -206,3 +206,14 @@ def test_grid_search_for_large_site_tables_matches_brute_force(spark):
     two = k_nearest_sites(pts, sites, 2).collect()
     for r in two:
         assert (r.distance_km, r.precinct) == sorted(brute[(r.dr_no, r.lat, r.lon)])[r.position - 1]
+
+
+def test_weighted_percentiles_equal_expanded_rows(spark):
+    random.seed(5)
+    rows = [(g, round(random.random() * 10, 2), random.randint(1, 40)) for g in ("a", "b") for _ in range(60)]
+    weighted = spark.createDataFrame(rows, "g string, v double, w int")
+    expanded = spark.createDataFrame([(g, v) for g, v, w in rows for _ in range(w)], "g string, v double")
+    spec = {"p50": 50, "p90": 90}
+    a = sorted(map(tuple, nearest_rank_percentiles(weighted, ["g"], "v", spec, weight="w").collect()))
+    b = sorted(map(tuple, nearest_rank_percentiles(expanded, ["g"], "v", spec).collect()))
+    assert a == b
