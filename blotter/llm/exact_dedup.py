@@ -50,17 +50,25 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return result.unionByName(apart.join(by_text, ["digest", "text"]).select(*result.columns))
 
 
-def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", salts: int = SALTS) -> DataFrame:
     """The input's rows and columns, with one row left of each group of identical texts.
 
     The row with the largest id stays; of rows equal in id and text, any one.
+    Each row travels with its text through the same steps as in exact_groups,
+    so no join back to the documents is needed.
     """
-    keep = exact_groups(docs, id_col, text_col).select(
-        F.col("keep_id").alias("__keep_id"), F.col("digest").alias("__digest")).distinct()
-    marked = docs.withColumn("__digest", sha256(F.coalesce(F.col(text_col), F.lit(""))))
-    kept = marked.join(keep, (marked[id_col].eqNullSafe(keep["__keep_id"])) & (marked["__digest"] == keep["__digest"]),
-                       "left_semi")
-    return kept.dropDuplicates([id_col, "__digest"]).drop("__digest")
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    rest = F.struct(F.col(text_col).isNull().alias("no_text"), F.struct(*[c for c in docs.columns if c != text_col]).alias("row"))
+    rows = docs.select(sha256(text).alias("digest"), F.pmod(F.xxhash64(id_col), F.lit(salts)).alias("salt"), text.alias("text"),
+                       F.struct(F.col(id_col)).alias("rank"), rest.alias("rest"))
+
+    def last(df: DataFrame, *keys: str) -> DataFrame:
+        # A struct of a null id still ranks, below all others.
+        return df.groupBy(*keys).agg(F.max_by("rest", "rank").alias("rest"), F.max("rank").alias("rank"))
+
+    kept = last(last(rows, "digest", "salt", "text"), "digest", "text")
+    original = F.when(~F.col("rest.no_text"), F.col("text")).alias(text_col)
+    return kept.select(*[original if c == text_col else F.col("rest.row").getField(c).alias(c) for c in docs.columns])
 
 
 def exact_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -203,9 +203,10 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     only where no row of their group has an id.
     """
     groups = near_duplicate_groups(docs, id_col, text_col, words, max_bits)
-    keep = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("__keep_id")).distinct()
-    kept = docs.join(keep, docs[id_col].eqNullSafe(keep["__keep_id"]), "left_semi")
-    return kept.dropDuplicates([id_col])
+    keep = cut(groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy(F.col("doc_id").alias("__keep_id"))
+               .agg(F.count("*").alias("__rows")))
+    kept = docs.join(keep.select("__keep_id"), docs[id_col].eqNullSafe(keep["__keep_id"]), "left_semi")
+    return kept if keep.where("__rows > 1").isEmpty() else kept.dropDuplicates([id_col])
 
 
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
