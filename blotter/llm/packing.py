@@ -34,33 +34,51 @@ MAX_GAP = 16
 MIDDLES = 16
 ROUNDS = 300
 SALTS = 64
-KNOWN_WORDS = 200_000
+KNOWN_WORDS = 400_000
+JOINED_WORDS = 200
 # Special tokens, and signs that Python but not the tokeniser takes for white space.
 ODD = re.compile("<\\||[\x1c-\x1f]")
+# Letters, then signs: the tokeniser splits such a word into at most these two parts.
+SIMPLE = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([.,;:!?|&%*#$]*)")
 
 
 class Encoder:
-    """Token ids as little-endian 32-bit numbers; remembers words, which the tokeniser treats one by one."""
+    """Token ids as little-endian 32-bit numbers; remembers recent words, which the tokeniser treats one by one."""
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def ids(self, text: str) -> bytes:
         if ODD.search(text):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         words = text.split()
-        new = list(set(words) - self.known.keys())
-        if new:
+        if new := [w for w in set(words) if w not in self.known]:
             if len(self.known) > KNOWN_WORDS:
-                self.known.clear()
-                new = list(set(words))
-            for start in range(0, len(new), 10_000):
-                part = new[start:start + 10_000]
-                for word, found in zip(part, self.tokenizer.encode_batch(part, add_special_tokens=False)):
-                    self.known[word] = np.array(found.ids, "<u4").tobytes()
+                self.known, self.older, new = {}, self.known, set(words)
+            self.known.update((w, self.older[w]) for w in new if w in self.older)
+            self.learn([w for w in new if w not in self.older])
         return b"".join(map(self.known.__getitem__, words))
 
+    def learn(self, words: list[str]) -> None:
+        """Encode words, simple ones many at a time; tokens that end a part of a word tell where to cut."""
+        parts = [sum(map(bool, m.groups())) if (m := SIMPLE.fullmatch(w)) else 0 for w in words]
+        simple = [(w, n) for w, n in zip(words, parts) if n]
+        groups = [simple[i:i + JOINED_WORDS] for i in range(0, len(simple), JOINED_WORDS)]
+        texts = [" ".join(w for w, _ in g) for g in groups] + [w for w, n in zip(words, parts) if not n]
+        found = [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        for group, ids in zip(groups, found):
+            stops = np.flatnonzero(self.ends[ids])[np.cumsum([n for _, n in group]) - 1] + 1
+            start, data = 0, ids.tobytes()
+            for (word, _), stop in zip(group, (4 * stops).tolist()):
+                self.known[word] = data[start:stop]
+                start = stop
+        self.known.update((w, ids.tobytes()) for w, ids in zip(texts[len(groups):], found[len(groups):]))
+
 
 @functools.cache
 def encoder(path: str | None) -> Encoder:
