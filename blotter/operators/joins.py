@@ -5,15 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 # Spark's join hints; None leaves the choice to the planner and adaptive execution.
 STRATEGIES = ("broadcast", "merge", "shuffle_hash", "shuffle_replicate_nl")
 
-# Rows above which a side is not broadcast, even when asked to be.
-MAX_BROADCAST_ROWS = 5_000_000
-
-
 def check_strategy(strategy: str | None) -> str | None:
     """Validate a strategy name up front, before any data is read."""
     if strategy is None or strategy == "none":
@@ -23,30 +18,12 @@ def check_strategy(strategy: str | None) -> str | None:
     return strategy
 
 
-def bounded_rows(df: DataFrame, limit: int) -> int:
-    """Count the rows of ``df``, stopping once the count exceeds ``limit``."""
-    return df.limit(limit + 1).count()
-
-
 def hinted_join(left: DataFrame, right: DataFrame, on: Sequence[str] | object,
-                how: str = "inner", strategy: str | None = None,
-                max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                how: str = "inner", strategy: str | None = None) -> DataFrame:
     """Join with ``strategy`` applied as a hint on the right (dimension) side.
 
-    A broadcast is only hinted after checking that the right side holds at
-    most ``max_broadcast_rows`` rows; a larger side raises, since copying it
-    to every executor would not fit.
+    Without a strategy the choice is left to Spark, which broadcasts a side
+    only below its own size threshold.
     """
     strategy = check_strategy(strategy)
-    if strategy == "broadcast":
-        n = bounded_rows(right, max_broadcast_rows)
-        if n > max_broadcast_rows:
-            raise ValueError(f"right side has more than {max_broadcast_rows} rows; too large to broadcast")
-    if strategy is not None:
-        right = right.hint(strategy)
-    return left.join(right, on, how)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows, else leave it to the planner."""
-    return F.broadcast(df) if bounded_rows(df, max_rows) <= max_rows else df
+    return left.join(right if strategy is None else right.hint(strategy), on, how)

@@ -1,55 +1,54 @@
-"""Distances from points to a small, bounded set of sites, and nearest-site search.
-
-The sites (police stations) form a fixed lookup of a few dozen rows. After a
-bounded check of their size they are inlined into the plan as a literal
-array; a larger site table is searched on a grid instead (see ``grid``). Each point row is exploded into one candidate row per site, whose
-distance is a plain column expression inside generated code. The candidates
-of one point sit next to each other in the same task, so folding them back
-into one sorted list per point is a hash aggregation whose map-side partial
-step already reduces them to one row per point: only one row per point ever
-crosses the shuffle, and no join is needed.
+"""Distances from points to a table of sites, and nearest-site search.
+
+The sites (police stations) are a lookup of a few dozen rows, inlined into the
+plan as a literal array. The search for the nearest ones stays within each
+point's row: the straight line through the Earth, cheap to compute, shortlists
+the few sites that can be nearest, and only those are measured on the
+ellipsoid. No point row moves and none is copied. Tables with thousands of
+sites are searched on a grid instead (see ``grid``), with the same result.
+Sites without coordinates are never near anything.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from blotter.functions.geodesic import geodesic_km
 from blotter.operators.grid import grid_ranked_sites
-from blotter.operators.skew import skew_join
 
-# Largest site table inlined into a plan; each site adds one candidate row per point.
-MAX_INLINE_SITES = 512
+# Site tables up to this size are compared with every point; larger ones are searched on a grid.
+MAX_INLINE_SITES = 2000
+
+# Squared straight-line distances rank sites like distances on the ellipsoid up to this factor.
+CHORD_SLACK = 1.03
 
 TIES = ("all", "first")
 
 
-def collect_sites(sites: DataFrame, max_sites: int = MAX_INLINE_SITES) -> list[Row]:
-    """The rows of a site table with (precinct, division, lat, lon), after checking its size."""
-    rows = bounded_sites(sites, max_sites)
-    if rows is None:
-        raise ValueError(f"site table has more than {max_sites} rows; too many to inline")
-    return rows
+def collect_sites(sites: DataFrame, limit: int | None = None) -> list[Row]:
+    """The rows of a site table that have coordinates, at most ``limit`` if given."""
+    rows = sites.select("precinct", "division", "lat", "lon").where("lat is not null and lon is not null")
+    return (rows if limit is None else rows.limit(limit)).collect()
 
 
-def bounded_sites(sites: DataFrame, max_sites: int = MAX_INLINE_SITES) -> list[Row] | None:
-    """The site rows when there are at most ``max_sites``, else None."""
-    rows = sites.select("precinct", "division", "lat", "lon").limit(max_sites + 1).collect()
-    if len(rows) > max_sites:
-        return None
-    bad = [r for r in rows if r.lat is None or r.lon is None]
-    if bad:
-        raise ValueError(f"{len(bad)} sites have no coordinates")
-    return rows
+def unit_vector(lat: float, lon: float) -> tuple[float, float, float]:
+    """The direction of a point in degrees from the centre of a sphere."""
+    y, x = math.radians(lat), math.radians(lon)
+    return math.cos(y) * math.cos(x), math.cos(y) * math.sin(x), math.sin(y)
 
 
 def site_array(sites: list[Row]) -> Column:
-    """The sites as a literal array of struct(lat, lon, precinct, division)."""
+    """The sites as a literal array of struct(lat, lon, precinct, division, x, y, z)."""
+    if not sites:
+        return F.array().cast("array<struct<lat:double,lon:double,precinct:int,division:string,x:double,y:double,z:double>>")
     return F.array(*[
         F.struct(F.lit(float(s.lat)).alias("lat"), F.lit(float(s.lon)).alias("lon"),
                  F.lit(s.precinct).cast("int").alias("precinct"),
-                 F.lit(s.division).cast("string").alias("division"))
+                 F.lit(s.division).cast("string").alias("division"),
+                 *[F.lit(v).alias(n) for n, v in zip("xyz", unit_vector(s.lat, s.lon))])
         for s in sites
     ])
 
@@ -67,45 +66,51 @@ def site_distances(points: DataFrame, sites: DataFrame, lat: str = "lat", lon: s
                        F.col("_s.division").alias("division"), F.col("_d").alias("distance_km"))
 
 
+def distance_to_own_site(sites: DataFrame, precinct: str, lat: str = "lat", lon: str = "lon") -> Column:
+    """struct(distance_km, precinct, division) of the site with the row's ``precinct``; null if there is none."""
+    own = F.filter(site_array(collect_sites(sites)), lambda s: s["precinct"] == F.col(precinct))
+    return F.get(F.transform(own, lambda s: _measured(s, lat, lon)), 0)
+
+
+def _measured(site: Column, lat: str, lon: str) -> Column:
+    return F.struct(geodesic_km(lat, lon, site["lat"], site["lon"]).alias("distance_km"),
+                    site["precinct"].alias("precinct"), site["division"].alias("division"))
+
+
 def sites_within(points: DataFrame, sites: DataFrame, radius_km: float, lat: str = "lat",
                  lon: str = "lon") -> DataFrame:
     """One row per (point row, site) with the site at most ``radius_km`` away."""
     return site_distances(points, sites, lat, lon).where(F.col("distance_km") <= F.lit(float(radius_km)))
 
 
-def ranked_site_lists(points: DataFrame, sites: DataFrame, lat: str = "lat", lon: str = "lon",
-                      k: int | None = None, key: list[str] | None = None) -> DataFrame:
-    """Point rows with non-null coordinates and ``ranked``: sites as
-    struct(distance_km, precinct, division), nearest first, ties by precinct.
-
-    With a site table small enough to inline, ``ranked`` holds every site.
-    A larger table is searched on a grid and ``ranked`` holds the sites up to
-    the ``k``-th nearest distance (ties included), so ``k`` is then required.
-    Repeated point rows stay separate rows. When the caller names a ``key``
-    that is unique per point row (such as the grouping keys of counted
-    places), candidates are folded by it, which needs no further shuffle if
-    the points are already partitioned by it; otherwise by a generated row id.
+def ranked_site_lists(points: DataFrame, sites: DataFrame, lat: str = "lat", lon: str = "lon", k: int = 1) -> DataFrame:
+    """Point rows with non-null coordinates and ``ranked``: at least the ``k`` nearest sites and all
+    as near as the k-th, as struct(distance_km, precinct, division), nearest first, ties by precinct.
+    Repeated point rows stay separate rows.
     """
-    rows = bounded_sites(sites)
+    rows = collect_sites(sites, MAX_INLINE_SITES + 1)
     located = points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
-    if rows is None:
-        if k is None:
-            raise ValueError("site table too large to list every site for each point; give k")
-        lists = grid_ranked_sites(located, sites, k, lat, lon)
-        return skew_join(located, lists, [lat, lon]).select(*points.columns, "ranked")
-    group = list(key) if key else ["_rid"]
-    if not key:
-        located = located.withColumn("_rid", F.monotonically_increasing_id())
-    cand = _candidates(located, rows, lat, lon)
-    entry = F.struct(F.col("_d").alias("distance_km"), F.col("_s.precinct").alias("precinct"),
-                     F.col("_s.division").alias("division"))
-    folded = cand.groupBy(*group).agg(*[F.first(c).alias(c) for c in points.columns if c not in group],
-                                      F.sort_array(F.collect_list(entry)).alias("ranked"))
-    return folded.select(*points.columns, "ranked")
+    if len(rows) > MAX_INLINE_SITES:
+        return located.join(grid_ranked_sites(located, sites, k, lat, lon), [lat, lon]).select(*points.columns, "ranked")
+    if not rows:
+        return located.limit(0).withColumn("ranked", F.array().cast("array<struct<distance_km:double,precinct:int,division:string>>"))
+    y, x = F.radians(lat), F.radians(lon)
+    placed = located.withColumn("_at", F.struct((F.cos(y) * F.cos(x)).alias("x"), (F.cos(y) * F.sin(x)).alias("y"), F.sin(y).alias("z")))
+
+    def chord(site: Column) -> Column:
+        gaps = [F.col(f"_at.{n}") - site[n] for n in "xyz"]
+        return gaps[0] * gaps[0] + gaps[1] * gaps[1] + gaps[2] * gaps[2]
+
+    lines = placed.withColumn("_lines", F.transform(site_array(rows), lambda s: F.struct(chord(s).alias("line"), s.alias("site"))))
+    length = F.transform("_lines", lambda s: s["line"])
+    reach = F.array_min(length) if k == 1 else F.sort_array(length)[min(k, len(rows)) - 1]
+    short = lines.withColumn("_reach", reach * CHORD_SLACK + 1e-18)
+    few = F.filter("_lines", lambda s: s["line"] <= F.col("_reach"))
+    return short.withColumn("ranked", F.sort_array(F.transform(few, lambda s: _measured(s["site"], lat, lon)))).select(*points.columns, "ranked")
 
 
 def nearest_sites(points: DataFrame, sites: DataFrame, lat: str = "lat", lon: str = "lon",
-                  ties: str = "all", key: list[str] | None = None) -> DataFrame:
+                  ties: str = "all") -> DataFrame:
     """The nearest site of every point row with non-null coordinates.
 
     ``ties="all"`` gives one row per equally near site; ``"first"`` exactly one
@@ -114,7 +119,7 @@ def nearest_sites(points: DataFrame, sites: DataFrame, lat: str = "lat", lon: st
     """
     if ties not in TIES:
         raise ValueError(f"ties must be one of {TIES}, not {ties!r}")
-    ranked = ranked_site_lists(points, sites, lat, lon, k=1, key=key)
+    ranked = ranked_site_lists(points, sites, lat, lon)
     if ties == "first":
         out = ranked.withColumn("_site", F.col("ranked")[0])
     else:

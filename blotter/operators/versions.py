@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.operators.joins import broadcast_if_small
 
 
 def distinct_versions(rows: DataFrame, key: str = "dr_no", order: str = "published_at") -> DataFrame:
@@ -36,7 +35,7 @@ def merge_latest(target: DataFrame, updates: DataFrame, key: str = "dr_no",
     """
     cols = target.columns
     fresh = distinct_versions(updates.select(*cols), key, order)
-    keys = broadcast_if_small(fresh.select(key).distinct())
+    keys = fresh.select(key).distinct()
     untouched = target.join(keys, key, "left_anti")
     touched = target.join(keys, key, "left_semi").unionByName(fresh)
     by_key = Window.partitionBy(key)
@@ -76,7 +75,7 @@ def merge_history(history: DataFrame | None, batch: DataFrame, key: str = "dr_no
     if history is None:
         return history_intervals(fresh, key, start)
     base_cols = [c for c in history.columns if c not in ("valid_to", "is_current")]
-    touched = broadcast_if_small(fresh.select(key).distinct())
+    touched = fresh.select(key).distinct()
     untouched = history.join(touched, key, "left_anti")
     redo = (history.join(touched, key, "left_semi").select(*base_cols)
                    .unionByName(fresh.select(*base_cols)).dropDuplicates([key, start]))

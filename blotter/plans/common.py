@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions import is_firearm, parse_report_time, read_int
+from blotter.functions import parse_report_time, read_int
+from blotter.functions.codes import FIREARM_CODES
 
 
 def with_report_date(df: DataFrame, name: str = "reported_at") -> DataFrame:
@@ -21,5 +22,8 @@ def with_area(df: DataFrame, name: str = "area_int") -> DataFrame:
 
 
 def firearm_rows(df: DataFrame) -> DataFrame:
-    """Rows whose weapon code is a firearm code (100 to 199)."""
-    return df.where(is_firearm("weapon_used_cd"))
+    """Rows whose weapon code is a firearm code (100 to 199).
+
+    A plain range test, which scans can use to skip data; null codes fail it.
+    """
+    return df.where(F.col("weapon_used_cd").between(*FIREARM_CODES))

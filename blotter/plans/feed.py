@@ -8,8 +8,8 @@ from pyspark.sql import types as T
 
 from blotter.operators.versions import distinct_versions, merge_latest
 from blotter.schemas import RAW_REPORT_SCHEMA, REPORT_COLUMNS
-from blotter.session import run_dir, shared_dir
-from blotter.sources.store import read_stored
+from blotter.session import run_dir
+from blotter.sources.store import read_buckets, write_buckets
 from blotter.sources.tables import read_feed, read_reports
 
 # The stored reports table: the 28 report columns and the publication instant
@@ -26,39 +26,29 @@ def report_bucket(key: str = "dr_no", buckets: int = BUCKETS):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-def read_reports_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """The stored reports table with its ``bucket`` column, or None when absent."""
-    return read_stored(spark, path)
-
-
 def open_reports_table(spark: SparkSession, folder: str, path: str, buckets: int = BUCKETS) -> DataFrame:
     """The stored reports table at ``path``, created from both extracts when absent."""
-    current = read_reports_table(spark, path)
+    current = read_buckets(spark, path)
     if current is not None:
         return current
     initial = read_reports(spark, folder).withColumn("published_at", F.lit(None).cast("timestamp"))
-    initial.withColumn("bucket", report_bucket(buckets=buckets)).write.mode("overwrite").partitionBy(
-        "bucket").parquet(path)
-    return spark.read.parquet(path)
+    return write_buckets(initial.withColumn("bucket", report_bucket(buckets=buckets)), path)
 
 
 def apply_updates(spark: SparkSession, path: str, updates: DataFrame, buckets: int = BUCKETS) -> DataFrame:
-    """Merge ``updates`` into the stored table at ``path``, rewriting only touched buckets.
+    """Merge ``updates`` into the stored table at ``path``, reading and writing only the buckets they touch.
 
-    The touched bucket numbers (at most ``buckets``) are read first; only
-    those bucket folders are read, merged, checkpointed (so the write never
-    deletes files it still reads) and overwritten in place.
+    A merge that stops halfway changes nothing, and repeating one changes nothing more.
     """
-    shared_dir(spark)
-    fresh = updates.select(*STORED_COLUMNS).withColumn("bucket", report_bucket(buckets=buckets))
+    fresh = updates.select(*STORED_COLUMNS).withColumn("bucket", report_bucket(buckets=buckets)).persist()
     touched = [r.bucket for r in fresh.select("bucket").distinct().collect()]
     if touched:
-        current = spark.read.parquet(path).where(F.col("bucket").isin(touched))
-        merged = merge_latest(current.select(*STORED_COLUMNS), fresh.select(*STORED_COLUMNS))
-        safe = merged.withColumn("bucket", report_bucket(buckets=buckets)).checkpoint(eager=True)
-        (safe.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("bucket").parquet(path))
-    return spark.read.parquet(path)
+        current = read_buckets(spark, path, touched)
+        rows = fresh.select(*STORED_COLUMNS)
+        merged = merge_latest(rows.limit(0) if current is None else current.select(*STORED_COLUMNS), rows)
+        write_buckets(merged.withColumn("bucket", report_bucket(buckets=buckets)), path, touched)
+    fresh.unpersist()
+    return read_buckets(spark, path)
 
 
 def keyed_upsert(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:

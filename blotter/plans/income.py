@@ -7,8 +7,8 @@ coordinate join is a large join; one downtown coordinate holds a large share
 of all reports. The histograms therefore count reports per (coordinate,
 descent) first, with map-side combining, and join those counts: the result is
 the same as joining rows, and no coordinate's rows ever cross the network.
-The row-level join isolates heavy coordinates and broadcasts their few
-matches instead. The income lookup joins last, on ZIP.
+The row-level join leaves heavy coordinates to adaptive execution, which
+splits their rows over several tasks. The income lookup joins last, on ZIP.
 """
 
 from __future__ import annotations
@@ -17,9 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions import decode_descent, is_firearm, is_present, parse_money, read_zip5
-from blotter.operators.joins import broadcast_if_small, check_strategy, hinted_join
+from blotter.operators.joins import check_strategy, hinted_join
 from blotter.operators.ranking import level_ranks
-from blotter.operators.skew import skew_join
 from blotter.plans.common import with_report_date
 from blotter.sources.tables import read_reports, read_table
 
@@ -46,10 +45,10 @@ def geocode_zips(geocode: DataFrame) -> DataFrame:
 def income_by_location(geocode: DataFrame, income: DataFrame) -> DataFrame:
     """Each geocoded coordinate with its ZIP's income; repeated rows stay repeated.
 
-    The income table is a fixed lookup of a few hundred ZIPs; it is broadcast
-    after a bounded size check.
+    The income table is a fixed lookup of a few hundred ZIPs, small enough
+    for Spark to broadcast by itself.
     """
-    per_zip = broadcast_if_small(lowest_income_per_zip(income))
+    per_zip = lowest_income_per_zip(income)
     return geocode_zips(geocode).where(F.col("zipcode").isNotNull()).join(per_zip, "zipcode").select(
         "lat", "lon", "zipcode", "median_income")
 
@@ -84,24 +83,19 @@ def join_income_geocode(spark: SparkSession, folder: str) -> DataFrame:
 # strategy, a nested loop included, stays linear in the report rows.
 
 
-def _per_zip(income: DataFrame, strategy: str | None) -> DataFrame:
-    per_zip = lowest_income_per_zip(income)
-    return broadcast_if_small(per_zip) if strategy is None else per_zip
-
-
 def attach_income(reports: DataFrame, geocode: DataFrame, income: DataFrame,
                   strategy: str | None = None) -> DataFrame:
     """Report rows matched on exactly equal (lat, lon) to geocode rows, then to their ZIP's income.
 
-    The coordinate join isolates heavy coordinates (joined against a
-    broadcast copy of their few geocode rows); ``strategy`` is applied as a
-    hint to the income join.
+    ``strategy`` is applied as a hint to the income join, and to the
+    coordinate join too where it suits two large sides: a broadcast or a
+    nested loop there would not survive their growth.
     """
     rows = reports.select("dr_no", F.col("vict_descent").alias("descent"), "lat", "lon").where(
         F.col("lat").isNotNull() & F.col("lon").isNotNull())
     zips = geocode_zips(geocode).where(F.col("zipcode").isNotNull())
-    located = skew_join(rows, zips, ["lat", "lon"])
-    joined = hinted_join(located, _per_zip(income, strategy), "zipcode", strategy=strategy)
+    located = hinted_join(rows, zips, ["lat", "lon"], strategy=strategy if strategy in ("merge", "shuffle_hash") else None)
+    joined = hinted_join(located, lowest_income_per_zip(income), "zipcode", strategy=strategy)
     return joined.select("dr_no", "descent", "zipcode", "median_income")
 
 
@@ -134,7 +128,7 @@ def victims_by_income(reports: DataFrame, geocode: DataFrame, income: DataFrame,
                      .groupBy("lat", "lon", "vict_descent").agg(F.count(F.lit(1)).alias("n")))
     zips = geocode_zips(geocode).where(F.col("zipcode").isNotNull())
     located = counts.join(zips, ["lat", "lon"])
-    joined = hinted_join(located, _per_zip(income, strategy), "zipcode", strategy=strategy)
+    joined = hinted_join(located, lowest_income_per_zip(income), "zipcode", strategy=strategy)
     return joined.groupBy("median_income", "zipcode", decode_descent("vict_descent").alias("descent")).agg(
         F.sum("n").alias("victims"))
 
@@ -204,7 +198,7 @@ def zip_incident_income(spark: SparkSession, folder: str) -> DataFrame:
     """Reports and firearm reports per ZIP beside the ZIP's median income."""
     geocode, income = _lookups(spark, folder)
     matched = _zip_matches(read_reports(spark, folder), geocode)
-    per_zip = broadcast_if_small(lowest_income_per_zip(income))
+    per_zip = lowest_income_per_zip(income)
     return matched.join(per_zip, "zipcode", "left").select(
         "zipcode", F.col("incidents").cast("bigint"), F.col("firearm").cast("bigint"), "median_income")
 
@@ -213,7 +207,7 @@ def zip_income_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Geocoded ZIPs with reports but no usable income figure."""
     geocode, income = _lookups(spark, folder)
     matched = _zip_matches(read_reports(spark, folder), geocode)
-    per_zip = broadcast_if_small(lowest_income_per_zip(income))
+    per_zip = lowest_income_per_zip(income)
     return matched.join(per_zip, "zipcode", "left_anti").select(
         "zipcode", F.col("incidents").cast("bigint").alias("reports"))
 
@@ -227,7 +221,7 @@ def income_parse_failures(spark: SparkSession, folder: str) -> DataFrame:
     conflicts = (parsed.where(F.col("zipcode").isNotNull() & F.col("median_income").isNotNull())
                        .groupBy("zipcode").agg(F.countDistinct("median_income").alias("k"))
                        .where(F.col("k") >= 2).select("zipcode", F.lit(True).alias("conflict")))
-    flagged = parsed.join(broadcast_if_small(conflicts), "zipcode", "left")
+    flagged = parsed.join(conflicts, "zipcode", "left")
     problems = F.array_compact(F.array(
         F.when(F.col("zipcode").isNull(), F.lit("bad_zip")),
         F.when(F.col("median_income").isNull(), F.lit("bad_income")),

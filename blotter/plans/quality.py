@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions import KNOWN_DESCENT_CODES, parse_report_time, read_int
-from blotter.operators.joins import broadcast_if_small
 from blotter.plans.common import with_area, with_report_date
 from blotter.schemas import REPORT_COLUMNS
 from blotter.session import run_dir
@@ -75,15 +74,13 @@ def extract_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Reports present in both extracts, their copy counts, and whether all copies agree."""
     raw = read_reports(spark, folder, with_source=True)
     main, recent = EXTRACTS
-    # Collapse exact copies first (map-side), then count distinct rows per report.
-    rows = raw.groupBy(*REPORT_COLUMNS).agg(
-        F.count(F.when(F.col("source") == main, 1)).alias("m"),
-        F.count(F.when(F.col("source") == recent, 1)).alias("r"))
-    per = rows.groupBy("dr_no").agg(F.sum("m").alias("in_main"), F.sum("r").alias("in_recent"),
-                                    F.count(F.lit(1)).alias("versions"))
-    return per.where((F.col("in_main") > 0) & (F.col("in_recent") > 0)).select(
-        "dr_no", F.col("in_main").cast("bigint"), F.col("in_recent").cast("bigint"),
-        (F.col("versions") == 1).alias("identical"))
+    row = F.struct(*REPORT_COLUMNS)
+    # All copies agree when the smallest and the largest row are equal.
+    per = raw.groupBy("dr_no").agg(
+        F.count(F.when(F.col("source") == main, 1)).alias("in_main"),
+        F.count(F.when(F.col("source") == recent, 1)).alias("in_recent"),
+        F.min(row).eqNullSafe(F.max(row)).alias("identical"))
+    return per.where((F.col("in_main") > 0) & (F.col("in_recent") > 0))
 
 
 def distinct_versions(reports: DataFrame) -> DataFrame:
@@ -105,7 +102,7 @@ def area_station_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Reports per raw area value and whether a police station answers for it."""
     per = read_reports(spark, folder).groupBy("area").agg(F.count(F.lit(1)).alias("reports"))
     per = per.withColumn("area_int", read_int("area"))
-    st = broadcast_if_small(read_stations(spark, folder).select("precinct", "division"), 10_000)
+    st = read_stations(spark, folder).select("precinct", "division")
     out = per.join(st, F.col("area_int") == F.col("precinct"), "left")
     return out.select("area", "area_int", "reports", F.col("precinct").isNotNull().alias("has_station"), "division")
 

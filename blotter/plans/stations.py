@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions import geodesic_km, read_int
-from blotter.operators.joins import broadcast_if_small, check_strategy, hinted_join
-from blotter.operators.nearest import k_nearest_sites, nearest_sites, ranked_site_lists, site_distances, sites_within
+from blotter.operators.joins import check_strategy, hinted_join
+from blotter.operators.nearest import (distance_to_own_site, k_nearest_sites, nearest_sites, ranked_site_lists, site_distances,
+                                       sites_within)
 from blotter.operators.quantiles import nearest_rank_percentiles
 from blotter.plans.common import firearm_rows, with_report_date
 from blotter.sources.tables import read_reports, read_stations
@@ -28,8 +29,6 @@ def assigned_stations(reports: DataFrame, stations: DataFrame, strategy: str | N
     strategy = check_strategy(strategy)
     st = stations.select("precinct", "division", F.col("lat").alias("station_lat"), F.col("lon").alias("station_lon"))
     rows = reports.withColumn("area_int", read_int("area"))
-    if strategy is None:
-        return rows.join(broadcast_if_small(st, 10_000), F.col("area_int") == F.col("precinct"))
     return hinted_join(rows, st, F.col("area_int") == F.col("precinct"), strategy=strategy)
 
 
@@ -172,25 +171,24 @@ def nearest_station_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Mean distance from firearm reports to the nearest station, by report year."""
     reports, stations = _inputs(spark, folder)
     places = firearm_places(with_report_date(reports), ["year"])
-    return distance_summary(nearest_sites(places, stations, key=["lat", "lon", "year"]), "year", "n")
+    return distance_summary(nearest_sites(places, stations), "year", "n")
 
 
 def nearest_station_by_division(spark: SparkSession, folder: str) -> DataFrame:
     """Firearm report count and mean distance by the division of the nearest station."""
     reports, stations = _inputs(spark, folder)
     places = firearm_places(reports, [])
-    return distance_summary(nearest_sites(places, stations, key=["lat", "lon"]), "division", "n")
+    return distance_summary(nearest_sites(places, stations), "division", "n")
 
 
 def assigned_and_nearest(reports: DataFrame, stations: DataFrame) -> DataFrame:
     """Firearm rows with a matching station: assigned and nearest precinct and distance.
 
-    Both distances are read from the same per-row list of all station
-    distances, so ``nearest_km <= assigned_km`` holds exactly.
+    Both distances come from the same expression over the same inlined
+    stations, so ``nearest_km <= assigned_km`` holds exactly.
     """
     rows = ranked_site_lists(firearm_points(reports).withColumn("area_int", read_int("area")), stations)
-    mine = F.filter("ranked", lambda s: s["precinct"] == F.col("area_int"))
-    rows = rows.withColumn("_mine", F.get(mine, 0)).where(F.col("_mine").isNotNull())
+    rows = rows.withColumn("_mine", distance_to_own_site(stations, "area_int")).where(F.col("_mine").isNotNull())
     return rows.select(
         "dr_no",
         F.col("_mine.precinct").alias("assigned_precinct"),
@@ -231,7 +229,7 @@ def station_radius_counts(spark: SparkSession, folder: str, radius_km: float = 2
 def distance_percentiles_by_division(spark: SparkSession, folder: str) -> DataFrame:
     """Exact nearest-rank median and 90th percentile of nearest-station distance per division."""
     reports, stations = _inputs(spark, folder)
-    pairs = nearest_sites(firearm_places(reports, []), stations, key=["lat", "lon"])
+    pairs = nearest_sites(firearm_places(reports, []), stations)
     pct = nearest_rank_percentiles(pairs, ["division"], "distance_km", {"p50_km": 50, "p90_km": 90}, weight="n")
     mx = pairs.groupBy("division").agg(F.max("distance_km").alias("max_km"))
     return pct.join(mx, "division").select("division", F.col("n").cast("bigint").alias("pairs"),

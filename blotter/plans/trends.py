@@ -46,25 +46,26 @@ def monthly_trend_fit(spark: SparkSession, folder: str) -> DataFrame:
     return least_squares(monthly_series(read_reports(spark, folder)))
 
 
-def forecast_next_month(series: DataFrame, window: int = 24) -> DataFrame:
-    """Next month's count per area from a linear trend over its last ``window`` months.
+def forecast_next_month(series: DataFrame, half_life: float = 12.0) -> DataFrame:
+    """Next month's count per area from a linear trend over its whole history.
 
-    The forecast is floored at 0. ``recent_mean`` is the mean of the last
-    twelve months, a seasonal-free reference level.
+    A month ``half_life`` months older than another weighs half as much, so
+    the trend follows recent changes without a cut-off. The forecast is
+    floored at 0. ``recent_mean`` is the mean of the last twelve months, a
+    seasonal-free reference level.
     """
     last = series.groupBy("area").agg(F.max("x").alias("last_x"))
-    recent = series.join(last, "area").where(F.col("x") > F.col("last_x") - window)
-    fit = least_squares(recent)
-    level = (recent.where(F.col("x") > F.col("last_x") - 12).groupBy("area")
-                   .agg(F.avg("y").alias("recent_mean")))
+    aged = series.join(last, "area").withColumn("w", F.pow(F.lit(0.5), (F.col("last_x") - F.col("x")) / F.lit(half_life)))
+    # Months count from the next one, so the fitted line's value there is its intercept.
+    t, y, w = F.col("x") - F.col("last_x") - 1, F.col("y"), F.col("w")
+    sums = aged.groupBy("area", "last_x").agg(
+        F.count(F.lit(1)).cast("int").alias("months_used"), F.avg(F.when(t >= -12, y)).alias("recent_mean"),
+        F.sum(w).alias("sw"), F.sum(w * t).alias("st"), F.sum(w * y).alias("sy"), F.sum(w * t * t).alias("stt"), F.sum(w * t * y).alias("sty"))
+    spread = F.col("sw") * F.col("stt") - F.col("st") * F.col("st")
+    trend = F.when(F.col("months_used") > 1, (F.col("stt") * F.col("sy") - F.col("st") * F.col("sty")) / spread)
     nxt = F.col("last_x") + 1
-    trend = F.col("intercept") + F.col("slope") * nxt
-    return (fit.join(last, "area").join(level, "area")
-               .select("area",
-                       (F.floor(nxt / 12) + EPOCH_YEAR).cast("int").alias("year"),
-                       (nxt % 12 + 1).cast("int").alias("month"),
-                       F.greatest(F.coalesce(trend, F.col("recent_mean")), F.lit(0.0)).alias("forecast"),
-                       "recent_mean", F.col("months").alias("months_used")))
+    return sums.select("area", (F.floor(nxt / 12) + EPOCH_YEAR).cast("int").alias("year"), (nxt % 12 + 1).cast("int").alias("month"),
+                       F.greatest(F.coalesce(trend, F.col("recent_mean")), F.lit(0.0)).alias("forecast"), "recent_mean", "months_used")
 
 
 def area_count_forecast(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from blotter.streaming.feed import drain, stream_path
 
 
 def ingest_landing(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                   max_files_per_trigger: int = 1) -> DataFrame:
+                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Type every extract file in ``landing`` and append it to the table at ``out``.
 
     The file source records which files each batch took in the checkpoint,
@@ -20,15 +20,15 @@ def ingest_landing(spark: SparkSession, landing: str, out: str, checkpoint: str,
     the same checkpoint continues with the files it has not yet taken: none
     twice, none skipped. Repeated rows inside a file stay repeated.
     """
-    stream = (spark.readStream.schema(RAW_REPORT_SCHEMA)
-              .option("maxFilesPerTrigger", str(max_files_per_trigger))
-              .parquet(stream_path(landing)))
-    drain(typed_reports(stream).writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
+    reader = spark.readStream.schema(RAW_REPORT_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    drain(typed_reports(reader.parquet(stream_path(landing))).writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
     return spark.read.schema(TYPED_REPORT_SCHEMA).parquet(out)
 
 
 def incremental_ingest_restart(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest both extract files of ``folder`` as landed files, one per batch."""
+    """Ingest both extract files of ``folder`` as landed files."""
     base = run_dir(spark, "ingest")
     landing = f"{folder.rstrip('/')}/{{{','.join(EXTRACTS)}}}.parquet"
     return ingest_landing(spark, landing, f"{base}/reports", f"{base}/checkpoint")

@@ -6,14 +6,17 @@ from __future__ import annotations
 import glob
 import math
 import os
+from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from blotter.plans import feed, hotspots, income, ingest, runner, stations, trends
 from blotter.plans.ingest import require_extract_schema, typed_reports
-from blotter.plans.metrics import record_metric
+from blotter.plans.metrics import read_metrics, record_metric
 from blotter.schemas import RAW_REPORT_SCHEMA
+from blotter.sources import store
 from blotter.sources.tables import read_reports
 
 
@@ -118,14 +121,19 @@ def test_trend_and_forecast_recover_a_straight_line(spark):
     assert fc[2].forecast == 7.0
 
 
-def test_forecast_held_out_month(spark, small):
+def test_forecast_of_held_out_months_beats_the_mean_of_all_history(spark, small):
     series = trends.monthly_series(read_reports(spark, small))
     last = series.groupBy("area").agg(F.max("x").alias("m"))
-    history = series.join(last, "area").where(F.col("x") < F.col("m")).drop("m")
-    actual = {r.area: r.y for r in series.join(last, "area").where(F.col("x") == F.col("m")).collect()}
-    fc = {r.area: r.forecast for r in trends.forecast_next_month(history).collect()}
-    assert set(fc) <= set(actual)
-    assert all(v >= 0 for v in fc.values())
+    off, off_mean = 0.0, 0.0
+    for back in range(1, 7):
+        history = series.join(last, "area").where(F.col("x") < F.col("m") - back).drop("m")
+        actual = {r.area: r.y for r in series.join(last, "area").where(F.col("x") == F.col("m") - back).collect()}
+        means = {r.area: r.mean for r in history.groupBy("area").agg(F.avg("y").alias("mean")).collect()}
+        for r in trends.forecast_next_month(history).collect():
+            assert r.forecast >= 0
+            off += abs(r.forecast - actual[r.area])
+            off_mean += abs(means[r.area] - actual[r.area])
+    assert off < off_mean
 
 
 def test_nearest_is_never_farther_than_assigned(spark, odd):
@@ -214,10 +222,10 @@ def test_report_entry_validates_before_reading(spark, odd, scratch):
     rows = runner.run_report(spark, "assigned_station_by_year", odd, f"{scratch}/o", f"{scratch}/m", "merge").collect()
     plain = stations.assigned_station_by_year(spark, odd).collect()
     assert [(r.year, r.incidents) for r in rows] == [(r.year, r.incidents) for r in plain]
-    metrics = {r.name: r.value for r in spark.read.parquet(f"{scratch}/m").collect()}
+    metrics = {r.name: r.value for r in read_metrics(spark, f"{scratch}/m").collect()}
     assert float(metrics["assigned_station_by_year"]) >= 0
     record_metric(spark, f"{scratch}/m", "other", "1")
-    assert len(spark.read.parquet(f"{scratch}/m").collect()) == 2
+    assert len(read_metrics(spark, f"{scratch}/m").collect()) == 2
     assert len(glob.glob(f"{scratch}/o/*.csv")) == 1
 
 
@@ -225,29 +233,48 @@ def test_quarantine_writes_both_tables(spark, odd, scratch):
     from blotter.plans.quality import report_quarantine
     got = report_quarantine(spark, odd, f"{scratch}/q")
     clean = spark.read.parquet(f"{scratch}/q/clean")
-    total = read_reports(spark, odd).count()
-    failing_rows = spark.read.parquet(f"{scratch}/q/quarantine").select(
-        *RAW_REPORT_SCHEMA.fieldNames(), "source").distinct().count()
+    failing = spark.read.parquet(f"{scratch}/q/quarantine").select(*RAW_REPORT_SCHEMA.fieldNames(), "source").distinct()
+    # Copies of a row fail alike, so the passing rows are those equal to no failing one.
+    reports = read_reports(spark, odd, with_source=True)
+    same = [reports[c].eqNullSafe(failing[c]) for c in reports.columns]
+    want = typed_reports(reports.join(failing, same, "left_anti"))
     assert got.count() > 0 and clean.count() > 0
-    assert clean.count() + failing_rows <= total
-    assert os.path.isdir(f"{scratch}/q/quarantine")
+    assert Counter(map(tuple, clean.collect())) == Counter(map(tuple, want.collect()))
 
 
 def test_merge_rewrites_only_touched_buckets(spark, odd, scratch):
     table = f"{scratch}/reports"
     feed.open_reports_table(spark, odd, table)
-    before = {p: os.path.getmtime(p) for p in glob.glob(f"{table}/bucket=*/*.parquet")}
+    _, before = store.current_parts(spark, table)
     one = spark.read.parquet(f"{odd}/report_updates.parquet").limit(1)
     bucket = one.select(feed.report_bucket().alias("b")).collect()[0].b
     feed.apply_updates(spark, table, one)
-    after = {p: os.path.getmtime(p) for p in glob.glob(f"{table}/bucket=*/*.parquet")}
-    untouched = {p: t for p, t in before.items() if f"/bucket={bucket}/" not in p}
-    assert untouched and all(after.get(p) == t for p, t in untouched.items())
+    _, after = store.current_parts(spark, table)
+    assert {b for b in before | after if before.get(b) != after.get(b)} == {bucket}
     dr_no = one.collect()[0].dr_no
-    rows = spark.read.parquet(table).where(F.col("dr_no") == dr_no).collect()
+    rows = store.read_buckets(spark, table).where(F.col("dr_no") == dr_no).collect()
     assert len(rows) == 1 and rows[0].published_at is not None
 
 
+@pytest.mark.parametrize("step", ["parquet", "createDataFrame"])
+def test_merge_that_stops_halfway_loses_nothing(spark, odd, scratch, monkeypatch, step):
+    table, updates = f"{scratch}/reports", spark.read.parquet(f"{odd}/report_updates.parquet")
+    before = Counter(map(tuple, feed.open_reports_table(spark, odd, table).collect()))
+    want = Counter(map(tuple, feed.keyed_upsert(spark, odd, f"{scratch}/other").collect()))
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as broken, pytest.raises(RuntimeError, match="stopped"):
+        # The first stop comes before the rows are stored, the second before they are listed.
+        broken.setattr(DataFrameWriter if step == "parquet" else type(spark), step, stop)
+        feed.apply_updates(spark, table, updates)
+    assert Counter(map(tuple, store.read_buckets(spark, table).collect())) == before
+    again = feed.apply_updates(spark, table, updates).select(*RAW_REPORT_SCHEMA.fieldNames())
+    assert Counter(map(tuple, again.collect())) == want
+    assert len(glob.glob(f"{table}/data/part=*/bucket=*/*.parquet")) <= 3 * feed.BUCKETS * store.FILES_PER_BUCKET
+
+
 def test_command_line_runs_a_report(data_dir, scratch):
     import subprocess
     import sys

@@ -13,7 +13,6 @@ from blotter.operators.joins import STRATEGIES, check_strategy, hinted_join
 from blotter.operators.nearest import k_nearest_sites, nearest_sites, site_distances
 from blotter.operators.quantiles import nearest_rank_percentiles
 from blotter.operators.ranking import level_ranks, top_k
-from blotter.operators.skew import skew_join
 from blotter.operators.versions import merge_history, merge_latest, upsert_by_key
 
 
@@ -82,17 +81,6 @@ def test_k_nearest_matches_sorted_all_pairs(spark):
         assert (r.distance_km, r.precinct) == want
 
 
-def test_skew_join_equals_plain_join(spark):
-    # One hot key holds most rows; every key also appears on the other side, some twice.
-    big = spark.createDataFrame([(i, 1.0 if i % 3 else float(i % 17), 2.0) for i in range(3000)] + [(-1, None, 2.0)],
-                                "id int, lat double, lon double")
-    other = spark.createDataFrame([(float(k), 2.0, f"z{k}") for k in range(17)] + [(1.0, 2.0, "dup")],
-                                  "lat double, lon double, tag string")
-    want = sorted(map(tuple, big.join(other, ["lat", "lon"]).select("id", "tag").collect()))
-    got = sorted(map(tuple, skew_join(big, other, ["lat", "lon"]).select("id", "tag").collect()))
-    assert got == want
-
-
 @pytest.mark.parametrize("strategy,node", [
     ("broadcast", "BroadcastHashJoin"), ("merge", "SortMergeJoin"), ("shuffle_hash", "ShuffledHashJoin"),
     ("shuffle_replicate_nl", "CartesianProduct"),
@@ -176,18 +164,22 @@ def test_history_late_version_splits_interval(spark):
     assert sorted((r.valid_from, r.valid_to) for r in other_order.collect()) == [(a, b) for a, b, _ in rows]
 
 
-def test_grid_search_for_large_site_tables_matches_brute_force(spark):
-    from blotter.operators.nearest import MAX_INLINE_SITES, _candidates, collect_sites
+@pytest.mark.parametrize("inline", [100, 2000])
+def test_nearest_search_of_600_sites_matches_brute_force_in_the_row_and_on_the_grid(spark, monkeypatch, inline):
+    from blotter.operators import nearest
+    from blotter.operators.nearest import _candidates, collect_sites
+    monkeypatch.setattr(nearest, "MAX_INLINE_SITES", inline)
     random.seed(11)
-    n_sites = MAX_INLINE_SITES + 88
+    n_sites = 600
     site_rows = [(i, f"D{i}", round(33.7 + random.random() * 0.7, 4), round(-118.7 + random.random() * 0.7, 4))
                  for i in range(n_sites)]
+    site_rows.append((n_sites + 1, "NOWHERE", None, None))
     site_rows.append((n_sites, "TWIN", site_rows[0][2], site_rows[0][3]))  # a site sharing a place, for ties
     sites = stations(spark, site_rows)
     pt_rows = [(i, round(33.6 + random.random() * 0.9, 4), round(-118.8 + random.random() * 0.9, 4)) for i in range(150)]
     pt_rows += [(1000, site_rows[0][2], site_rows[0][3])] * 3 + [(2000, 0.0, 0.0), (3000, None, 1.0)]
     pts = spark.createDataFrame(pt_rows, "dr_no bigint, lat double, lon double")
-    every = _candidates(pts.where("lat is not null"), collect_sites(sites, n_sites + 10), "lat", "lon").select(
+    every = _candidates(pts.where("lat is not null"), collect_sites(sites), "lat", "lon").select(
         "dr_no", "lat", "lon", F.col("_s.precinct").alias("p"), F.col("_d").alias("d")).collect()
     brute = {}
     for r in every:

@@ -39,12 +39,12 @@ def test_scans_read_only_needed_columns_with_pushed_filters(spark, folder):
         "struct<date_rptd:string,weapon_used_cd:int,lat:double,lon:double>" in text
     formatted = stations.nearest_station_by_year(spark, folder)._jdf.queryExecution().explainString(
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
-    assert "PushedFilters: [IsNotNull(lat), IsNotNull(lon)]" in formatted
+    assert "PushedFilters: [IsNotNull(weapon_used_cd), GreaterThanOrEqual(weapon_used_cd,100), LessThanOrEqual(weapon_used_cd,199), IsNotNull(lat), IsNotNull(lon)]" in formatted
 
 
 def test_nearest_station_needs_no_join(spark, folder):
     text = plan(stations.nearest_station(spark, folder))
-    assert "Join" not in text
+    assert "Join" not in text and "Exchange" not in text
     assert "Generate" in text or "explode" in text
 
 

@@ -48,7 +48,7 @@ def rows(df):
 
 def test_dedup_across_batches(spark, ordered, scratch):
     feed = read_feed(spark, ordered)
-    land(feed.unionByName(feed.limit(50)), f"{scratch}/landing", 4)
+    land(feed.unionByName(feed.limit(50)), f"{scratch}/landing", 4, newest_first=True)
     got = fs.dedup_feed(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck", max_files_per_trigger=1)
     assert got.count() == feed.dropDuplicates(["dr_no", "published_at"]).count()
     assert got.groupBy("dr_no", "published_at").count().where("count > 1").count() == 0
@@ -79,7 +79,7 @@ def test_history_does_not_depend_on_batches(spark, odd, scratch):
 
 def test_latest_versions_and_hourly_counts_match_batch(spark, ordered, scratch):
     feed = read_feed(spark, ordered)
-    land(feed, f"{scratch}/landing", 3)
+    land(feed, f"{scratch}/landing", 3, newest_first=True)
     latest = fs.latest_versions_stream(spark, f"{scratch}/landing", f"{scratch}/lv", max_files_per_trigger=1)
     v = feed.dropDuplicates(["dr_no", "published_at"])
     want = v.groupBy("dr_no").agg(F.count(F.lit(1)).alias("versions"), F.min("published_at"), F.max("published_at"),
@@ -95,7 +95,7 @@ def test_latest_versions_and_hourly_counts_match_batch(spark, ordered, scratch):
 
 def test_firearm_nearest_stream(spark, ordered, scratch):
     feed = read_feed(spark, ordered)
-    land(feed, f"{scratch}/landing", 2)
+    land(feed, f"{scratch}/landing", 2, newest_first=True)
     got = fs.firearm_nearest_stream(spark, f"{scratch}/landing", read_stations(spark, ordered), f"{scratch}/fn",
                                     max_files_per_trigger=1)
     firearm = feed.dropDuplicates(["dr_no", "published_at"]).where(
@@ -104,6 +104,17 @@ def test_firearm_nearest_stream(spark, ordered, scratch):
     assert got.groupBy("dr_no", "published_at").count().where("count > 1").count() == 0
 
 
+def test_new_reports_and_transitions_count_rows_that_arrive_years_late(spark, ordered, scratch):
+    feed = read_feed(spark, ordered)
+    land(feed, f"{scratch}/landing", 4, newest_first=True)
+    flagged = fs.versions_with_novelty(spark, ordered, f"{scratch}/landing", f"{scratch}/nv", max_files_per_trigger=1)
+    versions = feed.dropDuplicates(["dr_no", "published_at"])
+    known = fs.known_reports(spark, ordered).withColumn("k", F.lit(1))
+    want = versions.join(known, "dr_no", "left").withColumn("is_new", F.col("k").isNull())
+    assert rows(fs.new_report_counts(flagged)) == rows(fs.new_report_counts(want))
+    assert rows(fs.status_transitions(flagged)) == rows(fs.status_transitions(versions))
+
+
 def test_revision_bursts_gap_rule(spark):
     import datetime as dt
     t = dt.datetime(2021, 1, 1)
