@@ -10,7 +10,7 @@ from blotter.operators.versions import distinct_versions, merge_latest
 from blotter.schemas import RAW_REPORT_SCHEMA, REPORT_COLUMNS
 from blotter.session import run_dir
 from blotter.sources.store import read_buckets, write_buckets
-from blotter.sources.tables import read_feed, read_reports
+from blotter.sources.tables import read_checked_reports, read_feed
 
 # The stored reports table: the 28 report columns and the publication instant
 # of the version each row holds (null for rows straight from an extract),
@@ -18,7 +18,7 @@ from blotter.sources.tables import read_feed, read_reports
 # buckets its updates touch.
 STORED_REPORTS_SCHEMA = T.StructType(RAW_REPORT_SCHEMA.fields + [T.StructField("published_at", T.TimestampType())])
 STORED_COLUMNS = STORED_REPORTS_SCHEMA.fieldNames()
-BUCKETS = 64
+BUCKETS = 32
 
 
 def report_bucket(key: str = "dr_no", buckets: int = BUCKETS):
@@ -31,7 +31,7 @@ def open_reports_table(spark: SparkSession, folder: str, path: str, buckets: int
     current = read_buckets(spark, path)
     if current is not None:
         return current
-    initial = read_reports(spark, folder).withColumn("published_at", F.lit(None).cast("timestamp"))
+    initial = read_checked_reports(spark, folder).withColumn("published_at", F.lit(None).cast("timestamp"))
     return write_buckets(initial.withColumn("bucket", report_bucket(buckets=buckets)), path)
 
 

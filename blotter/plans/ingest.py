@@ -8,12 +8,14 @@ from pyspark.sql import types as T
 
 from blotter.functions import parse_report_time, read_int
 from blotter.plans.day_parts import day_parts
-from blotter.schemas import RAW_REPORT_COLUMNS, TYPED_REPORT_SCHEMA
+from blotter.schemas import RAW_REPORT_COLUMNS, RAW_REPORT_SCHEMA, TYPED_REPORT_SCHEMA
 from blotter.session import run_dir
-from blotter.sources.csv import export_report, read_csv, write_csv
-from blotter.sources.tables import EXTRACTS, combine_extracts, read_extract, read_reports, table_path
+from blotter.sources.csv import cast_by_name, export_report, read_csv, read_headed_csv, write_csv
+from blotter.sources.tables import EXTRACTS, combine_extracts, extract_columns, read_checked_reports, read_reports
 
 TYPED_COLUMNS = TYPED_REPORT_SCHEMA.fieldNames()
+# Tasks, and so files, that share the reports of one year.
+FILES_PER_YEAR = 16
 
 
 def typed_reports(raw: DataFrame) -> DataFrame:
@@ -46,10 +48,10 @@ def extract_schema_rows(spark: SparkSession, folder: str) -> DataFrame:
     """
     rows = []
     for source in EXTRACTS:
-        found = spark.read.parquet(table_path(folder, source)).schema.fields
-        index = {f.name.strip().lower(): (i + 1, f.dataType) for i, f in enumerate(found)}
+        index = extract_columns(spark, folder, source)
         for name, expected in RAW_REPORT_COLUMNS:
-            pos, dtype = index.get(name, (None, None))
+            pos, field = index.get(name, (None, None))
+            dtype = field and field.dataType
             rows.append((source, name, pos, dtype.simpleString() if dtype else None, dtype == expected))
     schema = "source string, column_name string, position int, found_type string, ok boolean"
     return spark.createDataFrame(rows, schema)
@@ -71,7 +73,7 @@ def require_extract_schema(spark: SparkSession, folder: str) -> None:
 def consolidate(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Append both extracts into one stored table at ``out``, replacing it on rerun."""
     require_extract_schema(spark, folder)
-    combined = combine_extracts(*[read_extract(spark, folder, name) for name in EXTRACTS])
+    combined = read_checked_reports(spark, folder)
     combined.write.mode("overwrite").parquet(out)
     return spark.read.schema(combined.schema).parquet(out)
 
@@ -81,19 +83,39 @@ def consolidate_extracts(spark: SparkSession, folder: str, out: str | None = Non
     return consolidate(spark, folder, out or run_dir(spark, "consolidated"))
 
 
+def store_typed_by_year(raw: DataFrame, out: str) -> DataFrame:
+    """Type raw rows and store them at ``out`` by report year; returns the table with its ``report_year``.
+
+    A filter on ``report_year`` reads only those years' files.
+    """
+    typed = typed_reports(raw).withColumn("report_year", F.year("reported_at"))
+    spread = typed.repartition("report_year", F.pmod(F.xxhash64("incident_id"), F.lit(FILES_PER_YEAR)))
+    spread.write.mode("overwrite").partitionBy("report_year").parquet(out)
+    schema = T.StructType([*TYPED_REPORT_SCHEMA.fields, T.StructField("report_year", T.IntegerType())])
+    return raw.sparkSession.read.schema(schema).parquet(out)
+
+
 def normalize_reports(spark: SparkSession, folder: str, out: str | None = None,
                       partition_by_year: bool = False) -> DataFrame:
     """Write the typed reports table (optionally partitioned by report year) and return it."""
     out = out or run_dir(spark, "typed_reports")
-    typed = typed_reports(read_reports(spark, folder))
+    raw = read_checked_reports(spark, folder)
     if partition_by_year:
-        typed.withColumn("report_year", F.year("reported_at")).write.mode("overwrite").partitionBy(
-            "report_year").parquet(out)
-        return spark.read.parquet(out).select(*TYPED_COLUMNS)
-    typed.write.mode("overwrite").parquet(out)
+        return store_typed_by_year(raw, out).select(*TYPED_COLUMNS)
+    typed_reports(raw).write.mode("overwrite").parquet(out)
     return spark.read.schema(TYPED_REPORT_SCHEMA).parquet(out)
 
 
+def ingest_csv_extracts(spark: SparkSession, extracts: list[str], out: str) -> DataFrame:
+    """Load headed CSV extracts into the typed table at ``out``, stored by report year.
+
+    Columns are found by header, whatever their order, case and padding. The
+    headers of all extracts are checked before anything is stored.
+    """
+    raw = [cast_by_name(read_headed_csv(spark, path), RAW_REPORT_SCHEMA) for path in extracts]
+    return store_typed_by_year(combine_extracts(*raw), out).select(*TYPED_COLUMNS)
+
+
 def table_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Total row count and the Spark type names of the typed key columns, as name/value rows."""
     typed = typed_reports(read_reports(spark, folder))

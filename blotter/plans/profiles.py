@@ -6,6 +6,8 @@ never moves as rows) and ranks the small aggregated table.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,9 @@ from blotter.functions import is_firearm, normal_location, parse_report_time
 from blotter.operators.quantiles import nearest_rank_percentiles
 from blotter.operators.ranking import top_k
 from blotter.plans.common import with_area, with_report_date
-from blotter.sources.tables import read_reports
+from blotter.plans.ingest import store_typed_by_year
+from blotter.session import run_dir
+from blotter.sources.tables import read_checked_reports, read_reports
 
 # Case statuses meaning an adult or a juvenile arrest.
 ARREST_STATUSES = ["AA", "JA"]
@@ -149,3 +153,28 @@ def reporting_delay_by_crime_type(spark: SparkSession, folder: str) -> DataFrame
     return out.select("crm_cd", F.col("n").cast("bigint").alias("reports"),
                       F.col("median_delay_days").cast("int"), F.col("p90_delay_days").cast("int"),
                       (F.col("over_30") / F.col("n")).alias("share_over_30"))
+
+
+def crime_bulletin(typed: DataFrame, as_of: dt.date) -> DataFrame:
+    """Distinct reports per area and crime code in the last 28 days and the year to date, against the periods before.
+
+    ``typed`` is the typed table with its ``report_year`` partitions, of which
+    only the two or three years that the periods touch are read.
+    """
+    back = dt.timedelta(days=28)
+    year_start = as_of.replace(month=1, day=1)
+    last_year = as_of.replace(year=as_of.year - 1, day=28 if (as_of.month, as_of.day) == (2, 29) else as_of.day)
+    periods = {"last_28": (as_of - back + dt.timedelta(days=1), as_of), "previous_28": (as_of - 2 * back + dt.timedelta(days=1), as_of - back),
+               "year_to_date": (year_start, as_of), "last_year_to_date": (last_year.replace(month=1, day=1), last_year)}
+    years = sorted({day.year for span in periods.values() for day in span})
+    day = F.to_date("reported_at")
+    per_report = typed.where(F.col("report_year").isin(years)).groupBy("area", "crime_code", "incident_id").agg(
+        *[F.max(day.between(*map(F.lit, span)).cast("int")).alias(name) for name, span in periods.items()])
+    counts = per_report.groupBy("area", "crime_code").agg(*[F.sum(name).alias(name) for name in periods])
+    now, then = F.col("year_to_date"), F.col("last_year_to_date")
+    return counts.where(F.greatest(*periods) > 0).withColumn("change_pct", F.when(then > 0, 100.0 * (now - then) / F.nullif(then, F.lit(0))))
+
+
+def area_crime_bulletin(spark: SparkSession, folder: str, as_of: dt.date = dt.date(2024, 6, 30)) -> DataFrame:
+    """The regular bulletin per area and crime code, from the stored typed table."""
+    return crime_bulletin(store_typed_by_year(read_checked_reports(spark, folder), run_dir(spark, "typed_by_year")), as_of)

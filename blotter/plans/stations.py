@@ -8,16 +8,16 @@ all its distances in place, without a join or a shuffle of report rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.functions import geodesic_km, read_int
+from blotter.functions import geodesic_km, is_firearm, read_int
 from blotter.operators.joins import check_strategy, hinted_join
 from blotter.operators.nearest import (distance_to_own_site, k_nearest_sites, nearest_sites, ranked_site_lists, site_distances,
                                        sites_within)
 from blotter.operators.quantiles import nearest_rank_percentiles
 from blotter.plans.common import firearm_rows, with_report_date
-from blotter.sources.tables import read_reports, read_stations
+from blotter.sources.tables import read_reports, read_stations, read_table
 
 
 def assigned_stations(reports: DataFrame, stations: DataFrame, strategy: str | None = None) -> DataFrame:
@@ -278,3 +278,23 @@ def station_catchment_by_year(spark: SparkSession, folder: str) -> DataFrame:
     nearest = nearest_sites(points, stations, ties="first")
     return nearest.groupBy("precinct", "division", "year").agg(
         F.sum("n").cast("bigint").alias("reports"), F.sum("f").cast("bigint").alias("firearm"))
+
+
+def station_caseload_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Caseload and firearm distance of the station that answered for each report's area on the report day.
+
+    A change holds until the area's next one; reports without a readable day
+    or area, or before the area's first change, have no station.
+    """
+    history = read_table(spark, folder, "station_history")
+    until = F.lead("valid_from").over(Window.partitionBy("area").orderBy("valid_from"))
+    periods = history.select(F.col("area").cast("int").alias("of_area"), F.col("prec").cast("int").alias("precinct"), "valid_from", until.alias("valid_to"))
+    stations = read_stations(spark, folder).select("precinct", "division", F.col("lat").alias("station_lat"), F.col("lon").alias("station_lon"))
+    rows = with_report_date(read_reports(spark, folder)).select(
+        read_int("area").alias("area"), "year", F.to_date("reported_at").alias("day"), is_firearm("weapon_used_cd").alias("armed"), "lat", "lon")
+    answered = (F.col("area") == F.col("of_area")) & (F.col("day") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("day") < F.col("valid_to")))
+    cases = rows.join(periods, answered, "left").join(stations, "precinct", "left")
+    return cases.groupBy("precinct", "division", "year").agg(
+        F.count(F.lit(1)).alias("reports"), F.count(F.when(F.col("precinct") != F.col("area"), 1)).alias("reassigned"),
+        F.count(F.when(F.col("armed"), 1)).alias("firearm"),
+        F.avg(F.when(F.col("armed"), geodesic_km("lat", "lon", "station_lat", "station_lon"))).alias("avg_distance_km"))

@@ -5,7 +5,7 @@ Each job takes (spark, folder) and returns a DataFrame.
 
 from __future__ import annotations
 
-from blotter.plans import day_parts, feed, hotspots, income, ingest, monthly, profiles, quality, runner, stations, trends, victims
+from blotter.plans import day_parts, feed, hotspots, income, ingest, monthly, patterns, profiles, quality, runner, stations, trends, victims
 from blotter.streaming import feed as feed_stream
 from blotter.streaming import ingest as ingest_stream
 
@@ -107,4 +107,11 @@ REPORTS = {
     "station_workload_balance": stations.station_workload_balance,
     "station_catchment_by_year": stations.station_catchment_by_year,
     "reporting_delay_by_crime_type": profiles.reporting_delay_by_crime_type,
+    "mocode_pairs": patterns.mocode_pairs,
+    "repeat_victim_places": patterns.repeat_victim_places,
+    "near_repeat_reports": patterns.near_repeat_reports,
+    "repair_coordinates": patterns.repair_coordinates,
+    "station_caseload_by_period": stations.station_caseload_by_period,
+    "area_crime_bulletin": profiles.area_crime_bulletin,
+    "live_case_status_board": feed_stream.live_case_status_board,
 }

@@ -8,17 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Options that keep text whole across a round trip. Null is written as the
-# token \N and empty text as "", so the two stay apart; blanks around text are
-# kept; quotes are escaped by doubling; timestamps keep their seconds. A text
-# value that is exactly \N reads back as null, as with other tools that use
-# this convention.
-NULL_TOKEN = "\\N"
+# Options that keep text whole across a round trip. Null is an empty field and
+# empty text is "", so the two stay apart; blanks around text are kept; quotes
+# are escaped by doubling; timestamps keep their seconds.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "nullValue": NULL_TOKEN,
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ssXXX",
     "ignoreLeadingWhiteSpace": "false",
@@ -27,6 +23,8 @@ CSV_OPTIONS = {
     "multiLine": "true",
 }
 WRITE_ONLY = {"emptyValue": '""'}
+# What the parser hands on for an empty field, taken as null; no text holds it.
+READ_ONLY = {"emptyValue": "", "nullValue": "\x00null\x00"}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -36,7 +34,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read headed CSV with a declared schema; no type inference."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("enforceSchema", "false").csv(path)
+    return spark.read.schema(schema).options(**CSV_OPTIONS, **READ_ONLY).option("enforceSchema", "false").csv(path)
 
 
 def export_report(df: DataFrame, path: str, order: list[Column | str]) -> None:
@@ -56,15 +54,16 @@ def clean_name(header: str) -> str:
     return re.sub(r"[\s\-]+", "_", header.replace("\ufeff", "").strip().lower())
 
 
-def read_headed_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_headed_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """Read raw headed CSV extracts with every field as text and clean column names.
 
     No types are inferred, so leading zeros (``0030``), money text and odd
     values arrive exactly as written; quoted commas, quotes and non-ASCII
     text stay whole. Columns are then addressed by name, never by position.
+    Without ``line_breaks`` inside fields a large file is read by many tasks.
     """
-    raw = (spark.read.option("header", "true").option("inferSchema", "false").option("quote", '"')
-           .option("escape", '"').option("multiLine", "true").option("encoding", "UTF-8").csv(path))
+    options = CSV_OPTIONS | READ_ONLY | {"multiLine": str(line_breaks).lower()}
+    raw = spark.read.options(**options).option("inferSchema", "false").csv(path)
     return raw.toDF(*[clean_name(c) for c in raw.columns])
 
 

@@ -1,7 +1,8 @@
 """Readers for the report extracts and their lookup tables.
 
 Tables live in one folder as ``<name>.parquet``. Every reader declares its
-schema, so no read pays for type inference and a changed file fails loudly.
+schema, so no read pays for type inference. Jobs that store reports check the
+files' columns first, so a changed file stops them.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from blotter.schemas import (
     FEED_SCHEMA,
     GEOCODE_SCHEMA,
     INCOME_SCHEMA,
+    RAW_REPORT_COLUMNS,
     RAW_REPORT_SCHEMA,
     STATION_SCHEMA,
 )
@@ -47,6 +49,28 @@ def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name).select(*RAW_REPORT_SCHEMA.fieldNames())
 
 
+def extract_columns(spark: SparkSession, folder: str, name: str) -> dict[str, tuple[int, T.StructField]]:
+    """Position and field of each column in an extract's file, by trimmed lower-case name; reads no rows."""
+    fields = spark.read.parquet(table_path(folder, name)).schema.fields
+    return {f.name.strip().lower(): (i + 1, f) for i, f in enumerate(fields)}
+
+
+def read_checked_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """As read_extract, for ingest: headers may be padded or in another case, but a missing column
+    or one of another type raises, instead of giving nulls."""
+    found = extract_columns(spark, folder, name)
+    bad = [n for n, kind in RAW_REPORT_COLUMNS if n not in found or found[n][1].dataType != kind]
+    if bad:
+        raise ValueError(f"{name} does not match the expected raw schema: {', '.join(bad)}")
+    schema = T.StructType([T.StructField(found[n][1].name, kind) for n, kind in RAW_REPORT_COLUMNS])
+    return spark.read.schema(schema).parquet(table_path(folder, name)).toDF(*RAW_REPORT_SCHEMA.fieldNames())
+
+
+def read_checked_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """All rows of both extracts, after checking the columns of both."""
+    return combine_extracts(*[read_checked_extract(spark, folder, name) for name in EXTRACTS])
+
+
 def combine_extracts(*extracts: DataFrame, by_name: bool = True) -> DataFrame:
     """UNION ALL of report extracts, matching columns by name (or by position).
 

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["crime_reports", "crime_reports_recent", "report_updates", "geocode", "income_by_zip", "police_stations"]
+TABLES = ["crime_reports", "crime_reports_recent", "report_updates", "geocode", "income_by_zip", "police_stations", "station_history"]
 
 
 def duck(folder: str):

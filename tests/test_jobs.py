@@ -17,7 +17,9 @@ from blotter.plans.ingest import require_extract_schema, typed_reports
 from blotter.plans.metrics import read_metrics, record_metric
 from blotter.schemas import RAW_REPORT_SCHEMA
 from blotter.sources import store
+from blotter.sources.csv import read_csv, write_csv
 from blotter.sources.tables import read_reports
+from blotter.streaming.ingest import incremental_ingest_restart
 
 
 @pytest.fixture(scope="module")
@@ -287,3 +289,24 @@ def test_command_line_runs_a_report(data_dir, scratch):
     assert len(glob.glob(f"{scratch}/out/*.csv")) == 1
     bad = subprocess.run(cmd[:3] + ["bogus"] + cmd[4:], env=env, capture_output=True, text=True, timeout=120)
     assert bad.returncode != 0
+
+
+def test_padded_headers_keep_their_values_and_missing_columns_stop_every_ingest(spark, odd, scratch):
+    main = spark.read.parquet(f"{odd}/crime_reports.parquet")
+    main.withColumnsRenamed({"lat": " LAT ", "status": "Status"}).write.parquet(f"{scratch}/crime_reports.parquet")
+    spark.read.parquet(f"{odd}/crime_reports_recent.parquet").write.parquet(f"{scratch}/crime_reports_recent.parquet")
+    got = ingest.consolidate_extracts(spark, scratch, f"{scratch}/all")
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, read_reports(spark, odd).collect()))
+    main.drop("lat").write.mode("overwrite").parquet(f"{scratch}/crime_reports.parquet")
+    for job in (ingest.consolidate_extracts, ingest.normalize_reports, incremental_ingest_restart,
+                lambda s, f: feed.open_reports_table(s, f, f"{scratch}/stored")):
+        with pytest.raises(ValueError, match="lat"):
+            job(spark, scratch)
+
+
+def test_csv_round_trip_keeps_awkward_text(spark, scratch):
+    # Invented values that CSV readers tend to damage.
+    texts = ["\\N", "", None, " a ", '"', 'x"y', "a,b", "line\nbreak", "\\", "\\\\", "null", "é–ñ", "NaN", "0030", '""', ","]
+    df = spark.createDataFrame([(i, t, i / 7) for i, t in enumerate(texts)], "i long, t string, d double")
+    write_csv(df, f"{scratch}/csv")
+    assert sorted(map(tuple, read_csv(spark, f"{scratch}/csv", df.schema).collect())) == [(i, t, i / 7) for i, t in enumerate(texts)]
