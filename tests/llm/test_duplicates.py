@@ -38,7 +38,7 @@ def test_exact_dedup_keeps_one_whole_row_per_text(spark):
     assert kept.columns == docs.columns
     rows = kept.collect()
     assert sorted(str((r.doc_id, r.text and r.text[:3])) for r in rows) == sorted(map(str, [
-        (2, "a b"), (4, ""), (5, "A b"), (6, "xxx"), (None, "alone"), (7, " ")]))
+        (2, "a b"), (4, ""), (5, "A b"), (6, "xxx"), (None, "alo"), (7, " ")]))
     assert {r.digest for r in rows} == {"kept as is"}
 
 
