@@ -10,10 +10,14 @@ from blotter.functions.codes import FIREARM_CODES
 
 
 def with_report_date(df: DataFrame, name: str = "reported_at") -> DataFrame:
-    """Add the parsed ``date_rptd`` and its ``year`` and ``month``."""
-    return (df.withColumn(name, parse_report_time("date_rptd"))
-              .withColumn("year", F.year(name))
-              .withColumn("month", F.month(name)))
+    """Add the parsed ``date_rptd`` and its ``year`` and ``month``.
+
+    Rows of the typed table already hold the date. Where it is stored by
+    report year, ``year`` is that column, so a filter on it skips other years' files.
+    """
+    dated = df if name in df.columns else df.withColumn(name, parse_report_time("date_rptd"))
+    year = F.col("report_year") if "report_year" in df.columns else F.year(name)
+    return dated.withColumn("year", year).withColumn("month", F.month(name))
 
 
 def with_area(df: DataFrame, name: str = "area_int") -> DataFrame:

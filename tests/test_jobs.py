@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from blotter.plans import feed, hotspots, income, ingest, runner, stations, trends
+from blotter.plans import feed, hotspots, income, ingest, monthly, runner, stations, trends
 from blotter.plans.ingest import require_extract_schema, typed_reports
 from blotter.plans.metrics import read_metrics, record_metric
 from blotter.schemas import RAW_REPORT_SCHEMA
@@ -310,3 +310,13 @@ def test_csv_round_trip_keeps_awkward_text(spark, scratch):
     df = spark.createDataFrame([(i, t, i / 7) for i, t in enumerate(texts)], "i long, t string, d double")
     write_csv(df, f"{scratch}/csv")
     assert sorted(map(tuple, read_csv(spark, f"{scratch}/csv", df.schema).collect())) == [(i, t, i / 7) for i, t in enumerate(texts)]
+
+
+def test_busiest_months_from_the_typed_table_read_only_the_years_asked_for(spark, small, scratch):
+    typed = ingest.store_typed_by_year(read_reports(spark, small), f"{scratch}/typed")
+    got = monthly.busiest_months(typed)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, monthly.top_months(spark, small).collect()))
+    one = got.where("year = 2015")
+    assert one.count() >= 3
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(report_year" in plan and "= 2015)" in plan
