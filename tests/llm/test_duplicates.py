@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from blotter.llm import exact_dedup, simhash_dedup
 from blotter.llm.components import connected_components
+from tests.compare import duck
 from tests.llm.rows import documents, sentence, vocabulary
 
 ODD = [(1, "a b"), (2, "a b"), (2, "a b"), (3, None), (4, ""), (None, "a b"), (5, "A b"), (6, "x" * 200_000), (None, "alone"), (7, " ")]
@@ -32,6 +33,11 @@ def test_exact_groups_match_brute_force_even_when_digests_collide(spark, digest)
     assert sorted(map(str, want)) == sorted(str((r.doc_id, r.keep_id, r.group_size)) for r in got)
 
 
+def test_exact_duplicate_report_matches_its_sql(spark, data_dir):
+    want = duck(f"{data_dir}/sf0.01").execute(exact_dedup.EXACT_DUPLICATE_REPORT_SQL).fetchall()
+    assert sorted(map(tuple, exact_dedup.exact_duplicate_report(spark, f"{data_dir}/sf0.01").collect())) == sorted(want)
+
+
 def test_exact_dedup_keeps_one_whole_row_per_text(spark):
     docs = documents(spark, ODD)
     kept = exact_dedup.drop_exact_duplicates(docs)
