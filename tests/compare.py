@@ -8,7 +8,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["crime_reports", "crime_reports_recent", "report_updates", "geocode", "income_by_zip", "police_stations", "station_history"]
+TABLES = ["crime_reports", "crime_reports_recent", "report_updates", "geocode", "income_by_zip", "police_stations", "station_history",
+          "documents"]
 
 
 def duck(folder: str):
