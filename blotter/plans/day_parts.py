@@ -46,13 +46,18 @@ def day_parts(spark: SparkSession, folder: str, premise: str = STREET) -> DataFr
 
 
 def day_parts_rdd(spark: SparkSession, folder: str, premise: str = STREET) -> DataFrame:
-    """The street part-of-day split as key/value pairs reduced by key.
+    """The street part-of-day split as key/value pairs reduced by key."""
+    return split_pairs_by_part_of_day(at_premise(read_reports(spark, folder), premise))
+
+
+def split_pairs_by_part_of_day(reports: DataFrame) -> DataFrame:
+    """As split_by_part_of_day, over key/value pairs.
 
     Filtering and projection happen in the DataFrame first, so only the
     clock column of street rows reaches the Python workers. The pairs are
     combined map-side by ``reduceByKey`` before the shuffle.
     """
-    times = at_premise(read_reports(spark, folder), premise).select(read_int("time_occ", signed=True).alias("t"))
+    times = reports.select(read_int("time_occ", signed=True).alias("t"))
     bands = list(PART_OF_DAY_BANDS)
     fallback = NO_PART_OF_DAY
 
@@ -64,7 +69,7 @@ def day_parts_rdd(spark: SparkSession, folder: str, premise: str = STREET) -> Da
         return fallback
 
     pairs = times.rdd.map(lambda row: (label(row[0]), 1)).reduceByKey(add)
-    out = spark.createDataFrame(pairs, "part_of_day string, incidents bigint")
+    out = reports.sparkSession.createDataFrame(pairs, "part_of_day string, incidents bigint")
     return out.orderBy(F.col("incidents").desc(), F.col("part_of_day").asc())
 
 

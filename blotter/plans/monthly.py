@@ -40,18 +40,19 @@ def top_months(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     return busiest_months(read_reports(spark, folder), k)
 
 
-# Top months per year as SQL over a view named ``reports``: months numbered by
-# count descending, ties by month, at most three per year. Doubled braces are
-# literal braces, since the text is formatted with the view reference.
-TOP_MONTHS_SQL_TEXT = """
-WITH dated AS (
+# Report dates parsed in SQL. Doubled braces are literal braces, since the text
+# is formatted with the view reference.
+REPORT_DATES_SQL = """
   SELECT CASE WHEN date_rptd RLIKE '^[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}} [AP]M$'
               THEN CAST(try_to_timestamp(date_rptd, 'MM/dd/yyyy hh:mm:ss a') AS TIMESTAMP_NTZ) END AS reported_at
   FROM {reports}
-),
-counts AS (
+"""
+
+# Top months per year: months numbered by count descending, ties by month, at most three per year.
+TOP_MONTHS_SQL_TEXT = """
+WITH counts AS (
   SELECT year(reported_at) AS year, month(reported_at) AS month, count(*) AS incidents
-  FROM dated
+  FROM {dated}
   WHERE reported_at IS NOT NULL
   GROUP BY year(reported_at), month(reported_at)
 ),
@@ -69,7 +70,7 @@ ORDER BY year ASC, incidents DESC, month ASC
 
 def top_months_sql(spark: SparkSession, folder: str) -> DataFrame:
     """Top three months per year by report count, as SQL with row numbering."""
-    return spark.sql(TOP_MONTHS_SQL_TEXT, reports=read_reports(spark, folder))
+    return spark.sql(TOP_MONTHS_SQL_TEXT, dated=spark.sql(REPORT_DATES_SQL, reports=read_reports(spark, folder)))
 
 
 def top_months_by_area(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:

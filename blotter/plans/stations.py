@@ -76,6 +76,18 @@ def firearm_places(reports: DataFrame, by: list[str]) -> DataFrame:
     return firearm_rows(reports).groupBy("lat", "lon", *by).agg(F.count(F.lit(1)).alias("n"))
 
 
+def assigned_summary(reports: DataFrame, stations: DataFrame, by: str, strategy: str | None = None) -> DataFrame:
+    """Distance from firearm reports to their responsible station, by ``year`` or ``division``."""
+    rows, keys = (with_report_date(reports), ["area", "year"]) if by == "year" else (reports, ["area"])
+    return distance_summary(assigned_distances(firearm_places(rows, keys), stations, strategy, firearm_only=False), by, "n")
+
+
+def nearest_summary(reports: DataFrame, stations: DataFrame, by: str) -> DataFrame:
+    """Distance from firearm reports to their nearest station, by ``year`` or that station's ``division``."""
+    rows, keys = (with_report_date(reports), ["year"]) if by == "year" else (reports, [])
+    return distance_summary(nearest_sites(firearm_places(rows, keys), stations), by, "n")
+
+
 def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return read_reports(spark, folder), read_stations(spark, folder)
 
@@ -96,17 +108,13 @@ def join_assigned_station(spark: SparkSession, folder: str, strategy: str | None
 def assigned_station_by_year(spark: SparkSession, folder: str, strategy: str | None = None) -> DataFrame:
     """Mean distance from firearm reports to their responsible station, by report year."""
     strategy = check_strategy(strategy)
-    reports, stations = _inputs(spark, folder)
-    places = firearm_places(with_report_date(reports), ["area", "year"])
-    return distance_summary(assigned_distances(places, stations, strategy, firearm_only=False), "year", "n")
+    return assigned_summary(*_inputs(spark, folder), "year", strategy)
 
 
 def assigned_station_by_division(spark: SparkSession, folder: str, strategy: str | None = None) -> DataFrame:
     """Mean distance from firearm reports to their responsible station, by division."""
     strategy = check_strategy(strategy)
-    reports, stations = _inputs(spark, folder)
-    places = firearm_places(reports, ["area"])
-    return distance_summary(assigned_distances(places, stations, strategy, firearm_only=False), "division", "n")
+    return assigned_summary(*_inputs(spark, folder), "division", strategy)
 
 
 def assigned_station_by_year_clean(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,16 +177,12 @@ def two_nearest_stations(spark: SparkSession, folder: str) -> DataFrame:
 
 def nearest_station_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Mean distance from firearm reports to the nearest station, by report year."""
-    reports, stations = _inputs(spark, folder)
-    places = firearm_places(with_report_date(reports), ["year"])
-    return distance_summary(nearest_sites(places, stations), "year", "n")
+    return nearest_summary(*_inputs(spark, folder), "year")
 
 
 def nearest_station_by_division(spark: SparkSession, folder: str) -> DataFrame:
     """Firearm report count and mean distance by the division of the nearest station."""
-    reports, stations = _inputs(spark, folder)
-    places = firearm_places(reports, [])
-    return distance_summary(nearest_sites(places, stations), "division", "n")
+    return nearest_summary(*_inputs(spark, folder), "division")
 
 
 def assigned_and_nearest(reports: DataFrame, stations: DataFrame) -> DataFrame:

@@ -104,7 +104,12 @@ def read_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_stations(spark: SparkSession, folder: str) -> DataFrame:
-    """Police stations as (precinct, division, lat, lon); ``x`` is longitude, ``y`` latitude."""
-    return read_table(spark, folder, "police_stations").select(
+    """Police stations as (precinct, division, lat, lon)."""
+    return station_sites(read_table(spark, folder, "police_stations"))
+
+
+def station_sites(stations: DataFrame) -> DataFrame:
+    """The raw station table as (precinct, division, lat, lon); ``x`` is longitude, ``y`` latitude."""
+    return stations.select(
         F.col("prec").alias("precinct"), "division",
         F.col("y").alias("lat"), F.col("x").alias("lon"))

@@ -13,12 +13,13 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from blotter.plans import feed, hotspots, income, ingest, monthly, runner, stations, trends
+from blotter.plans.assessment import run_assessment
 from blotter.plans.ingest import require_extract_schema, typed_reports
 from blotter.plans.metrics import read_metrics, record_metric
 from blotter.schemas import RAW_REPORT_SCHEMA
 from blotter.sources import store
 from blotter.sources.csv import read_csv, write_csv
-from blotter.sources.tables import read_reports
+from blotter.sources.tables import EXTRACTS, read_reports
 from blotter.streaming.ingest import incremental_ingest_restart
 
 
@@ -320,3 +321,13 @@ def test_busiest_months_from_the_typed_table_read_only_the_years_asked_for(spark
     assert one.count() >= 3
     plan = one._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(report_year" in plan and "= 2015)" in plan
+
+
+def test_assessment_checks_all_columns_before_it_stores_anything(spark, odd, scratch):
+    files = {name: f"{scratch}/raw/{name}" for name in (*EXTRACTS, "geocode", "income_by_zip", "police_stations")}
+    for name, path in files.items():
+        table = spark.read.parquet(f"{odd}/{name}.parquet")
+        write_csv(table.drop("prec") if name == "police_stations" else table, path)
+    with pytest.raises(ValueError, match="prec"):
+        run_assessment(spark, files, f"{scratch}/out")
+    assert not os.path.exists(f"{scratch}/out")
