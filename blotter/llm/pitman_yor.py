@@ -36,8 +36,9 @@ SHARED = 1024
 START = FREQUENT + SHARED
 CONTEXTS = START + 1
 END = b"\n"  # no word holds white space
-BUCKET_TOKENS = 4_000_000
-CHUNK_TOKENS = 1_000_000
+BUCKET_TOKENS = 3_000_000
+CHUNK_TOKENS = 700_000
+HELD_SUMS = 1_000_000
 KNOWN_WORDS = 300_000
 RARE = 1 << 62
 NO_ID = -(1 << 63)
@@ -385,12 +386,20 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          np.where(known, shares[code * CONTEXTS + chunk.contexts], 0))
 
     def score_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for b in read_buckets(batches):
             seen = np.bincount(b.word, b.n, b.words)[b.word]
             share = model.log_shares(b.word, b.context, b.n, b.words)
-            yield by_doc(b.doc, np.zeros(len(b.doc)), b.times * (seen > 0)[b.pair], b.times * np.log10(seen + 0.5)[b.pair], b.times * share[b.pair])
-
-    # Several buckets to a task, so that their sums per document meet before the shuffle.
+            held.append(by_doc(b.doc, np.zeros(len(b.doc)), b.times * (seen > 0)[b.pair], b.times * np.log10(seen + 0.5)[b.pair],
+                               b.times * share[b.pair]))
+            size += held[-1].num_rows
+            if size > HELD_SUMS:
+                yield by_doc(*(c.to_numpy() for c in pa.Table.from_batches(held).columns))
+                held, size = [], 0
+        if held:
+            yield by_doc(*(c.to_numpy() for c in pa.Table.from_batches(held).columns))
+
+    # Several buckets to a task, which adds up their sums per document before handing them on.
     rare = packed.coalesce(max(8, buckets // 4)).mapInArrow(score_rare, schema)
     found = (rows.mapInArrow(score_frequent, schema).unionByName(rare).groupBy("doc_id").agg(*[F.sum(n).alias(n) for n in names[1:]]))
     return found.select(F.when(F.col("doc_id") != NO_ID, F.col("doc_id")).alias("doc_id"), "n_tokens", "n_known",
