@@ -29,6 +29,17 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def cut_dealt(df: DataFrame) -> DataFrame:
+    """Like ``cut``, and later steps need not deal the rows out again by the same key; adaptive plans would lose that."""
+    conf, name = df.sparkSession.conf, "spark.sql.adaptive.enabled"
+    before = conf.get(name)
+    conf.set(name, "false")
+    try:
+        return cut(df)
+    finally:
+        conf.set(name, before)
+
+
 def values(column: pa.Array) -> Iterator[bytes]:
     """Each string of an Arrow column as bytes, null as empty, a slice at a time."""
     column = column.cast(pa.binary())

@@ -2,25 +2,27 @@
 
 Each context is a restaurant of a Chinese restaurant process whose dishes are
 the words that follow it; all contexts share the root restaurant as parent, and
-every table of a context is a customer of the root. The most frequent words
-have a context each, all other words share contexts by hash, so the number of
-contexts is fixed while the counts in them cover the whole corpus.
+every table of a context is a customer of the root. Every word of the corpus
+has a context of its own, and so has the start of a text.
 
 How many tables a word needs in a context depends only on its customers there
 and on the parent's pull towards a new table. Gibbs sampling seats the
 customers for a grid of both; the average over the samples gives the expected
 tables, and with them the predictive probabilities, for every word of the corpus.
 
-Counts never meet in one place. Tables of the most frequent words form a matrix
-of fixed size. The occurrences of all other words, none of which holds more
-than a small share of the corpus, are packed and sent by word, so one task sees
-a word's counts in all contexts along with the documents to score.
+Counts never meet in one place. Pairs of two frequent words form a matrix of
+fixed size. All other occurrences are packed and sent by their rare word, or by
+the rare word before them where they are frequent themselves; none of these
+holds more than a small share of the corpus. One task thus sees a rare word's
+counts in all contexts along with the documents to score. The customers and
+tables of a rare word's context are added up over the tasks that hold parts of
+it, and the totals go back to those tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -28,17 +30,16 @@ import xxhash
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.common import cut, fold_of, read_table, values
+from blotter.llm.common import cut, cut_dealt, fold_of, read_table, values
 
 FOLDS, HELD_OUT = 5, 1
 FREQUENT = 1024
-SHARED = 1024
-START = FREQUENT + SHARED
-CONTEXTS = START + 1
+START = FREQUENT
+CONTEXTS = START + 1  # those of fixed number; the contexts of rare words are numbered from here on within a bucket
 END = b"\n"  # no word holds white space
-BUCKET_TOKENS = 3_000_000
+BUCKET_TOKENS = 2_000_000
 CHUNK_TOKENS = 700_000
-HELD_SUMS = 1_000_000
+ROWS_AT_ONCE = 64
 KNOWN_WORDS = 300_000
 RARE = 1 << 62
 NO_ID = -(1 << 63)
@@ -66,7 +67,7 @@ class Codes(dict):
 
 @dataclass
 class Chunk:
-    """Tokens of some documents: number, context and document of each, in order."""
+    """Tokens of some documents: number, context (START or the number of the word before) and document of each, in order."""
 
     codes: np.ndarray
     contexts: np.ndarray
@@ -82,8 +83,7 @@ def chunks(batches: Iterable[pa.RecordBatch], frequent: dict[int, int]) -> Itera
 
     def give() -> Chunk:
         sizes, codes = [len(c) for c in held], np.concatenate(held)
-        before = np.concatenate(([0], codes[:-1]))
-        contexts = np.where(before < RARE, before, FREQUENT + before % SHARED)
+        contexts = np.concatenate(([0], codes[:-1]))
         contexts[np.cumsum([0, *sizes[:-1]])] = START
         return Chunk(codes, contexts, np.repeat([d for d, _ in docs], sizes), np.repeat([t for _, t in docs], sizes))
 
@@ -161,17 +161,25 @@ class Seating:
 
 @dataclass
 class Totals:
-    """Sums over all words under one state of the seating: customers and tables per context, then in the root."""
+    """Sums over all words under one state of the seating: customers and tables per context, then in the root.
+
+    ``frequent`` holds the root's customers of each frequent word, whose pairs lie in many places.
+    """
 
     customers: np.ndarray
     tables: np.ndarray
     root_customers: float
     root_tables: float
+    frequent: np.ndarray = field(default_factory=lambda: np.zeros(FREQUENT))
 
 
 @dataclass
 class Model:
-    """Seating of both levels, and the totals of each round so far."""
+    """Seating of both levels, and the totals of each round so far.
+
+    Its methods take distinct (word, context) pairs with n customers each. Words
+    below ``words`` have all their pairs there; frequent words follow them by rank.
+    """
 
     words: int
     contexts: Seating | None = None
@@ -181,34 +189,48 @@ class Model:
     def root_pull(self, at: Totals) -> float:
         return (STRENGTH + self.root.discount * at.root_tables) / (self.words + 1)
 
-    def root_share(self, customers: np.ndarray, tables: np.ndarray, at: Totals) -> np.ndarray:
-        return (customers - self.root.discount * tables + self.root_pull(at)) / (STRENGTH + at.root_customers)
-
-    def settle(self, word: np.ndarray, context: np.ndarray, n: np.ndarray, words: int,
-               rounds: tuple[Totals, ...]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Tables of each (word, context) pair with n customers, then customers and tables of each word in the root."""
+    def root_seats(self, customers: np.ndarray, rounds: tuple[Totals, ...]) -> np.ndarray:
+        """Tables in the root of words with so many customers there, after ``rounds``."""
+        if not rounds:
+            return (customers > 0).astype(float)
+        return self.root.expected(customers, np.full(len(customers), self.root_pull(rounds[-1])))
+
+    def pull(self, word: np.ndarray, context: np.ndarray, tables: np.ndarray, words: int, rounds: tuple[Totals, ...]) -> np.ndarray:
+        """Each pair's pull towards a new table; the last of ``rounds`` holds the totals that belong to ``tables``."""
+        at = rounds[-1]
+        customers = np.concatenate((np.bincount(word, tables, words)[:words], at.frequent))
+        share = (customers - self.root.discount * self.root_seats(customers, rounds[:-1]) + self.root_pull(at)) / (STRENGTH + at.root_customers)
+        return (STRENGTH + self.contexts.discount * at.tables[context]) * share[word]
+
+    def settle(self, word: np.ndarray, context: np.ndarray, n: np.ndarray, words: int, rounds: tuple[Totals, ...]) -> np.ndarray:
+        """Tables of each pair after ``rounds``."""
         tables = (n > 0).astype(float)
-        in_root = np.bincount(word, tables, words)
-        root_tables = (in_root > 0).astype(float)
-        for at in rounds:
-            pull = (STRENGTH + self.contexts.discount * at.tables[context]) * self.root_share(in_root, root_tables, at)[word]
-            tables = self.contexts.expected(n, pull)
-            in_root = np.bincount(word, tables, words)
-            root_tables = self.root.expected(in_root, np.full(words, self.root_pull(at)))
-        return tables, in_root, root_tables
+        for i in range(len(rounds)):
+            tables = self.contexts.expected(n, self.pull(word, context, tables, words, rounds[:i + 1]))
+        return tables
 
     def log_shares(self, word: np.ndarray, context: np.ndarray, n: np.ndarray, words: int) -> np.ndarray:
         """log10 of the averaged predictive probability of each pair."""
-        last = self.rounds[-1]
-        tables, in_root, root_tables = self.settle(word, context, n, words, self.rounds[:-1])
-        pull = (STRENGTH + self.contexts.discount * last.tables[context]) * self.root_share(in_root, root_tables, last)[word]
-        return np.log10((n - self.contexts.discount * tables + pull) / (STRENGTH + last.customers[context]))
+        tables = self.settle(word, context, n, words, self.rounds[:-1])
+        pull = self.pull(word, context, tables, words, self.rounds)
+        return np.log10((n - self.contexts.discount * tables + pull) / (STRENGTH + self.rounds[-1].customers[context]))
+
+    def sums(self, word: np.ndarray, context: np.ndarray, n: np.ndarray, words: int, contexts: int = CONTEXTS) -> np.ndarray:
+        """Totals of the pairs as one vector.
+
+        Customers and tables per context; the root's, and how many counts are 1
+        and 2, without frequent words in the root; its customers per frequent word.
+        """
+        tables = self.settle(word, context, n, words, self.rounds)
+        in_root, frequent = np.split(np.bincount(word, tables, words + FREQUENT), [words])
+        return np.concatenate([np.bincount(context, n, contexts), np.bincount(context, tables, contexts),
+                               [in_root.sum(), self.root_seats(in_root, self.rounds).sum(), (n == 1).sum(), (n == 2).sum(),
+                                (in_root == 1).sum(), (in_root == 2).sum()], frequent])
 
-    def sums(self, word: np.ndarray, context: np.ndarray, n: np.ndarray, words: int) -> np.ndarray:
-        """Totals of the pairs as one vector: customers and tables per context, the root's, and how many counts are 1 and 2."""
-        tables, in_root, root_tables = self.settle(word, context, n, words, self.rounds)
-        return np.concatenate([np.bincount(context, n, CONTEXTS), np.bincount(context, tables, CONTEXTS),
-                               [in_root.sum(), root_tables.sum(), (n == 1).sum(), (n == 2).sum(), (in_root == 1).sum(), (in_root == 2).sum()]])
+    def totals(self, found: np.ndarray) -> Totals:
+        """The summed vectors of all pairs as the next round's totals."""
+        customers, tables, root, frequent = np.split(found, [CONTEXTS, 2 * CONTEXTS, 2 * CONTEXTS + 6])
+        return Totals(customers, tables, root[0] + frequent.sum(), root[1] + self.root_seats(frequent, self.rounds).sum(), frequent)
 
 
 def squeeze(numbers: np.ndarray) -> bytes:
@@ -222,38 +244,61 @@ def expand(data: bytes, n: int, kind: str) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(size, n).T).view(kind).ravel()
 
 
-PACKED = "bucket long, n long, word binary, context binary, doc binary, times binary, train binary"
-KINDS = {"word": "<i8", "context": "<u2", "doc": "<i8", "times": "<u4", "train": "u1"}
+PACKED = "bucket long, n long, key binary, other binary, doc binary, times binary, train binary"
+KINDS = {"key": "<i8", "other": "<i8", "doc": "<i8", "times": "<u4", "train": "u1"}
+PARTIAL = "part long, bucket long, n long, context binary, customers binary, tables binary"
+ANSWER = "bucket long, step long, part long, n long, customers binary, tables binary"
+SUMS = "part long, n long, doc binary, known binary, base binary, score binary"
+SUM_KINDS = {"doc": "<i8", "known": "<i8", "base": "<f8", "score": "<f8"}
+
+
+def batch_of(rows: list[tuple], schema: str) -> pa.RecordBatch:
+    """Rows of numbers and bytes as a batch with the columns of ``schema``."""
+    names, kinds = zip(*(c.split() for c in schema.split(", ")))
+    types = [pa.int64() if k == "long" else pa.binary() for k in kinds]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [()] * len(names), types)], list(names))
+
+
+def runs(numbers: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """Each value of a sorted array with its places."""
+    found, first = np.unique(numbers, return_index=True)
+    for value, a, b in zip(found.tolist(), first.tolist(), [*first[1:].tolist(), len(numbers)]):
+        yield value, slice(a, b)
 
 
 def packed_occurrences(chunk: Chunk, buckets: int) -> pa.RecordBatch | None:
-    """One row per bucket with the chunk's occurrences of rare words, sorted by word; words are stored as steps."""
+    """One row per bucket with the chunk's occurrences of rare words and of words after them, sorted by key.
+
+    The key is the rare word and ``other`` its context. A frequent word after a
+    rare one has that context as key, and -1 less its rank as ``other``. Keys
+    are stored as steps.
+    """
     rare = chunk.codes >= RARE
-    parts = [chunk.codes[rare] - RARE, chunk.contexts[rare], chunk.docs[rare], chunk.train[rare]]
-    if not len(parts[0]):
+    held = rare | (chunk.contexts >= RARE)
+    if not held.any():
         return None
+    rare, code, context = rare[held], chunk.codes[held], chunk.contexts[held]
+    parts = [np.where(rare, code, context) - RARE, np.where(rare, context, -1 - code), chunk.docs[held], chunk.train[held]]
     order = np.lexsort((parts[2], parts[1], parts[0]))
     parts = [p[order] for p in parts]
-    new = np.flatnonzero(np.concatenate(([True], np.logical_or.reduce([p[1:] != p[:-1] for p in parts[:3]]))))
+    new = np.flatnonzero(np.concatenate(([True], np.logical_or.reduce([p[1:] != p[:-1] for p in parts]))))
     times = np.diff(np.append(new, len(order)))
-    word, context, doc, train = (p[new] for p in parts)
-    width = RARE // buckets + 1
-    bucket = word // width
-    edges = np.append(np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1]))), len(bucket))
+    key, other, doc, train = (p[new] for p in parts)
     rows = []
-    for a, b in zip(edges[:-1], edges[1:]):
-        steps = np.diff(word[a:b], prepend=0)
-        rows.append((int(bucket[a]), int(b - a), *(squeeze(x[s].astype(KINDS[k])) for (k, x), s in zip(
-            {"word": steps, "context": context, "doc": doc, "times": times, "train": train}.items(),
-            [slice(None)] + [slice(a, b)] * 4))))
-    types = [pa.int64()] * 2 + [pa.binary()] * 5
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], [c.split()[0] for c in PACKED.split(", ")])
+    for bucket, s in runs(key // (RARE // buckets + 1)):
+        columns = {"key": np.diff(key[s], prepend=0), "other": other[s], "doc": doc[s], "times": times[s], "train": train[s]}
+        rows.append((bucket, s.stop - s.start, *(squeeze(x.astype(KINDS[k])) for k, x in columns.items())))
+    return batch_of(rows, PACKED)
 
 
 @dataclass
 class Bucket:
-    """All occurrences of a bucket's words, with the distinct (word, context) pairs and their training counts."""
+    """All occurrences of a bucket's keys, with the distinct (word, context) pairs and their training counts.
 
+    Words and contexts are numbered as Model and CONTEXTS say; ``rare`` holds the contexts from CONTEXTS on, sorted.
+    """
+
+    number: int
     doc: np.ndarray
     times: np.ndarray
     pair: np.ndarray
@@ -261,33 +306,72 @@ class Bucket:
     context: np.ndarray
     n: np.ndarray
     words: int
+    rare: np.ndarray
 
 
 def read_bucket(rows: list[dict]) -> Bucket:
-    parts = {k: np.concatenate([expand(r[k], r["n"], kind) if k != "word" else np.cumsum(expand(r[k], r["n"], kind)) for r in rows])
+    parts = {k: np.concatenate([expand(r[k], r["n"], kind) if k != "key" else np.cumsum(expand(r[k], r["n"], kind)) for r in rows])
              for k, kind in KINDS.items()}
-    order = np.lexsort((parts["context"], parts["word"]))
-    word, context = parts["word"][order], parts["context"][order]
-    new_word = np.concatenate(([True], word[1:] != word[:-1]))
-    new = new_word | np.concatenate(([True], context[1:] != context[:-1]))
-    pair, first = np.cumsum(new) - 1, np.flatnonzero(new)
-    times = parts["times"][order].astype(float)
-    number = np.cumsum(new_word) - 1
-    return Bucket(parts["doc"][order], times, pair, number[first], context[first].astype(np.int64),
-                  np.bincount(pair, times * parts["train"][order]), int(number[-1]) + 1)
-
-
-def read_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[Bucket]:
-    """The buckets of a partition sorted by bucket, one at a time."""
+    order = np.lexsort((parts["other"], parts["key"]))
+    key, other = parts["key"][order], parts["other"][order]
+    new = np.concatenate(([True], (key[1:] != key[:-1]) | (other[1:] != other[:-1])))
+    pair, times = np.cumsum(new) - 1, parts["times"][order].astype(float)
+    key, other = key[new], other[new]
+    own = other >= 0
+    words, number = np.unique(key[own], return_inverse=True)
+    word, context = len(words) - 1 - other, np.where(own, other, key + RARE)
+    word[own] = number
+    rare, number = np.unique(context[context >= RARE], return_inverse=True)
+    context[context >= RARE] = CONTEXTS + number
+    return Bucket(rows[0]["bucket"], parts["doc"][order], times, pair, word, context,
+                  np.bincount(pair, times * parts["train"][order]), len(words), rare - RARE)
+
+
+def grouped(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[list[dict]]:
+    """The rows of each key, from a partition sorted by it."""
     rows: list[dict] = []
     for batch in batches:
         for row in (r for i in range(batch.num_rows) for r in batch.slice(i, 1).to_pylist()):
-            if rows and row["bucket"] != rows[0]["bucket"]:
-                yield read_bucket(rows)
+            if rows and row[key] != rows[0][key]:
+                yield rows
                 rows = []
             rows.append(row)
     if rows:
-        yield read_bucket(rows)
+        yield rows
+
+
+def partial_totals(model: Model, bucket: Bucket, parts: int) -> pa.RecordBatch:
+    """The bucket's sums: a row of part -1 for those of fixed number, then its rare contexts in ``parts`` ranges."""
+    size = CONTEXTS + len(bucket.rare)
+    customers, tables, rest = np.split(model.sums(bucket.word, bucket.context, bucket.n, bucket.words, size), [size, 2 * size])
+    fixed = np.concatenate((customers[:CONTEXTS], tables[:CONTEXTS], rest))
+    rows = [(-1, bucket.number, len(fixed), b"", squeeze(fixed), b"")]
+    for part, s in runs(bucket.rare // (RARE // parts + 1)):
+        rows.append((part, bucket.number, s.stop - s.start, squeeze(np.diff(bucket.rare[s], prepend=0)),
+                     *(squeeze(x[CONTEXTS:][s].astype("<f4")) for x in (customers, tables))))
+    return batch_of(rows, PARTIAL)
+
+
+def whole_totals(rows: list[dict], step: int) -> pa.RecordBatch:
+    """Adds up one part's contexts over all buckets; each bucket gets the totals of those it named, in its order."""
+    context = np.concatenate([np.cumsum(expand(r["context"], r["n"], "<i8")) for r in rows])
+    found, at = np.unique(context, return_inverse=True)
+    sums = [np.bincount(at, np.concatenate([expand(r[k], r["n"], "<f4") for r in rows]), len(found)).astype("<f4")[at]
+            for k in ("customers", "tables")]
+    ends = np.cumsum([r["n"] for r in rows]).tolist()
+    return batch_of([(r["bucket"], step, r["part"], r["n"], *(squeeze(x[end - r["n"]:end]) for x in sums))
+                     for r, end in zip(rows, ends)], ANSWER)
+
+
+def with_rare_contexts(model: Model, answers: list[dict]) -> Model:
+    """The model with the totals of a bucket's rare contexts after those of fixed number."""
+    answers = sorted(answers, key=lambda r: (r["step"], r["part"]))
+
+    def whole(fixed: np.ndarray, step: int, name: str) -> np.ndarray:
+        return np.concatenate([fixed, *(expand(r[name], r["n"], "<f4") for r in answers if r["step"] == step)])
+
+    return replace(model, rounds=tuple(replace(at, customers=whole(at.customers, i, "customers"), tables=whole(at.tables, i, "tables"))
+                                       for i, at in enumerate(model.rounds)))
 
 
 def sum_cells(df: DataFrame, size: int) -> np.ndarray:
@@ -321,7 +405,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             word, n = np.unique(chunk.codes - RARE, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(n)], ["word", "n"])
 
-    seen = Observation()
+    spark, seen = docs.sparkSession, Observation()
     counts = rows.where("train").mapInArrow(count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     top = (counts.observe(seen, F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("words"))
            .orderBy(F.desc("n"), "word").limit(FREQUENT).collect())
@@ -333,7 +417,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     def count_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(FREQUENT * CONTEXTS, np.int32)
         for chunk in chunks(batches, frequent):
-            known = chunk.codes < RARE
+            known = (chunk.codes < RARE) & (chunk.contexts < RARE)
             at, n = np.unique(chunk.codes[known] * CONTEXTS + chunk.contexts[known], return_counts=True)
             total[at] += n.astype(np.int32)
         yield cells(total)
@@ -344,63 +428,92 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 yield packed
 
     matrix = sum_cells(rows.where("train").mapInArrow(count_frequent, "cell long, x double"), FREQUENT * CONTEXTS)
-    packed = cut(rows.mapInArrow(pack_rare, PACKED).repartition(buckets, "bucket").sortWithinPartitions("bucket"))
+    packed = cut_dealt(rows.mapInArrow(pack_rare, PACKED).repartition(buckets, "bucket").sortWithinPartitions("bucket"))
     used = np.flatnonzero(matrix)
-    own = used // CONTEXTS, used % CONTEXTS, matrix[used], FREQUENT
-
-    def learn(model: Model) -> np.ndarray:
-        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(2 * CONTEXTS + 6)
-            for b in read_buckets(batches):
-                total += model.sums(b.word, b.context, b.n, b.words)
+    own = used // CONTEXTS, used % CONTEXTS, matrix[used], 0
+    answers = spark.createDataFrame([], ANSWER)
+
+    def learn(model: Model) -> tuple[np.ndarray, DataFrame]:
+        """The sums of all pairs, and each bucket's totals of its rare contexts."""
+        def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for group in grouped(batches, "bucket"):
+                yield partial_totals(model, read_bucket(group), buckets)
+
+        def again(held: pa.Table, totals: pa.Table) -> pa.Table:
+            return pa.Table.from_batches([partial_totals(with_rare_contexts(model, totals.to_pylist()), read_bucket(held.to_pylist()), buckets)])
+
+        def fixed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(size)
+            for group in grouped(batches, "bucket"):
+                total += expand(group[0]["customers"], size, "<f8")
             yield cells(total)
 
-        return model.sums(*own) + sum_cells(packed.mapInArrow(add, "cell long, x double"), 2 * CONTEXTS + 6)
+        def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for group in grouped(batches, "part"):
+                yield whole_totals(group, step)
+
+        step, size = len(model.rounds), 2 * CONTEXTS + 6 + FREQUENT
+        partial = cut(by_bucket(again, PARTIAL) if step else packed.mapInArrow(first, PARTIAL))
+        sums = model.sums(*own) + sum_cells(partial.where("part < 0").mapInArrow(fixed, "cell long, x double"), size)
+        return sums, partial.where("part >= 0").repartition(buckets, "part").sortWithinPartitions("part").mapInArrow(whole, ANSWER)
 
-    def totals(found: np.ndarray) -> Totals:
-        return Totals(found[:CONTEXTS], found[CONTEXTS:2 * CONTEXTS], *found[2 * CONTEXTS:2 * CONTEXTS + 2])
+    def by_bucket(run: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+        return packed.groupBy("bucket").cogroup(answers.groupBy("bucket")).applyInArrow(run, schema)
 
     # At first every word has one table per context; its counts of one and two set the discounts.
-    first = learn(Model(words))
-    once, twice, root_once, root_twice = first[-4:]
-    discounts = [float(np.clip(a / max(1.0, a + 2 * b), 0.05, 0.95)) for a, b in ((once, twice), (root_once, root_twice))]
-    model = Model(words, *map(Seating.fit, discounts), (totals(first),))
-    model = Model(words, model.contexts, model.root, (*model.rounds, totals(learn(model))))
+    model = Model(words)
+    first, answers = learn(model)
+    answers = cut(answers)
+    seen_once, seen_twice, root_once, root_twice = first[2 * CONTEXTS + 2:2 * CONTEXTS + 6]
+    in_root = first[-FREQUENT:]
+    discounts = [float(np.clip(a / max(1.0, a + 2 * b), 0.05, 0.95)) for a, b in (
+        (seen_once, seen_twice), (root_once + (in_root == 1).sum(), root_twice + (in_root == 2).sum()))]
+    model = Model(words, *map(Seating.fit, discounts), (model.totals(first),))
+    second, more = learn(model)
+    answers = answers.unionByName(more)
+    model = replace(model, rounds=(*model.rounds, model.totals(second)))
 
     every = np.arange(FREQUENT * CONTEXTS)
-    shares = model.log_shares(every // CONTEXTS, every % CONTEXTS, matrix, FREQUENT).astype(np.float32)
+    shares = model.log_shares(every // CONTEXTS, every % CONTEXTS, matrix, 0).astype(np.float32)
     base = np.log10(top_counts + 0.5)
     names = ["doc_id", "n_tokens", "n_known", "base", "score"]
     schema = "doc_id long, n_tokens long, n_known long, base double, score double"
 
-    def by_doc(doc: np.ndarray, *sums: np.ndarray) -> pa.RecordBatch:
+    def by_doc(doc: np.ndarray, *sums: np.ndarray) -> list[np.ndarray]:
         ids, at = np.unique(doc, return_inverse=True)
-        found = [np.bincount(at, s, len(ids)) for s in sums]
-        return pa.RecordBatch.from_arrays([pa.array(ids), *(pa.array(f.astype(np.int64)) for f in found[:2]), *map(pa.array, found[2:])], names)
+        return [ids, *(np.bincount(at, s, len(ids)) for s in sums)]
+
+    def score_batch(doc: np.ndarray, tokens: np.ndarray, known: np.ndarray, *sums: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(doc), *(pa.array(f.astype(np.int64)) for f in (tokens, known)), *map(pa.array, sums)], names)
 
     def score_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, frequent):
-            known = chunk.codes < RARE
-            code = np.where(known, chunk.codes, 0)
-            yield by_doc(chunk.docs, np.ones(len(known)), known, np.where(known, base[code], 0),
-                         np.where(known, shares[code * CONTEXTS + chunk.contexts], 0))
-
-    def score_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for b in read_buckets(batches):
-            seen = np.bincount(b.word, b.n, b.words)[b.word]
-            share = model.log_shares(b.word, b.context, b.n, b.words)
-            held.append(by_doc(b.doc, np.zeros(len(b.doc)), b.times * (seen > 0)[b.pair], b.times * np.log10(seen + 0.5)[b.pair],
-                               b.times * share[b.pair]))
-            size += held[-1].num_rows
-            if size > HELD_SUMS:
-                yield by_doc(*(c.to_numpy() for c in pa.Table.from_batches(held).columns))
-                held, size = [], 0
-        if held:
-            yield by_doc(*(c.to_numpy() for c in pa.Table.from_batches(held).columns))
-
-    # Several buckets to a task, which adds up their sums per document before handing them on.
-    rare = packed.coalesce(max(8, buckets // 4)).mapInArrow(score_rare, schema)
+            known = (chunk.codes < RARE) & (chunk.contexts < RARE)
+            code, context = np.where(known, chunk.codes, 0), np.where(known, chunk.contexts, 0)
+            yield score_batch(*by_doc(chunk.docs, np.ones(len(known)), known, np.where(known, base[code], 0),
+                                      np.where(known, shares[code * CONTEXTS + context], 0)))
+
+    def score_rare(held: pa.Table, totals: pa.Table) -> pa.Table:
+        b = read_bucket(held.to_pylist())
+        share = with_rare_contexts(model, totals.to_pylist()).log_shares(b.word, b.context, b.n, b.words)
+        seen = np.concatenate((np.bincount(b.word, b.n, b.words)[:b.words], top_counts))[b.word]
+        sums = by_doc(b.doc, b.times * (seen > 0)[b.pair], b.times * np.log10(seen + 0.5)[b.pair], b.times * share[b.pair])
+        part = (sums[0].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.int64) % buckets
+        order = np.argsort(part, kind="stable")
+        sums = [x[order] for x in sums]
+        return pa.Table.from_batches([batch_of([(p, s.stop - s.start, *(squeeze(x[s].astype(k)) for x, k in zip(sums, SUM_KINDS.values())))
+                                                for p, s in runs(part[order])], SUMS)])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in grouped(batches, "part"):
+            total = [np.empty(0, k) for k in SUM_KINDS.values()]
+            for at in range(0, len(group), ROWS_AT_ONCE):
+                more = [[expand(r[k], r["n"], kind) for r in group[at:at + ROWS_AT_ONCE]] for k, kind in SUM_KINDS.items()]
+                total = by_doc(*(np.concatenate([t, *m]) for t, m in zip(total, more)))
+            yield score_batch(total[0], np.zeros(len(total[0])), *total[1:])
+
+    # The sums of many documents travel in one row.
+    rare = by_bucket(score_rare, SUMS).repartition(buckets, "part").sortWithinPartitions("part").mapInArrow(add_up, schema)
     found = (rows.mapInArrow(score_frequent, schema).unionByName(rare).groupBy("doc_id").agg(*[F.sum(n).alias(n) for n in names[1:]]))
     return found.select(F.when(F.col("doc_id") != NO_ID, F.col("doc_id")).alias("doc_id"), "n_tokens", "n_known",
                         F.lit(tokens).cast("long").alias("train_tokens"),

@@ -46,6 +46,34 @@ def test_counts_are_exact_and_order_of_words_helps(spark):
     assert sum(r.score for r in held_out) > 0.7 * sum(r.base_score for r in held_out)
 
 
+def test_every_word_has_its_own_followers(spark):
+    """Each of 6,000 words is always followed by the same one; no other word's followers may blur that."""
+    rng, after = random.Random(4), list(range(6000))
+    rng.shuffle(after)
+    rows = []
+    for i in range(1500):
+        at = i * 4 % 6000
+        text = []
+        while len(text) < 40:
+            text.append(f"w{at}")
+            at = after[at]
+        rows.append((i, " ".join(text)))
+    scores = [r.score / r.n_tokens for r in score_texts(documents(spark, rows).selectExpr("*", "doc_id % 5 != 1 as train")).collect()]
+    assert sum(scores) / len(scores) > math.log10(0.5)
+
+
+def test_scores_do_not_depend_on_how_words_are_spread(spark, monkeypatch):
+    rng, words = random.Random(6), vocabulary(6, 3000)
+    rows = [(i, " ".join(words[int(3000 * rng.random() ** 2)] for _ in range(50))) for i in range(300)]
+    docs = documents(spark, rows).selectExpr("*", "doc_id % 5 != 1 as train")
+    whole = {r.doc_id: r for r in score_texts(docs).collect()}
+    monkeypatch.setattr(pitman_yor, "BUCKET_TOKENS", 2000)
+    spread = {r.doc_id: r for r in score_texts(docs).collect()}
+    assert whole.keys() == spread.keys()
+    for i, r in whole.items():
+        assert spread[i][:4] == r[:4] and spread[i][4:] == pytest.approx(r[4:], rel=1e-5)
+
+
 def test_rare_words_are_scored_like_frequent_ones():
     """The same pairs give the same totals and shares whether they come in one part or two."""
     rng = np.random.default_rng(1)
