@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.common import read_table, values
@@ -159,6 +159,14 @@ def matches(texts: list[bytes], items: Items) -> Iterator[tuple[int, int, int, i
         yield t, i, start, edits
 
 
+def indexed_items(benchmark: DataFrame) -> Iterator[Items]:
+    """The benchmark's items of at least MIN_WORDS words, ITEMS_PER_PASS at a time."""
+    source = ((r[0], words((r[1] or "").encode())) for r in benchmark.select(F.col("item_id").cast("long"), "text").toLocalIterator())
+    usable = (r for r in source if len(r[1]) >= MIN_WORDS)
+    while part := list(itertools.islice(usable, ITEMS_PER_PASS)):
+        yield index_items(part)
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, item_id, first_word, item_words, edits) per document and benchmark item it holds.
 
@@ -185,19 +193,31 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
 
         return rows.mapInArrow(run, schema)
 
-    source = ((r[0], words((r[1] or "").encode())) for r in
-              benchmark.select(F.col("item_id").cast("long"), "text").toLocalIterator())
-    usable, result = (r for r in source if len(r[1]) >= MIN_WORDS), None
-    while part := list(itertools.islice(usable, ITEMS_PER_PASS)):
-        found = search(index_items(part))
+    result = None
+    for items in indexed_items(benchmark):
+        found = search(items)
         result = found if result is None else result.unionByName(found)
     return docs.sparkSession.createDataFrame([], schema) if result is None else result
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The input's rows and columns, without documents that hold a benchmark item; rows with a null id are matched alike."""
-    found = benchmark_matches(docs, benchmark, id_col, text_col).select(F.col("doc_id").alias("__found")).distinct()
-    return docs.join(found, docs[id_col].eqNullSafe(found["__found"]), "left_anti")
+def free_of(text: Column, items: Items) -> Column:
+    """True for each text that holds none of the items."""
+
+    @F.arrow_udf("boolean")
+    def free(texts: pa.Array) -> pa.Array:
+        clean = np.ones(len(texts), bool)
+        for start in range(0, len(texts), DOCS_AT_ONCE):
+            clean[[start + t for t, *_ in matches(list(values(texts.slice(start, DOCS_AT_ONCE))), items)]] = False
+        return pa.array(clean)
+
+    return free(text)
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
+    """The input's rows and columns, without rows whose text holds a benchmark item; ids play no part."""
+    for items in indexed_items(benchmark):
+        docs = docs.where(free_of(F.col(text_col), items))
+    return docs
 
 
 def contamination_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.common import cut, read_table, values
@@ -49,17 +49,23 @@ def fingerprint(text: bytes, words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(total * 2 > n, bitorder="little").view("<u8")[0])
 
 
+def text_digest(text: Column) -> Column:
+    """Tells apart the texts of rows that share an id."""
+    return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  words: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, fingerprint) per input row, the fingerprint as a signed 64-bit number; null text counts as empty."""
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    """(doc_id, fingerprint, digest) per input row, both as signed 64-bit numbers; null text counts as empty."""
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), text_digest(F.col(text_col)).alias("digest"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             got = np.fromiter((fingerprint(t, words) for t in values(batch.column(1))), np.uint64, batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(got.view(np.int64))], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(got.view(np.int64)), batch.column(2)],
+                                             ["doc_id", "fingerprint", "digest"])
 
-    return rows.mapInArrow(run, "doc_id long, fingerprint long")
+    return rows.mapInArrow(run, "doc_id long, fingerprint long, digest long")
 
 
 def choices(max_bits: int, groups: int) -> list[int]:
@@ -177,6 +183,20 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = MAX_BITS, groups: int
     return cells.mapInArrow(run, "a long, b long")
 
 
+def linked_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
+    """(fingerprint, component, first) per distinct fingerprint.
+
+    ``component`` is the smallest fingerprint it is linked to. ``first`` describes
+    its row of the smallest id, null last: no_id, doc_id, digest and the number
+    of rows alike. Fingerprints are linked as such, since ids may be null or shared.
+    """
+    distinct = cut(prints.groupBy("fingerprint", "doc_id", "digest").agg(F.count("*").alias("n")).groupBy("fingerprint")
+                   .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "digest", "n")).alias("first")))
+    found = connected_components(fingerprint_links(distinct.select(F.col("fingerprint").alias("doc_id"), "fingerprint"), max_bits))
+    return (distinct.join(found, distinct["fingerprint"] == found["node"], "left")
+            .select("fingerprint", F.coalesce("component", "fingerprint").alias("component"), "first"))
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """One row per input row: doc_id, fingerprint, component_id, the smallest id its fingerprint is linked to.
@@ -188,25 +208,28 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     empty table gives an empty result; other columns are ignored.
     """
     prints = cut(fingerprints(docs, id_col, text_col, words))
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
-    found = connected_components(fingerprint_links(distinct.where("doc_id is not null").select("doc_id", "fingerprint"), max_bits))
-    groups = (distinct.join(found, distinct["doc_id"] == found["node"], "left")
-              .select("fingerprint", F.coalesce("component", "doc_id").alias("component_id")))
+    linked = cut(linked_fingerprints(prints, max_bits))
+    lowest = linked.groupBy("component").agg(F.min("first.doc_id").alias("component_id"))
+    groups = linked.join(lowest, "component").select("fingerprint", "component_id")
     return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The input's rows and columns, with the row of the smallest id left of each group.
+    """The input's rows and columns, with one row left of each group: that of the smallest id.
 
-    Of rows that repeat that id, any one stays. Rows whose id is null stay
-    only where no row of their group has an id.
+    Of a group's rows that share that id, any one stays. A row whose id is null
+    stays only where no row of its group has an id. Rows that share an id, null
+    too, but no group are decided apart.
     """
-    groups = near_duplicate_groups(docs, id_col, text_col, words, max_bits)
-    keep = cut(groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy(F.col("doc_id").alias("__keep_id"))
-               .agg(F.count("*").alias("__rows")))
-    kept = docs.join(keep.select("__keep_id"), docs[id_col].eqNullSafe(keep["__keep_id"]), "left_semi")
-    return kept if keep.where("__rows > 1").isEmpty() else kept.dropDuplicates([id_col])
+    linked = linked_fingerprints(cut(fingerprints(docs, id_col, text_col, words)), max_bits)
+    keep = cut(linked.groupBy("component").agg(F.min("first").alias("first"))
+               .select(F.col("first.doc_id").alias("__keep_id"), F.col("first.digest").alias("__keep_digest"), F.col("first.n").alias("__rows")))
+    same = docs[id_col].cast("long").eqNullSafe(keep["__keep_id"]) & (text_digest(docs[text_col]) == keep["__keep_digest"])
+    kept = docs.join(keep, same, "left_semi")
+    if keep.where("__rows > 1").isEmpty():
+        return kept
+    return kept.withColumn("__digest", text_digest(F.col(text_col))).dropDuplicates([id_col, "__digest"]).drop("__digest")
 
 
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:

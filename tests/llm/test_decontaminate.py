@@ -68,6 +68,13 @@ def test_items_in_several_passes_and_odd_rows(spark, monkeypatch):
     assert drop_contaminated(docs, benchmark.limit(0)).count() == 6 and benchmark_matches(docs.limit(0), benchmark).count() == 0
 
 
+def test_rows_that_share_an_id_are_decided_apart(spark):
+    item = " ".join(f"w{i}" for i in range(12))
+    rows = [(None, item), (None, "clean"), (None, None), (7, "x " + item), (7, "clean too")]
+    kept = drop_contaminated(documents(spark, rows), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert sorted(str((r.doc_id, r.text)) for r in kept.collect()) == ["(7, 'clean too')", "(None, 'clean')", "(None, None)"]
+
+
 def test_fewest_edits_equals_the_plain_table():
     rng = np.random.default_rng(2)
     for _ in range(50):

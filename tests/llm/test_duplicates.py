@@ -101,6 +101,19 @@ def test_near_duplicate_groups_match_brute_force(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(want.values()))
 
 
+def test_near_dedup_decides_per_row_where_ids_are_null_or_shared(spark):
+    rng, words = random.Random(5), vocabulary(5)
+    texts = [sentence(rng, words, 300) for _ in range(8)]
+    near = [t + " more" for t in texts]
+    assert all((plain_fingerprint(a) ^ plain_fingerprint(b)).bit_count() <= 4 for a, b in zip(texts, near))
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[2]), (None, near[2]), (7, texts[3]), (7, texts[4]), (7, near[4]),
+            (8, texts[5]), (None, near[5]), (None, texts[6]), (None, texts[6]), (9, texts[7])]
+    kept = simhash_dedup.drop_near_duplicates(documents(spark, rows)).collect()
+    group = {t: i for i in range(8) for t in (texts[i], near[i])}
+    assert sorted(group[r.text] for r in kept) == list(range(8))
+    assert {group[r.text]: r.doc_id for r in kept} == {0: None, 1: None, 2: None, 3: 7, 4: 7, 5: 8, 6: None, 7: 9}
+
+
 @pytest.mark.parametrize("crowded", [4, 4096])
 def test_comparison_finds_every_close_pair_in_crowded_cells(crowded):
     rng = np.random.default_rng(3)
