@@ -30,6 +30,8 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
 RAW = frozenset("script style title textarea iframe noframes noembed xmp".split())
 DROPPED = frozenset("head script style title textarea iframe noframes noembed noscript template svg math canvas audio "
                     "video object select button datalist dialog".split())
+# What may stand in a head; anything else begins the body, also where </head> is left out.
+HEAD = frozenset("html head base basefont bgsound link meta noframes noscript script style template title".split())
 LANDMARKS = frozenset("nav footer aside form menu".split())
 CONTENT = frozenset("article main".split())
 # What an opening tag closes when it is still open within the nearest of the boundary elements.
@@ -93,7 +95,13 @@ def blocks(page: str) -> list[Block]:
         links -= sum(e[0] == "a" for e in stack[depth:])
         del stack[depth:]
 
+    def leave_head(tag: str) -> None:
+        if stack[-1][0] == "head" if tag != "body" else any(e[0] == "head" for e in stack):
+            close(next(i for i, e in enumerate(stack) if e[0] == "head"))
+
     while match := TAG.search(page, at):
+        if stack[-1][0] == "head" and page[at:match.start()].strip():
+            leave_head("")
         put(page[at:match.start()])
         at = match.end()
         tag = (match[2] or match[5] or "").lower()
@@ -107,6 +115,8 @@ def blocks(page: str) -> list[Block]:
                 if tag in INLINE and stack[depth][0] not in INLINE:
                     break
             continue
+        if tag not in HEAD:
+            leave_head(tag)
         if tag not in INLINE:
             flush()
             for depth in range(len(stack) - 1, 0, -1):

@@ -31,6 +31,8 @@ PAGES = {
     "script": (f"<article><script>if (a < b) document.write('</p><p>no</p>')</script><p>{LONG}</p><!-- <p>no</p> --></article>", LONG_TEXT),
     "hidden": (f"<main><p hidden>no</p><p style='display:none'>no</p><p>{LONG}</p></main>", LONG_TEXT),
     "broken": (f"<article><p>{LONG}<b>1 < 2</article", f"{LONG_TEXT} 1 < 2</article"),
+    "open head": (f"<html><head><title>T</title><meta charset=utf-8><body><article><p>{LONG}</p></article></body></html>", LONG_TEXT),
+    "open head, no body": (f"<head><title>T</title><noscript><img src=x></noscript><article><p>{LONG}</p></article>", LONG_TEXT),
     "empty": ("", ""),
     "menu only": ("<nav><a href=1>One</a></nav>", ""),
 }
