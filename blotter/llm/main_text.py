@@ -32,7 +32,7 @@ DROPPED = frozenset("head script style title textarea iframe noframes noembed no
                     "video object select button datalist dialog".split())
 # What may stand in a head; anything else begins the body, also where </head> is left out.
 HEAD = frozenset("html head base basefont bgsound link meta noframes noscript script style template title".split())
-LANDMARKS = frozenset("nav footer aside form menu".split())
+LANDMARKS = frozenset("nav footer aside menu".split())
 CONTENT = frozenset("article main".split())
 # What an opening tag closes when it is still open within the nearest of the boundary elements.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
@@ -45,9 +45,13 @@ FURNITURE = re.compile(
     r"respond|disqus|discussion|sidebar|side|widgets?|menu\w*|nav\w*|breadcrumbs?|foot\w*|masthead|topbar|toolbar|header|share\w*|"
     r"social|related|recommend\w*|newsletter|subscribe|signup|login|search|popup|modal|overlay|pagination|pager|tags|"
     r"copyright|complementary|contentinfo|dialog|form)(?=$|[\s_-])", re.I)
+# Parts that say what a layout has or lacks, not what the element is.
+LAYOUT = re.compile(r"(?:^|(?<=[\s_-]))(?:has|no|with|without)[_-]\S+", re.I)
 ARTICLE = re.compile(r"(?:^|[\s_-])(?:article\w*|content|main|post|entry|story|body|text|prose)(?=$|[\s_-])", re.I)
 
 FOLLOWS, SIBLINGS = 0.6, 0.6
+# What each element around a block adds to the cost of calling it content. Forms may span a whole page.
+LANDMARK_COST, NAME_COST, FORM_COST = 8.0, 3.0, 1.0
 
 
 @dataclass
@@ -58,7 +62,7 @@ class Block:
     linked: int
     parent: int
     tag: str
-    furniture: int
+    furniture: float
     content: bool
 
 
@@ -66,7 +70,7 @@ def blocks(page: str) -> list[Block]:
     """The page's non-empty text blocks in order, without those inside dropped or hidden elements."""
     found: list[Block] = []
     # Open elements as (tag, number, dropped, furniture, content, nearest block element's number and tag).
-    stack: list[tuple[str, int, bool, int, bool, int, str]] = [("", 0, False, 0, False, 0, "")]
+    stack: list[tuple[str, int, bool, float, bool, int, str]] = [("", 0, False, 0.0, False, 0, "")]
     parts: list[str] = []
     linked = links = number = at = 0
 
@@ -132,14 +136,22 @@ def blocks(page: str) -> list[Block]:
         top = stack[-1]
         number += 1
         dropped, furniture, content = top[2] or tag in DROPPED, top[3], top[4]
+        if tag in CONTENT and (tag == "main" or not any(e[0] in CONTENT or e[0] in LANDMARKS for e in stack)):
+            # The page's own article, whatever wraps it; those within articles and landmarks are comments and teasers.
+            furniture = 0.0
+        own = 0.0
         if attributes:
             dropped = dropped or HIDDEN.search(attributes) is not None
-            names = " ".join(a or b or c for a, b, c in NAMES.findall(attributes))
+            names = LAYOUT.sub("", " ".join(a or b or c for a, b, c in NAMES.findall(attributes)))
             if names:
-                furniture += FURNITURE.search(names) is not None and tag not in ("body", "html")
-                content = content or ARTICLE.search(names) is not None and not furniture
-        furniture += tag in LANDMARKS or tag == "header" and not content
-        content = content or tag in CONTENT
+                own += NAME_COST * (FURNITURE.search(names) is not None and tag not in ("body", "html"))
+                content = content or ARTICLE.search(names) is not None
+        if tag in LANDMARKS or tag == "header" and not content:
+            own += LANDMARK_COST
+        own += FORM_COST * (tag == "form")
+        # Furniture within an article is no part of it.
+        content = (content or tag in CONTENT) and not own
+        furniture += own
         inline = tag in INLINE
         stack.append((tag, number, dropped, furniture, content, top[5] if inline else number, top[6] if inline else tag))
         links += tag == "a"
@@ -153,9 +165,7 @@ def blocks(page: str) -> list[Block]:
 
 def lean(block: Block) -> float:
     """How much cheaper it is to call the block content (above zero) or boilerplate (below), before its surroundings count."""
-    if block.furniture:
-        return -8.0
-    score = 4.0 if block.content else -1.0
+    score = (4.0 if block.content else -1.0) - block.furniture
     score += min(2.0, len(block.text) / 80) - 3.5 * block.linked / len(block.text)
     if block.text[-1] in ".!?:;\"'”»…。":
         score += 0.5

@@ -33,6 +33,11 @@ PAGES = {
     "broken": (f"<article><p>{LONG}<b>1 < 2</article", f"{LONG_TEXT} 1 < 2</article"),
     "open head": (f"<html><head><title>T</title><meta charset=utf-8><body><article><p>{LONG}</p></article></body></html>", LONG_TEXT),
     "open head, no body": (f"<head><title>T</title><noscript><img src=x></noscript><article><p>{LONG}</p></article>", LONG_TEXT),
+    "form around the page": (f"<body><form id=aspnetForm><nav><a href=1>One</a></nav><div><p>{LONG}</p><p>{LONG}</p></div></form></body>",
+                             f"{LONG_TEXT}\n{LONG_TEXT}"),
+    "layout with a sidebar": (f"<div class='layout has-sidebar'><div><p>{LONG}</p></div><div class=sidebar><p>{LONG}</p></div></div>", LONG_TEXT),
+    "article in furniture": (f"<div class=sidebar-layout><div class=widgets><article><p>{LONG}</p></article></div></div>", LONG_TEXT),
+    "content in furniture": (f"<div class=header-wrap><div class=content><p>{LONG}</p></div></div>", LONG_TEXT),
     "empty": ("", ""),
     "menu only": ("<nav><a href=1>One</a></nav>", ""),
 }
