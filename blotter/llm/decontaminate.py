@@ -8,11 +8,15 @@ The CGK random walk turns each window and item into strings whose Hamming
 distance follows their edit distance. Sampled positions of several such walks
 must agree in at least one walk, and the survivors are verified by exact edit
 distance.
+
+Text written without spaces counts each character as a word. Items too short
+for a changed copy to mean anything are found as exact copies, by a trie.
 """
 
 from __future__ import annotations
 
 import itertools
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -32,11 +36,19 @@ ITEMS_PER_PASS = 20_000
 DOCS_AT_ONCE = 512
 CELLS_AT_ONCE = 4_000_000
 SIGNS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
+# In UTF-8: East Asian and full-width signs, then characters of scripts without spaces (Thai, Lao, Tibetan, Burmese,
+# Khmer, Chinese, Japanese).
+WIDE_SIGNS = re.compile(rb"\xe3\x80[\x80-\x84\x88-\xa0\xb0]|\xe3\x83\xbb|\xef\xbc[\x81-\x8f\x9a-\xa0\xbb-\xbf]|\xef\xbd[\x80\x9b-\xa5]")
+UNSPACED = re.compile(rb"\xe0[\xb8-\xbf][\x80-\xbf]|\xe1[\x80-\x82\x9e\x9f][\x80-\xbf]|[\xe3-\xe9][\x80-\xbf]{2}|"
+                      rb"\xef(?:[\xa4-\xab][\x80-\xbf]|\xbd[\xa6-\xbf]|\xbe[\x80-\x9f])|\xf0[\xa0-\xb3][\x80-\xbf]{2}")
 
 
 def words(text: bytes) -> list[bytes]:
-    """Words in lower case; ASCII signs separate them."""
-    return text.lower().translate(SIGNS).split()
+    """Words in lower case; signs separate them, and each character of a script without spaces is one."""
+    text = text.lower().translate(SIGNS)
+    if not text.isascii():
+        text = UNSPACED.sub(rb" \g<0> ", WIDE_SIGNS.sub(b" ", text))
+    return text.split()
 
 
 def walk(symbols: np.ndarray, start: np.ndarray, end: np.ndarray, length: np.ndarray) -> np.ndarray:
@@ -90,6 +102,10 @@ class Items:
     run_item: np.ndarray
     run_at: np.ndarray
     samples: np.ndarray
+    # Trie of the items under MIN_WORDS words: sorted steps (node and next word), where they lead, and the items that end there.
+    steps: np.ndarray
+    leads: np.ndarray
+    ended: dict[int, list[int]]
 
     def codes(self, symbols: np.ndarray) -> np.ndarray:
         """One number per run of RUN known words, -1 where a word is unknown."""
@@ -100,17 +116,43 @@ class Items:
         return np.where(np.logical_and.reduce([p > 0 for p in parts]), code, -1) if len(code) else code
 
 
+def short_items(symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray, dict[int, list[int]]]:
+    trie: dict[int, int] = {}
+    ended: dict[int, list[int]] = {}
+    for i in np.flatnonzero(lengths < MIN_WORDS).tolist():
+        node = 0
+        for symbol in symbols[starts[i]:starts[i] + lengths[i]].tolist():
+            node = trie.setdefault(node * base + symbol, len(trie) + 1)
+        ended.setdefault(node, []).append(i)
+    steps = np.array(sorted(trie), np.int64)
+    return steps, np.array([trie[s] for s in steps.tolist()], np.int64), ended
+
+
+def exact_copies(symbols: np.ndarray, stops: np.ndarray, items: Items) -> Iterator[tuple[int, int]]:
+    """(place, item) of each copy of a short item; ``stops`` holds the end of the text at each place."""
+    at, node = np.arange(len(symbols)), np.zeros(len(symbols), np.int64)
+    for depth in range(MIN_WORDS - 1 if len(items.steps) else 0):
+        inside = at + depth < stops[at]
+        at, node = at[inside], node[inside]
+        step = node * (len(items.vocabulary) + 1) + symbols[at + depth]
+        place = np.minimum(np.searchsorted(items.steps, step), len(items.steps) - 1)
+        known = items.steps[place] == step
+        at, node = at[known], items.leads[place[known]]
+        for a, n in zip(at.tolist(), node.tolist()):
+            yield from ((a, i) for i in items.ended.get(n, ()))
+
+
 def index_items(rows: list[tuple[int, list[bytes]]]) -> Items:
     vocabulary: dict[bytes, int] = {}
     symbols = np.array([vocabulary.setdefault(w, len(vocabulary) + 1) for _, ws in rows for w in ws], np.int64)
     lengths = np.array([len(ws) for _, ws in rows], np.int64)
     starts = np.cumsum(lengths) - lengths
     items = Items([i for i, _ in rows], vocabulary, symbols, starts, lengths, *[np.empty(0, np.int64)] * 3,
-                  walk(symbols, starts, starts + lengths, lengths))
+                  walk(symbols, starts, starts + lengths, lengths), *short_items(symbols, starts, lengths, len(vocabulary) + 1))
     code = items.codes(symbols)
     item = np.repeat(np.arange(len(rows)), lengths)[:len(code)]
     at = np.arange(len(code)) - starts[item]
-    inside = at + RUN <= lengths[item]
+    inside = (at + RUN <= lengths[item]) & (lengths[item] >= MIN_WORDS)
     order = np.argsort(code[inside], kind="stable")
     items.runs, items.run_item, items.run_at = code[inside][order], item[inside][order], at[inside][order]
     return items
@@ -155,14 +197,18 @@ def matches(texts: list[bytes], items: Items) -> Iterator[tuple[int, int, int, i
                     t = int(text[part[x]])
                     found = (int(edits[x]), max(0, int(start[part[x]] - (ends[t] - sizes[t]))))
                     best[t, int(i)] = min(found, best.get((t, int(i)), found))
+    for place, i in exact_copies(symbols, np.repeat(ends, sizes), items):
+        t = int(np.searchsorted(ends, place, "right"))
+        found = (0, place - int(ends[t] - sizes[t]))
+        best[t, i] = min(found, best.get((t, i), found))
     for (t, i), (edits, start) in best.items():
         yield t, i, start, edits
 
 
 def indexed_items(benchmark: DataFrame) -> Iterator[Items]:
-    """The benchmark's items of at least MIN_WORDS words, ITEMS_PER_PASS at a time."""
+    """The benchmark's items that have words, ITEMS_PER_PASS at a time."""
     source = ((r[0], words((r[1] or "").encode())) for r in benchmark.select(F.col("item_id").cast("long"), "text").toLocalIterator())
-    usable = (r for r in source if len(r[1]) >= MIN_WORDS)
+    usable = (r for r in source if r[1])
     while part := list(itertools.islice(usable, ITEMS_PER_PASS)):
         yield index_items(part)
 
@@ -170,8 +216,7 @@ def indexed_items(benchmark: DataFrame) -> Iterator[Items]:
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, item_id, first_word, item_words, edits) per document and benchmark item it holds.
 
-    Items of fewer than MIN_WORDS words are left out: such phrases occur by
-    chance. Items are matched in passes of ITEMS_PER_PASS, so a benchmark of
+    Items of fewer than MIN_WORDS words match exact copies only. Items are matched in passes of ITEMS_PER_PASS, so a benchmark of
     any size works. Null texts hold nothing; repeated rows of either table
     each give their rows; other columns are ignored.
     """

@@ -75,6 +75,17 @@ def test_rows_that_share_an_id_are_decided_apart(spark):
     assert sorted(str((r.doc_id, r.text)) for r in kept.collect()) == ["(7, 'clean too')", "(None, 'clean')", "(None, None)"]
 
 
+def test_short_items_and_text_without_spaces(spark):
+    chinese, thai = "水在标准大气压下的沸点是多少摄氏度", "เมืองหลวงของประเทศไทยคือเมืองอะไร"
+    items = [(1, "Capital of Peru?"), (2, chinese + "？"), (3, thai), (4, "zygote"), (5, "capital of"), (6, "...")]
+    rows = [(1, "The capital of Peru, Lima"), (2, "capital of old Peru"), (3, "问题：" + chinese.replace("标准", "正常") + "。答案"), (4, "ก " + thai + "ครับ"),
+            (5, "a zygote"), (6, "zygotes"), (7, "今天天气很好，我们去公园散步吧"), (8, "the capital"), (9, "of Peru")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    got = {(r.doc_id, r.item_id, r.edits) for r in benchmark_matches(documents(spark, rows), benchmark).collect()}
+    assert got == {(1, 1, 0), (1, 5, 0), (2, 5, 0), (3, 2, 2), (4, 3, 0), (5, 4, 0)}
+    assert sorted(r.doc_id for r in drop_contaminated(documents(spark, rows), benchmark).collect()) == [6, 7, 8, 9]
+
+
 def test_fewest_edits_equals_the_plain_table():
     rng = np.random.default_rng(2)
     for _ in range(50):
