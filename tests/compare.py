@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["crime_reports", "crime_reports_recent", "report_updates", "geocode", "income_by_zip", "police_stations", "station_history",
-          "documents"]
+          "documents", "embeddings", "road_nodes", "road_segments"]
 
 
 def duck(folder: str):
