@@ -1,3 +1,8 @@
-from blotter.plans.runner import main
+import sys
 
-main()
+from blotter.plans import assessment, runner
+
+if sys.argv[1:2] == ["assessment"]:
+    assessment.main(sys.argv[2:])
+else:
+    runner.main()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 REPORT_TIME_FORMAT = "MM/dd/yyyy hh:mm:ss a"
 # Character positions (1-based) of the parts in that form:
 # MM/dd/yyyy hh:mm:ss AM -> month 1, day 4, year 7, hour 12, minute 15, second 18, AM/PM 21.
-REPORT_TIME_PATTERN = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2} [AP]M\z"
+REPORT_TIME_PATTERN = r"^\d{2}/\d{2}/(?!0000)\d{4} \d{2}:[0-5]\d:[0-5]\d [AP]M\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -20,8 +20,8 @@ def parse_report_time(c: Column | str) -> Column:
     """Parse ``MM/dd/yyyy hh:mm:ss AM|PM`` text into a ``timestamp_ntz``.
 
     12 AM is hour 0 and 12 PM hour 12. Text in any other form, impossible
-    dates such as 00/00/0000 or 02/30/2015, hours outside 01-12 and null give
-    null. The value is built from its written parts, so the session time
+    dates such as 00/00/0000 or 02/30/2015, hours outside 01-12,
+    second 60, year 0000 and null give null. The value is built from its written parts, so the session time
     zone plays no part and every written wall-clock time exists.
     """
     c = _col(c)

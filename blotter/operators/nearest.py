@@ -1,80 +1,38 @@
 """Distances from points to a table of sites, and nearest-site search.
 
-The sites (police stations) are a lookup of a few dozen rows, inlined into the
-plan as a literal array. The search for the nearest ones stays within each
-point's row: the straight line through the Earth, cheap to compute, shortlists
-the few sites that can be nearest, and only those are measured on the
-ellipsoid. No point row moves and none is copied. Tables with thousands of
-sites are searched on a grid instead (see ``grid``), with the same result.
-Sites without coordinates are never near anything.
+A lookup of a few dozen sites, such as police stations, becomes part of the
+search expression itself: every row compares its straight lines through the
+Earth to all sites in compiled code, and measures only those on the ellipsoid
+that can be nearest. No point row moves and none is copied. More sites are
+searched through a tree of cells instead (see ``site_tree``); both give the same
+rows. Sites without coordinates are never near anything.
 """
 
 from __future__ import annotations
 
-import math
+import json
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from blotter.functions.geodesic import geodesic_km
-from blotter.operators.grid import grid_ranked_sites
+from blotter.operators.site_tree import AXES, CHORD_SLACK, direction, tree_ranked_sites
 
-# Site tables up to this size are compared with every point; larger ones are searched on a grid.
-MAX_INLINE_SITES = 2000
-
-# Squared straight-line distances rank sites like distances on the ellipsoid up to this factor.
-CHORD_SLACK = 1.03
+# Above this number of sites the expression would outgrow what Spark compiles.
+MAX_COMPARED_SITES = 64
 
+SITE_FIELDS = ("precinct", "division", "lat", "lon")
+RANKED = "array<struct<distance_km:double,precinct:int,division:string>>"
 TIES = ("all", "first")
 
 
-def collect_sites(sites: DataFrame, limit: int | None = None) -> list[Row]:
-    """The rows of a site table that have coordinates, at most ``limit`` if given."""
-    rows = sites.select("precinct", "division", "lat", "lon").where("lat is not null and lon is not null")
-    return (rows if limit is None else rows.limit(limit)).collect()
-
-
-def unit_vector(lat: float, lon: float) -> tuple[float, float, float]:
-    """The direction of a point in degrees from the centre of a sphere."""
-    y, x = math.radians(lat), math.radians(lon)
-    return math.cos(y) * math.cos(x), math.cos(y) * math.sin(x), math.sin(y)
-
-
-def site_array(sites: list[Row]) -> Column:
-    """The sites as a literal array of struct(lat, lon, precinct, division, x, y, z)."""
-    if not sites:
-        return F.array().cast("array<struct<lat:double,lon:double,precinct:int,division:string,x:double,y:double,z:double>>")
-    return F.array(*[
-        F.struct(F.lit(float(s.lat)).alias("lat"), F.lit(float(s.lon)).alias("lon"),
-                 F.lit(s.precinct).cast("int").alias("precinct"),
-                 F.lit(s.division).cast("string").alias("division"),
-                 *[F.lit(v).alias(n) for n, v in zip("xyz", unit_vector(s.lat, s.lon))])
-        for s in sites
-    ])
-
-
-def _candidates(points: DataFrame, sites: list[Row], lat: str, lon: str) -> DataFrame:
-    """One row per (point row, site) with the site's fields and ``_d``, the distance in km."""
-    exploded = points.withColumn("_s", F.explode(site_array(sites)))
-    return exploded.withColumn("_d", geodesic_km(lat, lon, "_s.lat", "_s.lon"))
-
-
 def site_distances(points: DataFrame, sites: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:
-    """One row per (point row, site) with ``precinct``, ``division`` and ``distance_km``."""
-    cand = _candidates(points, collect_sites(sites), lat, lon)
-    return cand.select(*points.columns, F.col("_s.precinct").alias("precinct"),
-                       F.col("_s.division").alias("division"), F.col("_d").alias("distance_km"))
-
-
-def distance_to_own_site(sites: DataFrame, precinct: str, lat: str = "lat", lon: str = "lon") -> Column:
-    """struct(distance_km, precinct, division) of the site with the row's ``precinct``; null if there is none."""
-    own = F.filter(site_array(collect_sites(sites)), lambda s: s["precinct"] == F.col(precinct))
-    return F.get(F.transform(own, lambda s: _measured(s, lat, lon)), 0)
-
-
-def _measured(site: Column, lat: str, lon: str) -> Column:
-    return F.struct(geodesic_km(lat, lon, site["lat"], site["lon"]).alias("distance_km"),
-                    site["precinct"].alias("precinct"), site["division"].alias("division"))
+    """One row per (point row, site with coordinates) with ``precinct``, ``division`` and ``distance_km``."""
+    placed = sites.where("lat is not null and lon is not null").select(
+        "precinct", "division", F.col("lat").alias("_site_lat"), F.col("lon").alias("_site_lon"))
+    # Every pair is the result, so the join has no key; Spark picks its form by the size of the site table.
+    pairs = points.crossJoin(placed)
+    return pairs.withColumn("distance_km", geodesic_km(lat, lon, "_site_lat", "_site_lon")).drop("_site_lat", "_site_lon")
 
 
 def sites_within(points: DataFrame, sites: DataFrame, radius_km: float, lat: str = "lat",
@@ -83,30 +41,38 @@ def sites_within(points: DataFrame, sites: DataFrame, radius_km: float, lat: str
     return site_distances(points, sites, lat, lon).where(F.col("distance_km") <= F.lit(float(radius_km)))
 
 
+def _compared(located: DataFrame, sites: list[Row], k: int, lat: str, lon: str) -> DataFrame:
+    """``located`` with ``ranked``, from comparing every row with each of a few sites."""
+    # The parts that repeat for every site are written as text: that plans much faster than thousands of column objects.
+    rows = located.select("*", *[c.alias(f"_{a}") for a, c in zip(AXES, direction(lat, lon))])
+    gaps = [" + ".join(f"(_{a} - ({s[a]!r}D)) * (_{a} - ({s[a]!r}D))" for a in AXES) + f" AS _gap{n}" for n, s in enumerate(sites)]
+    names = ", ".join(f"_gap{n}" for n in range(len(sites)))
+    nearest = f"least({names}, _gap0)" if k == 1 else f"sort_array(array({names}))[{min(k, len(sites)) - 1}]"
+    near = ", ".join(f"if(_gap{n} <= _reach, {n}, null)" for n in range(len(sites)))
+    rows = rows.selectExpr("*", *gaps).selectExpr("*", f"{nearest} * {CHORD_SLACK}D + 1e-18D AS _reach").selectExpr("*", f"array_compact(array({near})) AS _near")
+    table = F.from_json(F.lit(json.dumps([{f: s[f] for f in SITE_FIELDS} for s in sites])),
+                        "array<struct<precinct:int,division:string,lat:double,lon:double>>")
+
+    def measured(n: Column) -> Column:
+        site = table[n]
+        return F.struct(geodesic_km(lat, lon, site["lat"], site["lon"]).alias("distance_km"), site["precinct"].alias("precinct"), site["division"].alias("division"))
+
+    return rows.select(*located.columns, F.sort_array(F.transform("_near", measured)).alias("ranked"))
+
+
 def ranked_site_lists(points: DataFrame, sites: DataFrame, lat: str = "lat", lon: str = "lon", k: int = 1) -> DataFrame:
     """Point rows with non-null coordinates and ``ranked``: at least the ``k`` nearest sites and all
     as near as the k-th, as struct(distance_km, precinct, division), nearest first, ties by precinct.
     Repeated point rows stay separate rows.
     """
-    rows = collect_sites(sites, MAX_INLINE_SITES + 1)
+    placed = sites.where("lat is not null and lon is not null").select("precinct", "division", F.col("lat").cast("double"), F.col("lon").cast("double"))
+    few = placed.select("*", *[c.alias(a) for a, c in zip(AXES, direction("lat", "lon"))]).limit(MAX_COMPARED_SITES + 1).collect()
     located = points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
-    if len(rows) > MAX_INLINE_SITES:
-        return located.join(grid_ranked_sites(located, sites, k, lat, lon), [lat, lon]).select(*points.columns, "ranked")
-    if not rows:
-        return located.limit(0).withColumn("ranked", F.array().cast("array<struct<distance_km:double,precinct:int,division:string>>"))
-    y, x = F.radians(lat), F.radians(lon)
-    placed = located.withColumn("_at", F.struct((F.cos(y) * F.cos(x)).alias("x"), (F.cos(y) * F.sin(x)).alias("y"), F.sin(y).alias("z")))
-
-    def chord(site: Column) -> Column:
-        gaps = [F.col(f"_at.{n}") - site[n] for n in "xyz"]
-        return gaps[0] * gaps[0] + gaps[1] * gaps[1] + gaps[2] * gaps[2]
-
-    lines = placed.withColumn("_lines", F.transform(site_array(rows), lambda s: F.struct(chord(s).alias("line"), s.alias("site"))))
-    length = F.transform("_lines", lambda s: s["line"])
-    reach = F.array_min(length) if k == 1 else F.sort_array(length)[min(k, len(rows)) - 1]
-    short = lines.withColumn("_reach", reach * CHORD_SLACK + 1e-18)
-    few = F.filter("_lines", lambda s: s["line"] <= F.col("_reach"))
-    return short.withColumn("ranked", F.sort_array(F.transform(few, lambda s: _measured(s["site"], lat, lon)))).select(*points.columns, "ranked")
+    if not few:
+        return located.limit(0).withColumn("ranked", F.array().cast(RANKED))
+    if len(few) <= MAX_COMPARED_SITES:
+        return _compared(located, few, k, lat, lon)
+    return located.join(tree_ranked_sites(located, placed, k, lat, lon), [lat, lon]).select(*points.columns, "ranked")
 
 
 def nearest_sites(points: DataFrame, sites: DataFrame, lat: str = "lat", lon: str = "lon",

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from blotter.operators.versions import distinct_versions, merge_latest
 from blotter.schemas import RAW_REPORT_SCHEMA, REPORT_COLUMNS
 from blotter.session import run_dir
-from blotter.sources.store import read_buckets, write_buckets
+from blotter.sources.store import bucket_of, buckets_for, merge_buckets, read_buckets, write_buckets
 from blotter.sources.tables import read_checked_reports, read_feed
 
 # The stored reports table: the 28 report columns and the publication instant
@@ -18,37 +18,27 @@ from blotter.sources.tables import read_checked_reports, read_feed
 # buckets its updates touch.
 STORED_REPORTS_SCHEMA = T.StructType(RAW_REPORT_SCHEMA.fields + [T.StructField("published_at", T.TimestampType())])
 STORED_COLUMNS = STORED_REPORTS_SCHEMA.fieldNames()
-BUCKETS = 32
 
 
-def report_bucket(key: str = "dr_no", buckets: int = BUCKETS):
-    """The storage bucket of a report number."""
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
-def open_reports_table(spark: SparkSession, folder: str, path: str, buckets: int = BUCKETS) -> DataFrame:
+def open_reports_table(spark: SparkSession, folder: str, path: str) -> DataFrame:
     """The stored reports table at ``path``, created from both extracts when absent."""
     current = read_buckets(spark, path)
     if current is not None:
         return current
     initial = read_checked_reports(spark, folder).withColumn("published_at", F.lit(None).cast("timestamp"))
-    return write_buckets(initial.withColumn("bucket", report_bucket(buckets=buckets)), path)
+    buckets = buckets_for(initial.count())
+    return write_buckets(initial.withColumn("bucket", bucket_of("dr_no", buckets)), path, buckets=buckets)
 
 
-def apply_updates(spark: SparkSession, path: str, updates: DataFrame, buckets: int = BUCKETS) -> DataFrame:
+def apply_updates(spark: SparkSession, path: str, updates: DataFrame) -> DataFrame:
     """Merge ``updates`` into the stored table at ``path``, reading and writing only the buckets they touch.
 
     A merge that stops halfway changes nothing, and repeating one changes nothing more.
     """
-    fresh = updates.select(*STORED_COLUMNS).withColumn("bucket", report_bucket(buckets=buckets)).persist()
-    touched = [r.bucket for r in fresh.select("bucket").distinct().collect()]
-    if touched:
-        current = read_buckets(spark, path, touched)
-        rows = fresh.select(*STORED_COLUMNS)
-        merged = merge_latest(rows.limit(0) if current is None else current.select(*STORED_COLUMNS), rows)
-        write_buckets(merged.withColumn("bucket", report_bucket(buckets=buckets)), path, touched)
+    fresh = updates.select(*STORED_COLUMNS).persist()
+    table = merge_buckets(fresh, path, "dr_no", lambda held, rows: merge_latest(rows.limit(0) if held is None else held.select(*STORED_COLUMNS), rows))
     fresh.unpersist()
-    return read_buckets(spark, path)
+    return table
 
 
 def keyed_upsert(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:

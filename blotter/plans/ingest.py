@@ -14,8 +14,6 @@ from blotter.sources.csv import cast_by_name, export_report, read_csv, read_head
 from blotter.sources.tables import EXTRACTS, combine_extracts, extract_columns, read_checked_reports, read_reports
 
 TYPED_COLUMNS = TYPED_REPORT_SCHEMA.fieldNames()
-# Tasks, and so files, that share the reports of one year.
-FILES_PER_YEAR = 16
 
 
 def typed_reports(raw: DataFrame) -> DataFrame:
@@ -89,8 +87,8 @@ def store_typed_by_year(raw: DataFrame, out: str) -> DataFrame:
     A filter on ``report_year`` reads only those years' files.
     """
     typed = typed_reports(raw).withColumn("report_year", F.year("reported_at"))
-    spread = typed.repartition("report_year", F.pmod(F.xxhash64("incident_id"), F.lit(FILES_PER_YEAR)))
-    spread.write.mode("overwrite").partitionBy("report_year").parquet(out)
+    # Rebalancing splits large years over many tasks and files, by size.
+    typed.hint("rebalance", "report_year").write.mode("overwrite").partitionBy("report_year").parquet(out)
     schema = T.StructType([*TYPED_REPORT_SCHEMA.fields, T.StructField("report_year", T.IntegerType())])
     return raw.sparkSession.read.schema(schema).parquet(out)
 
@@ -106,13 +104,15 @@ def normalize_reports(spark: SparkSession, folder: str, out: str | None = None,
     return spark.read.schema(TYPED_REPORT_SCHEMA).parquet(out)
 
 
-def ingest_csv_extracts(spark: SparkSession, extracts: list[str], out: str) -> DataFrame:
+def ingest_csv_extracts(spark: SparkSession, extracts: list[str], out: str, line_breaks: bool = True) -> DataFrame:
     """Load headed CSV extracts into the typed table at ``out``, stored by report year.
 
     Columns are found by header, whatever their order, case and padding. The
-    headers of all extracts are checked before anything is stored.
+    headers of all extracts are checked before anything is stored. Where no
+    field holds a line break, ``line_breaks=False`` lets many tasks share a
+    large file; otherwise each file is read by one.
     """
-    raw = [cast_by_name(read_headed_csv(spark, path), RAW_REPORT_SCHEMA) for path in extracts]
+    raw = [cast_by_name(read_headed_csv(spark, path, line_breaks), RAW_REPORT_SCHEMA) for path in extracts]
     return store_typed_by_year(combine_extracts(*raw), out).select(*TYPED_COLUMNS)
 
 

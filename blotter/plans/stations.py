@@ -1,9 +1,8 @@
 """Distances from firearm reports to police stations.
 
-The station table is a fixed lookup of 21 rows. The assigned station joins by
-area through a broadcast hash join; nearest-station questions inline the
-stations as literals (after a bounded size check) so each report row measures
-all its distances in place, without a join or a shuffle of report rows.
+The station table is a small lookup. The assigned station joins by area through
+a broadcast hash join; nearest-station questions compare each report row with
+all stations in place, without a join or a shuffle of report rows.
 """
 
 from __future__ import annotations
@@ -13,8 +12,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions import geodesic_km, is_firearm, read_int
 from blotter.operators.joins import check_strategy, hinted_join
-from blotter.operators.nearest import (distance_to_own_site, k_nearest_sites, nearest_sites, ranked_site_lists, site_distances,
-                                       sites_within)
+from blotter.operators.nearest import k_nearest_sites, nearest_sites, ranked_site_lists, site_distances, sites_within
 from blotter.operators.quantiles import nearest_rank_percentiles
 from blotter.plans.common import firearm_rows, with_report_date
 from blotter.sources.tables import read_reports, read_stations, read_table
@@ -188,18 +186,15 @@ def nearest_station_by_division(spark: SparkSession, folder: str) -> DataFrame:
 def assigned_and_nearest(reports: DataFrame, stations: DataFrame) -> DataFrame:
     """Firearm rows with a matching station: assigned and nearest precinct and distance.
 
-    Both distances come from the same expression over the same inlined
-    stations, so ``nearest_km <= assigned_km`` holds exactly.
+    Both distances come from the same formula over the same coordinates, so
+    ``nearest_km <= assigned_km`` holds exactly.
     """
-    rows = ranked_site_lists(firearm_points(reports).withColumn("area_int", read_int("area")), stations)
-    rows = rows.withColumn("_mine", distance_to_own_site(stations, "area_int")).where(F.col("_mine").isNotNull())
+    rows = assigned_stations(firearm_points(reports), stations)
+    rows = ranked_site_lists(rows.withColumn("assigned_km", geodesic_km("lat", "lon", "station_lat", "station_lon")), stations)
+    nearest = F.col("ranked")[0]
     return rows.select(
-        "dr_no",
-        F.col("_mine.precinct").alias("assigned_precinct"),
-        F.col("_mine.division").alias("assigned_division"),
-        F.col("_mine.distance_km").alias("assigned_km"),
-        F.col("ranked")[0]["precinct"].alias("nearest_precinct"),
-        F.col("ranked")[0]["distance_km"].alias("nearest_km"),
+        "dr_no", F.col("precinct").alias("assigned_precinct"), F.col("division").alias("assigned_division"), "assigned_km",
+        nearest["precinct"].alias("nearest_precinct"), nearest["distance_km"].alias("nearest_km"),
     ).withColumn("is_nearest", F.col("assigned_km") == F.col("nearest_km"))
 
 

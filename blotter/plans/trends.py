@@ -1,11 +1,12 @@
-"""Trends in monthly report counts per area: a straight-line fit and a next-month forecast."""
+"""Trends in report counts per area: a straight-line fit, a next-month forecast, and weeks with far more reports than before."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.plans.common import with_area, with_report_date
+from blotter.plans.ingest import typed_reports
 from blotter.sources.tables import read_reports
 
 # Months are numbered from January 2010 (month 0).
@@ -71,3 +72,38 @@ def forecast_next_month(series: DataFrame, half_life: float = 12.0) -> DataFrame
 def area_count_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast of next month's report count per area, for staffing."""
     return forecast_next_month(monthly_series(read_reports(spark, folder)))
+
+
+# Weeks that a count is compared with, the fewest reports that can make a surge, and how many spreads above the mean it starts.
+WEEKS_BEFORE = 52
+LEAST_REPORTS = 3
+SPREADS = 3
+
+
+def surge_weeks(reports: DataFrame) -> DataFrame:
+    """Weeks in which an area had far more reports of an offence than in the 52 weeks before.
+
+    ``reports`` has incident_id, reported_at, area and crime_code. Copies of a
+    report count once. Weeks begin on Monday; a week without reports counts 0.
+    The mean and spread are compared as whole numbers, so no rounding decides.
+    """
+    day = F.to_date("reported_at")
+    rows = reports.where(day.isNotNull() & F.col("area").isNotNull()).select(
+        "area", "crime_code", "incident_id", F.to_date(F.date_trunc("week", day)).alias("week_start"))
+    counts = (rows.groupBy("area", "crime_code", "week_start").agg(F.count_distinct("incident_id").alias("reports"))
+              .withColumn("week", F.expr("datediff(week_start, DATE'1970-01-05') div 7")))
+    year = Window.partitionBy("area", "crime_code").orderBy("week").rangeBetween(-WEEKS_BEFORE, -1)
+    total, squares = (F.coalesce(F.sum(c).over(year), F.lit(0)) for c in ("reports", F.col("reports") * F.col("reports")))
+    compared = counts.withColumns({"total": total, "squares": squares})
+    first = rows.agg(F.min("week_start").alias("first_week"))
+    above = WEEKS_BEFORE * F.col("reports") - F.col("total")
+    spread = WEEKS_BEFORE * F.col("squares") - F.col("total") * F.col("total")
+    return (compared.where((F.col("reports") >= LEAST_REPORTS) & (above > 0) & (above * above > SPREADS * SPREADS * spread))
+            .join(first, F.datediff("week_start", "first_week") >= 7 * WEEKS_BEFORE)
+            .select("area", "crime_code", "week_start", "reports", (F.col("total") / WEEKS_BEFORE).alias("expected"),
+                    (F.sqrt(spread) / WEEKS_BEFORE).alias("spread")))
+
+
+def weekly_surge_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Weeks with far more reports of an offence in an area than the year before, to warn of crime waves early."""
+    return surge_weeks(typed_reports(read_reports(spark, folder)))

@@ -100,6 +100,7 @@ REPORTS = {
     "approx_distinct_locations_by_area": hotspots.approx_distinct_locations_by_area,
     "monthly_trend_fit": trends.monthly_trend_fit,
     "area_count_forecast": trends.area_count_forecast,
+    "weekly_surge_alerts": trends.weekly_surge_alerts,
     "report_entry": runner.report_entry,
     "firearm_share_by_premise": profiles.firearm_share_by_premise,
     "victim_sex_by_area_year": profiles.victim_sex_by_area_year,

@@ -49,23 +49,45 @@ def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name).select(*RAW_REPORT_SCHEMA.fieldNames())
 
 
+def columns_by_name(files: DataFrame) -> dict[str, tuple[int, T.StructField]]:
+    """Position and field of each column, by trimmed lower-case name."""
+    return {f.name.strip().lower(): (i + 1, f) for i, f in enumerate(files.schema.fields)}
+
+
 def extract_columns(spark: SparkSession, folder: str, name: str) -> dict[str, tuple[int, T.StructField]]:
     """Position and field of each column in an extract's file, by trimmed lower-case name; reads no rows."""
-    fields = spark.read.parquet(table_path(folder, name)).schema.fields
-    return {f.name.strip().lower(): (i + 1, f) for i, f in enumerate(fields)}
+    return columns_by_name(spark.read.parquet(table_path(folder, name)))
 
 
-def read_checked_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """As read_extract, for ingest: headers may be padded or in another case, but a missing column
-    or one of another type raises, instead of giving nulls."""
-    found = extract_columns(spark, folder, name)
+def written_schema(found: dict[str, tuple[int, T.StructField]], name: str) -> T.StructType:
+    """The 28 report columns as a file names them; a missing column or one of another type raises."""
     bad = [n for n, kind in RAW_REPORT_COLUMNS if n not in found or found[n][1].dataType != kind]
     if bad:
         raise ValueError(f"{name} does not match the expected raw schema: {', '.join(bad)}")
-    schema = T.StructType([T.StructField(found[n][1].name, kind) for n, kind in RAW_REPORT_COLUMNS])
+    return T.StructType([T.StructField(found[n][1].name, kind) for n, kind in RAW_REPORT_COLUMNS])
+
+
+def read_checked_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """As read_extract, for ingest: headers may be padded or in another case, but a missing column
+    or one of another type raises, instead of giving nulls."""
+    schema = written_schema(extract_columns(spark, folder, name), name)
     return spark.read.schema(schema).parquet(table_path(folder, name)).toDF(*RAW_REPORT_SCHEMA.fieldNames())
 
 
+def read_report_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The rows of single Parquet files that may each write their headers in their own way.
+
+    Every file's columns are checked. Files with the same headers are read together.
+    """
+    alike: dict[tuple[str, ...], list[str]] = {}
+    for path in paths:
+        alike.setdefault(tuple(written_schema(columns_by_name(spark.read.parquet(path)), path).fieldNames()), []).append(path)
+    kinds = [kind for _, kind in RAW_REPORT_COLUMNS]
+    return combine_extracts(*[
+        spark.read.schema(T.StructType([T.StructField(n, k) for n, k in zip(names, kinds)])).parquet(*files).toDF(*RAW_REPORT_SCHEMA.fieldNames())
+        for names, files in alike.items()])
+
+
 def read_checked_reports(spark: SparkSession, folder: str) -> DataFrame:
     """All rows of both extracts, after checking the columns of both."""
     return combine_extracts(*[read_checked_extract(spark, folder, name) for name in EXTRACTS])

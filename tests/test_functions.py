@@ -30,10 +30,10 @@ def values(spark, rows, schema, expr):
 def test_report_time_clock_and_bad_text(spark):
     texts = ["03/09/2015 12:00:00 AM", "03/09/2015 12:00:00 PM", "03/09/2015 01:30:15 PM", "junk", "",
              None, "N/A", "2015-03-09", "00/00/0000 12:00:00 AM", "02/30/2015 01:00:00 AM", "3/9/2015 01:00:00 AM",
-             "03/09/2015 13:00:00 PM"]
+             "03/09/2015 13:00:00 PM", "03/09/2015 10:10:60 AM", "03/09/2015 10:60:00 AM", "03/09/0000 10:10:00 AM"]
     got = values(spark, [(t,) for t in texts], "t string", parse_report_time("t"))
     assert got[:3] == [dt.datetime(2015, 3, 9, 0, 0), dt.datetime(2015, 3, 9, 12, 0), dt.datetime(2015, 3, 9, 13, 30, 15)]
-    assert got[3:] == [None] * 9
+    assert got[3:] == [None] * 12
 
 
 def test_report_time_type_is_timestamp_ntz(spark):

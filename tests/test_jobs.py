@@ -11,6 +11,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from blotter.plans import feed, hotspots, income, ingest, monthly, runner, stations, trends
 from blotter.plans.assessment import run_assessment
@@ -245,14 +246,17 @@ def test_quarantine_writes_both_tables(spark, odd, scratch):
     assert Counter(map(tuple, clean.collect())) == Counter(map(tuple, want.collect()))
 
 
-def test_merge_rewrites_only_touched_buckets(spark, odd, scratch):
+def test_merge_rewrites_only_touched_buckets(spark, odd, scratch, monkeypatch):
+    monkeypatch.setattr(store, "BUCKET_ROWS", 100)
     table = f"{scratch}/reports"
     feed.open_reports_table(spark, odd, table)
-    _, before = store.current_parts(spark, table)
+    before = store.current_parts(spark, table)
+    assert before.buckets > 5
+    buckets, before = before.buckets, before.parts
     one = spark.read.parquet(f"{odd}/report_updates.parquet").limit(1)
-    bucket = one.select(feed.report_bucket().alias("b")).collect()[0].b
+    bucket = one.select(store.bucket_of("dr_no", buckets).alias("b")).collect()[0].b
     feed.apply_updates(spark, table, one)
-    _, after = store.current_parts(spark, table)
+    after = store.current_parts(spark, table).parts
     assert {b for b in before | after if before.get(b) != after.get(b)} == {bucket}
     dr_no = one.collect()[0].dr_no
     rows = store.read_buckets(spark, table).where(F.col("dr_no") == dr_no).collect()
@@ -275,7 +279,51 @@ def test_merge_that_stops_halfway_loses_nothing(spark, odd, scratch, monkeypatch
     assert Counter(map(tuple, store.read_buckets(spark, table).collect())) == before
     again = feed.apply_updates(spark, table, updates).select(*RAW_REPORT_SCHEMA.fieldNames())
     assert Counter(map(tuple, again.collect())) == want
-    assert len(glob.glob(f"{table}/data/part=*/bucket=*/*.parquet")) <= 3 * feed.BUCKETS * store.FILES_PER_BUCKET
+
+
+def test_buckets_split_as_the_table_grows(spark, scratch, monkeypatch):
+    monkeypatch.setattr(store, "BUCKET_ROWS", 50)
+
+    def add(low, high):
+        rows = spark.range(low, high).withColumnRenamed("id", "key")
+        return store.merge_buckets(rows, f"{scratch}/t", "key", lambda held, new: new if held is None else held.unionByName(new).distinct())
+
+    sizes = []
+    for low, high in ((0, 40), (40, 300), (300, 301), (301, 302), (0, 10)):
+        table = add(low, high)
+        now = store.current_parts(spark, f"{scratch}/t")
+        sizes.append(now.buckets)
+        assert sum(now.rows.values()) == table.count()
+        assert table.where(F.col("bucket") != store.bucket_of("key", now.buckets)).isEmpty()
+    assert sorted(r.key for r in table.collect()) == list(range(302))
+    assert sizes[0] == 1 and sizes == sorted(sizes) and sizes[-1] == 7
+
+
+@pytest.mark.parametrize("before", [1, 2, 3, 6, 8])
+def test_new_buckets_take_rows_of_split_ones_only(spark, before):
+    for after in (before + 1, before + 2, 2 * before + 1):
+        keys = spark.range(2000).select(store.bucket_of("id", before).alias("a"), store.bucket_of("id", after).alias("b"))
+        moved = {r.a for r in keys.where("a <> b").distinct().collect()}
+        assert moved == store.split_buckets(before, after)
+
+
+def test_replaced_files_go_after_their_time(spark, scratch):
+    def files():
+        return {f for f in glob.glob(f"{scratch}/t/**/*.parquet", recursive=True) if os.path.isfile(f)}
+
+    rows = spark.range(10).withColumn("bucket", F.lit(0))
+    store.write_buckets(rows, f"{scratch}/t")
+    first = files()
+    table = store.write_buckets(rows.where("id < 5"), f"{scratch}/t")
+    assert first < files()
+    store.remove_replaced(spark, keep_seconds=0)
+    assert not first & files() and table.count() == 5
+    # Files of another run are not this run's to remove.
+    store._written.clear()
+    before = files()
+    store.write_buckets(rows, f"{scratch}/t")
+    store.remove_replaced(spark, keep_seconds=0)
+    assert before < files()
 
 
 def test_command_line_runs_a_report(data_dir, scratch):
@@ -331,3 +379,22 @@ def test_assessment_checks_all_columns_before_it_stores_anything(spark, odd, scr
     with pytest.raises(ValueError, match="prec"):
         run_assessment(spark, files, f"{scratch}/out")
     assert not os.path.exists(f"{scratch}/out")
+
+
+def test_assessment_from_the_command_line_runs_every_strategy_asked_for(spark, odd, scratch):
+    import subprocess
+    import sys
+    for name in (*EXTRACTS, "geocode", "income_by_zip", "police_stations"):
+        write_csv(spark.read.parquet(f"{odd}/{name}.parquet"), f"{scratch}/raw/{name}")
+    env = dict(os.environ, PYTHONPATH=os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    command = [sys.executable, "-m", "blotter", "assessment", "--raw", f"{scratch}/raw", "--out", f"{scratch}/out", "--master", "local[4]", "--strategies"]
+    refused = subprocess.run([*command, "bogus"], env=env, capture_output=True, text=True, timeout=300)
+    assert refused.returncode and "bogus" in refused.stderr and not os.path.exists(f"{scratch}/out")
+    done = subprocess.run([*command, "merge"], env=env, capture_output=True, text=True, timeout=600)
+    assert done.returncode == 0, done.stderr[-2000:]
+    by_year = [read_csv(spark, f"{scratch}/out/assigned_station_by_year{end}", T.StructType.fromDDL("year int, avg_distance_km double, incidents long"))
+               for end in ("", "-merge")]
+    rows = [[(r.year, round(r.avg_distance_km, 6), r.incidents) for r in df.collect()] for df in by_year]
+    assert rows[0] and rows[0] == rows[1]
+    names = {r.name for r in read_metrics(spark, f"{scratch}/out/metrics").collect()}
+    assert len(names) == 14 and {"day_parts", "descent_lowest_income merge"} <= names

@@ -164,23 +164,25 @@ def test_history_late_version_splits_interval(spark):
     assert sorted((r.valid_from, r.valid_to) for r in other_order.collect()) == [(a, b) for a, b, _ in rows]
 
 
-@pytest.mark.parametrize("inline", [100, 2000])
-def test_nearest_search_of_600_sites_matches_brute_force_in_the_row_and_on_the_grid(spark, monkeypatch, inline):
-    from blotter.operators import nearest
-    from blotter.operators.nearest import _candidates, collect_sites
-    monkeypatch.setattr(nearest, "MAX_INLINE_SITES", inline)
+def degrees_east(lon):
+    """The same meridian as a longitude from -180 to 180."""
+    return round((lon + 180) % 360 - 180, 4)
+
+
+@pytest.mark.parametrize("west", [-118.7, 179.6])
+@pytest.mark.parametrize("n_sites", [40, 600])
+def test_nearest_search_matches_brute_force_for_few_and_many_sites(spark, n_sites, west):
     random.seed(11)
-    n_sites = 600
-    site_rows = [(i, f"D{i}", round(33.7 + random.random() * 0.7, 4), round(-118.7 + random.random() * 0.7, 4))
+    site_rows = [(i, f"D{i}", round(33.7 + random.random() * 0.7, 4), degrees_east(west + random.random() * 0.7))
                  for i in range(n_sites)]
     site_rows.append((n_sites + 1, "NOWHERE", None, None))
     site_rows.append((n_sites, "TWIN", site_rows[0][2], site_rows[0][3]))  # a site sharing a place, for ties
     sites = stations(spark, site_rows)
-    pt_rows = [(i, round(33.6 + random.random() * 0.9, 4), round(-118.8 + random.random() * 0.9, 4)) for i in range(150)]
+    pt_rows = [(i, round(33.6 + random.random() * 0.9, 4), degrees_east(west - 0.1 + random.random() * 0.9)) for i in range(150)]
     pt_rows += [(1000, site_rows[0][2], site_rows[0][3])] * 3 + [(2000, 0.0, 0.0), (3000, None, 1.0)]
     pts = spark.createDataFrame(pt_rows, "dr_no bigint, lat double, lon double")
-    every = _candidates(pts.where("lat is not null"), collect_sites(sites), "lat", "lon").select(
-        "dr_no", "lat", "lon", F.col("_s.precinct").alias("p"), F.col("_d").alias("d")).collect()
+    every = site_distances(pts.where("lat is not null"), sites).select(
+        "dr_no", "lat", "lon", F.col("precinct").alias("p"), F.col("distance_km").alias("d")).collect()
     brute = {}
     for r in every:
         brute.setdefault((r.dr_no, r.lat, r.lon), set()).add((r.d, r.p))

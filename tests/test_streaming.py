@@ -139,3 +139,21 @@ def test_ingest_resumes_without_loss_or_repeats(spark, odd, scratch):
     assert want.exceptAll(got).count() == 0 and got.exceptAll(want).count() == 0
     # A third run with nothing new adds nothing.
     assert ingest_landing(spark, landing, out, ck).count() == got.count()
+
+
+def test_ingest_reads_each_file_by_its_own_headers(spark, odd, scratch):
+    landing = f"{scratch}/landing"
+    main, recent = (spark.read.parquet(f"{odd}/{name}.parquet") for name in ("crime_reports", "crime_reports_recent"))
+    main.coalesce(1).write.parquet(landing)
+    # Made-up headers: padded, in capitals and in reverse order.
+    recent.select(*reversed(recent.columns)).toDF(*[f" {c.upper()} " for c in reversed(recent.columns)]).coalesce(1).write.mode("append").parquet(landing)
+    got = ingest_landing(spark, landing, f"{scratch}/typed", f"{scratch}/ck")
+    want = typed_reports(read_reports(spark, odd))
+    assert want.exceptAll(got).count() == 0 and got.exceptAll(want).count() == 0
+
+
+def test_history_of_an_empty_feed_is_empty(spark, odd, scratch):
+    feed = spark.read.parquet(f"{odd}/report_updates.parquet")
+    feed.limit(0).write.parquet(f"{scratch}/feed")
+    got = fs.history_stream(spark, f"{scratch}/feed", f"{scratch}/history", f"{scratch}/ck")
+    assert got.count() == 0 and got.columns == ["dr_no", "status", "area", "valid_from", "valid_to", "is_current"]
