@@ -13,16 +13,18 @@ their rank among pieces of the same length.
 from __future__ import annotations
 
 import functools
+import itertools
 import os
-import re
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from blotter.llm.common import cut, read_table, values
@@ -35,11 +37,28 @@ MIDDLES = 16
 ROUNDS = 300
 SALTS = 64
 KNOWN_WORDS = 400_000
-JOINED_WORDS = 200
-# Special tokens, and signs that Python but not the tokeniser takes for white space.
-ODD = re.compile("<\\||[\x1c-\x1f]")
+TEXTS = 256
+# Strings that the tokeniser treats in their own way: special tokens, and signs that Python but not the tokeniser takes for white space.
+ODD = ("<|", "\x1c", "\x1d", "\x1e", "\x1f")
 # Letters, then signs: the tokeniser splits such a word into at most these two parts.
-SIMPLE = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([.,;:!?|&%*#$]*)")
+SIGNS = ".,;:!?|&%*#$"
+SIMPLE = f"^[A-Za-zÀ-ÖØ-öø-ÿ]*[{SIGNS}]*$"
+IS_SIGN = np.isin(np.arange(256), np.frombuffer(SIGNS.encode(), np.uint8))
+
+
+def byte_letters() -> dict[str, int]:
+    """The letter that stands for each byte in a byte-level vocabulary: itself if printable, else the next free one from 256 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + n): b for n, b in enumerate(others)}
+
+
+def fast_encoding(vocabulary: dict[str, int]) -> Encoding:
+    """The same merges by ids, which count up in the order of merging; a zero byte stands for the end of a word."""
+    letters = byte_letters()
+    ranks = {bytes(letters[c] for c in token.removesuffix("</w>")) + b"\0" * token.endswith("</w>"): i
+             for token, i in vocabulary.items() if not token.startswith("<|")}
+    return Encoding("words", pat_str="[^\0 ]+\0", mergeable_ranks=ranks, special_tokens={})
 
 
 class Encoder:
@@ -50,34 +69,43 @@ class Encoder:
         vocabulary = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.fast = fast_encoding(vocabulary)
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
-    def ids(self, text: str) -> bytes:
-        if ODD.search(text):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        words = text.split()
-        if new := [w for w in set(words) if w not in self.known]:
+    def ids(self, texts: list[str]) -> Iterator[bytes]:
+        """Each text's ids; new words of all texts are encoded together."""
+        odd = [any(sign in text for sign in ODD) for text in texts]
+        split = [[] if o else text.split() for o, text in zip(odd, texts)]
+        if new := set().union(*split).difference(self.known):
             if len(self.known) > KNOWN_WORDS:
-                self.known, self.older, new = {}, self.known, set(words)
+                self.known, self.older, new = {}, self.known, set().union(*split)
             self.known.update((w, self.older[w]) for w in new if w in self.older)
-            self.learn([w for w in new if w not in self.older])
-        return b"".join(map(self.known.__getitem__, words))
+            self.learn(list(new.difference(self.known)))
+        for text, words, o in zip(texts, split, odd):
+            if o:
+                yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            else:
+                yield b"".join(map(self.known.__getitem__, words))
 
     def learn(self, words: list[str]) -> None:
-        """Encode words, simple ones many at a time; tokens that end a part of a word tell where to cut."""
-        parts = [sum(map(bool, m.groups())) if (m := SIMPLE.fullmatch(w)) else 0 for w in words]
-        simple = [(w, n) for w, n in zip(words, parts) if n]
-        groups = [simple[i:i + JOINED_WORDS] for i in range(0, len(simple), JOINED_WORDS)]
-        texts = [" ".join(w for w, _ in g) for g in groups] + [w for w, n in zip(words, parts) if not n]
-        found = [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        for group, ids in zip(groups, found):
-            stops = np.flatnonzero(self.ends[ids])[np.cumsum([n for _, n in group]) - 1] + 1
-            start, data = 0, ids.tobytes()
-            for (word, _), stop in zip(group, (4 * stops).tolist()):
-                self.known[word] = data[start:stop]
-                start = stop
-        self.known.update((w, ids.tobytes()) for w, ids in zip(texts[len(groups):], found[len(groups):]))
+        """Encode words, simple ones all at once; tokens that end a part of a word tell where to cut."""
+        is_simple = pc.match_substring_regex(pa.array(words, pa.string()), SIMPLE).to_pylist()
+        simple = [w for w, s in zip(words, is_simple) if s]
+        others = [w for w, s in zip(words, is_simple) if not s]
+        if simple:
+            letters = np.frombuffer((" ".join(simple).lower() + " ").encode(), np.uint8)
+            blank, sign = letters == 32, IS_SIGN[letters]
+            # A part ends before each blank, and where signs follow letters.
+            ends, seams = np.flatnonzero(blank), np.flatnonzero(sign[1:] & ~sign[:-1] & ~blank[:-1]) + 1
+            marked = np.insert(letters, np.concatenate([ends, seams]), 0).tobytes().decode()
+            parts = 1 + np.bincount(np.searchsorted(ends, seams), minlength=len(simple))
+            ids = self.fast.encode_to_numpy(marked, disallowed_special=()).astype("<u4")
+            stops = (4 * (np.flatnonzero(self.ends[ids])[np.cumsum(parts) - 1] + 1)).tolist()
+            data = ids.tobytes()
+            self.known.update((w, data[start:stop]) for w, start, stop in zip(simple, [0, *stops], stops))
+        found = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(others, found))
 
 
 @functools.cache
@@ -104,9 +132,10 @@ def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer).ids
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), values(batch.column(1))):
-                data = encode(text.decode("utf-8", "replace")) + end
+            rows, texts = [], (text.decode("utf-8", "replace") for text in values(batch.column(1)))
+            encoded = itertools.chain.from_iterable(map(encode, iter(lambda: list(itertools.islice(texts, TEXTS)), [])))
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoded):
+                data = ids + end
                 for start in range(0, len(data), 4 * window):
                     piece, parts, at = memoryview(data)[start:start + 4 * window], [], 0
                     for size in powers(len(piece) // 4):

@@ -29,8 +29,19 @@ def padding(total):
 def test_encoder_agrees_with_the_tokenizer_on_whole_texts(tokenizer_path):
     rng, encoder, plain = random.Random(2), Encoder(tokenizer_path), Tokenizer.from_file(tokenizer_path)
     texts = [t or "" for t in ODD] + [sentence(rng, vocabulary(2) + ["Don't", "x.y,z", "123", "Été"], 50) for _ in range(20)]
-    for text in texts:
-        assert np.frombuffer(encoder.ids(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+    for text, ids in zip(texts, encoder.ids(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
+def test_encoder_agrees_on_every_kind_of_word(tokenizer_path):
+    rng, encoder, plain = random.Random(4), Encoder(tokenizer_path), Tokenizer.from_file(tokenizer_path)
+    letters = "abcdefghijklmnopqrstuvwxyzABCXYZéÉñßÿÀ"
+    words = ["".join(rng.choice(letters) for _ in range(rng.randint(0, 12))) + "".join(rng.choice(".,;!|$") for _ in range(rng.choice([0, 0, 1, 3])))
+             for _ in range(20_000)] + ["don't", "x1", "2024", "a.b", "日本", "Σ", "İ", "\x00a", "a\x00"]
+    words = sorted({w for w in words if w})
+    encoder.learn(words)
+    for word, found in zip(words, plain.encode_batch_fast(words, add_special_tokens=False)):
+        assert np.frombuffer(encoder.known[word], "<u4").tolist() == found.ids
 
 
 def test_packing_places_every_token_once(spark, tokenizer_path):
