@@ -43,6 +43,10 @@ UNSPACED = re.compile(rb"\xe0[\xb8-\xbf][\x80-\xbf]|\xe1[\x80-\x82\x9e\x9f][\x80
                       rb"\xef(?:[\xa4-\xab][\x80-\xbf]|\xbd[\xa6-\xbf]|\xbe[\x80-\x9f])|\xf0[\xa0-\xb3][\x80-\xbf]{2}")
 
 
+# Where a line or sentence ends, full-width signs included.
+SENTENCE_END = re.compile("[\n\r.!?]|。|！|？".encode())
+
+
 def words(text: bytes) -> list[bytes]:
     """Words in lower case; signs separate them, and each character of a script without spaces is one."""
     text = text.lower().translate(SIGNS)
@@ -245,21 +249,33 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     return docs.sparkSession.createDataFrame([], schema) if result is None else result
 
 
+def stands_alone(text: bytes, items: Items, item: int) -> bool:
+    """Whether an item makes up a whole line or sentence of a text."""
+    start = items.starts[item]
+    own = items.symbols[start:start + items.lengths[item]].tolist()
+    return any([items.vocabulary.get(w, 0) for w in words(sentence)] == own for sentence in SENTENCE_END.split(text))
+
+
 def free_of(text: Column, items: Items) -> Column:
-    """True for each text that holds none of the items."""
+    """True for each text that holds none of the items; short ones count only where they stand alone."""
 
     @F.arrow_udf("boolean")
     def free(texts: pa.Array) -> pa.Array:
         clean = np.ones(len(texts), bool)
         for start in range(0, len(texts), DOCS_AT_ONCE):
-            clean[[start + t for t, *_ in matches(list(values(texts.slice(start, DOCS_AT_ONCE))), items)]] = False
+            part = list(values(texts.slice(start, DOCS_AT_ONCE)))
+            clean[[start + t for t, i, *_ in matches(part, items) if items.lengths[i] >= MIN_WORDS or stands_alone(part[t], items, i)]] = False
         return pa.array(clean)
 
     return free(text)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
-    """The input's rows and columns, without rows whose text holds a benchmark item; ids play no part."""
+    """The input's rows and columns, without rows whose text holds a benchmark item; ids play no part.
+
+    An item of fewer than MIN_WORDS words, such as "yes", is no sign of a copied
+    benchmark within a sentence; it counts only as a whole line or sentence.
+    """
     for items in indexed_items(benchmark):
         docs = docs.where(free_of(F.col(text_col), items))
     return docs

@@ -45,13 +45,19 @@ FURNITURE = re.compile(
     r"respond|disqus|discussion|sidebar|side|widgets?|menu\w*|nav\w*|breadcrumbs?|foot\w*|masthead|topbar|toolbar|header|share\w*|"
     r"social|related|recommend\w*|newsletter|subscribe|signup|login|search|popup|modal|overlay|pagination|pager|tags|"
     r"copyright|complementary|contentinfo|dialog|form)(?=$|[\s_-])", re.I)
+# Names that begin like this hold nothing of an article, whatever else they say or hold.
+UNWANTED = re.compile(
+    r"(?:^|\s)(?:(?:ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|gdpr|comments?|commentlist|replies|respond|disqus|related|"
+    r"recommend\w*|newsletter|subscribe|popup|modal)(?=$|[\s_-])|sidebar(?=$|\s))", re.I)
 # Parts that say what a layout has or lacks, not what the element is.
-LAYOUT = re.compile(r"(?:^|(?<=[\s_-]))(?:has|no|with|without)[_-]\S+", re.I)
+LAYOUT = re.compile(r"(?:^|(?<=[\s_-]))(?:has|no|with|without)[_-]\S+|\S+[_-](?:open|closed|enabled|disabled)(?=$|\s)", re.I)
+UNREAD = re.compile(r"<(script|style|template|noscript)\b.*?</\1", re.I | re.S)
+ARTICLE_ENDS = re.compile(r"<(/?)article\b", re.I)
 ARTICLE = re.compile(r"(?:^|[\s_-])(?:article\w*|content|main|post|entry|story|body|text|prose)(?=$|[\s_-])", re.I)
 
 FOLLOWS, SIBLINGS = 0.6, 0.6
 # What each element around a block adds to the cost of calling it content. Forms may span a whole page.
-LANDMARK_COST, NAME_COST, FORM_COST = 8.0, 3.0, 1.0
+LANDMARK_COST, UNWANTED_COST, NAME_COST, FORM_COST = 8.0, 8.0, 3.0, 1.0
 
 
 @dataclass
@@ -66,6 +72,22 @@ class Block:
     content: bool
 
 
+def letters(part: str) -> int:
+    """About how much text a piece of a page has."""
+    return sum(map(len, TAG.sub(" ", UNREAD.sub(" ", part)).split()))
+
+
+def holds_most(page: str, at: int) -> bool:
+    """Whether the article element opened before ``at`` has more than half of the page's text."""
+    depth, end = 1, len(page)
+    for match in ARTICLE_ENDS.finditer(page, at):
+        depth += -1 if match[1] else 1
+        if not depth:
+            end = match.start()
+            break
+    return 2 * letters(page[at:end]) > letters(page)
+
+
 def blocks(page: str) -> list[Block]:
     """The page's non-empty text blocks in order, without those inside dropped or hidden elements."""
     found: list[Block] = []
@@ -136,22 +158,24 @@ def blocks(page: str) -> list[Block]:
         top = stack[-1]
         number += 1
         dropped, furniture, content = top[2] or tag in DROPPED, top[3], top[4]
-        if tag in CONTENT and (tag == "main" or not any(e[0] in CONTENT or e[0] in LANDMARKS for e in stack)):
-            # The page's own article, whatever wraps it; those within articles and landmarks are comments and teasers.
+        if furniture and tag in CONTENT and (tag == "main" or not any(e[0] in CONTENT or e[0] in LANDMARKS for e in stack)
+                                             and holds_most(page, at)):
+            # The page's own article, whatever wraps it; others within furniture are comments and teasers.
             furniture = 0.0
         own = 0.0
         if attributes:
             dropped = dropped or HIDDEN.search(attributes) is not None
             names = LAYOUT.sub("", " ".join(a or b or c for a, b, c in NAMES.findall(attributes)))
             if names:
-                own += NAME_COST * (FURNITURE.search(names) is not None and tag not in ("body", "html"))
+                if tag not in ("body", "html"):
+                    own += UNWANTED_COST if UNWANTED.search(names) else NAME_COST if FURNITURE.search(names) else 0.0
                 content = content or ARTICLE.search(names) is not None
         if tag in LANDMARKS or tag == "header" and not content:
             own += LANDMARK_COST
         own += FORM_COST * (tag == "form")
         # Furniture within an article is no part of it.
-        content = (content or tag in CONTENT) and not own
         furniture += own
+        content = (content or tag in CONTENT) and not own and furniture < UNWANTED_COST
         inline = tag in INLINE
         stack.append((tag, number, dropped, furniture, content, top[5] if inline else number, top[6] if inline else tag))
         links += tag == "a"
@@ -246,7 +270,10 @@ def main_text(page: str) -> str:
 
 
 def extract(page: Column) -> Column:
-    """Main text of each page; empty where the page is null, empty or has none."""
+    """Main text of each page; empty where the page is null, empty or has none.
+
+    A page is read as a whole, however long. Pages that repeat give equal texts.
+    """
 
     @F.arrow_udf("string")
     def text(pages: pa.Array) -> pa.Array:

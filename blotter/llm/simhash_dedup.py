@@ -27,6 +27,8 @@ MAX_BITS = 4
 SEED = 42
 PAIRED = 0x5555555555555555
 CROWDED = 4096
+# Fingerprints that a cell should hold on average, at most.
+CELL_ROWS = 64
 FOLD_PAIRS = 200_000
 
 
@@ -140,6 +142,11 @@ def compare(cell: np.ndarray, at: np.ndarray, bits: np.ndarray, max_bits: int, l
             labels.add(at[near], at[near + shift])
 
 
+def groups_for(fingerprints: int, max_bits: int) -> int:
+    """So many segment groups that a cell holds few of the fingerprints, whatever their number."""
+    return next(g for g in itertools.count(max_bits + 2) if fingerprints <= CELL_ROWS * 2 ** (48 * (g - max_bits) / g))
+
+
 def fingerprint_links(distinct: DataFrame, max_bits: int = MAX_BITS, groups: int | None = None) -> DataFrame:
     """Edges (a, b) that connect, directly or over others, all fingerprints within ``max_bits`` bits.
 
@@ -147,7 +154,7 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = MAX_BITS, groups: int
     ``groups`` mean more cells per fingerprint and fewer fingerprints per cell;
     the links are the same for any number above ``max_bits``.
     """
-    masks = choices(max_bits, groups or max_bits + 2)
+    masks = choices(max_bits, groups or groups_for(distinct.count(), max_bits))
     # Bit counts per segment as in embed(), by bit operations, which cannot overflow a signed number.
     low, high = F.col("fingerprint").bitwiseAND(F.lit(PAIRED)), F.shiftrightunsigned("fingerprint", 1).bitwiseAND(F.lit(PAIRED))
     counts = low.bitwiseXOR(high).bitwiseOR(F.shiftleft(low.bitwiseAND(high), 1))

@@ -172,7 +172,9 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
     row marked last they cover all of it, and intact tells whether the digest
     is the one the record states. An empty payload gives one empty chunk.
     """
-    names = archives.select("archive").repartition("archive")
+    # One task for each archive; left to itself, Spark would give so short a list to a single one.
+    names = archives.select("archive")
+    names = names.repartition(max(1, names.count()))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)

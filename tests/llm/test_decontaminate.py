@@ -83,7 +83,9 @@ def test_short_items_and_text_without_spaces(spark):
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     got = {(r.doc_id, r.item_id, r.edits) for r in benchmark_matches(documents(spark, rows), benchmark).collect()}
     assert got == {(1, 1, 0), (1, 5, 0), (2, 5, 0), (3, 2, 2), (4, 3, 0), (5, 4, 0)}
-    assert sorted(r.doc_id for r in drop_contaminated(documents(spark, rows), benchmark).collect()) == [6, 7, 8, 9]
+    # Short items drop a document only as a whole line or sentence.
+    rows += [(10, "First line\nZygote!\nlast line"), (11, "What is it? Zygote"), (12, "Capital of Peru?")]
+    assert sorted(r.doc_id for r in drop_contaminated(documents(spark, rows), benchmark).collect()) == [1, 2, 5, 6, 7, 8, 9]
 
 
 def test_fewest_edits_equals_the_plain_table():

@@ -38,6 +38,15 @@ PAGES = {
     "layout with a sidebar": (f"<div class='layout has-sidebar'><div><p>{LONG}</p></div><div class=sidebar><p>{LONG}</p></div></div>", LONG_TEXT),
     "article in furniture": (f"<div class=sidebar-layout><div class=widgets><article><p>{LONG}</p></article></div></div>", LONG_TEXT),
     "content in furniture": (f"<div class=header-wrap><div class=content><p>{LONG}</p></div></div>", LONG_TEXT),
+    "comments as articles": (f"<article><p>{LONG}</p><p>{LONG}</p></article><section id=comments><article><p>{LONG}</p></article></section>",
+                             f"{LONG_TEXT}\n{LONG_TEXT}"),
+    "teasers": (f"<article><p>{LONG}</p><p>{LONG}</p></article><div class=related-posts><article class=card><p>{LONG}</p></article></div>",
+                f"{LONG_TEXT}\n{LONG_TEXT}"),
+    "article in a sidebar": (f"<div class=content><p>{LONG}</p><p>{LONG}</p></div><div class=sidebar><article><p>{LONG}</p></article></div>",
+                             f"{LONG_TEXT}\n{LONG_TEXT}"),
+    "advert between paragraphs": (f"<article><p>{LONG}</p><div class=ad-slot><p>{LONG}</p></div><p>{LONG}</p></article>", f"{LONG_TEXT}\n{LONG_TEXT}"),
+    "notice with content": (f"<div class=cookie-banner><div class=content><p>{LONG}</p></div></div><article><p>{LONG}</p></article>", LONG_TEXT),
+    "comments open": (f"<div class='post comments-open'><p>{LONG}</p></div>", LONG_TEXT),
     "empty": ("", ""),
     "menu only": ("<nav><a href=1>One</a></nav>", ""),
 }
