@@ -27,6 +27,7 @@ from dataclasses import dataclass, field, replace
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,8 +41,12 @@ END = b"\n"  # no word holds white space
 BUCKET_TOKENS = 2_000_000
 CHUNK_TOKENS = 700_000
 ROWS_AT_ONCE = 64
+MATRIX_BUCKETS = 1024
 KNOWN_WORDS = 300_000
 RARE = 1 << 62
+# A rare word as context is known by the first 44 bits of its hash, which take less room than all 62.
+CONTEXT_SHIFT = 18
+RARE_CONTEXT = RARE >> CONTEXT_SHIFT
 NO_ID = -(1 << 63)
 STRENGTH = 1.0
 SWEEPS, BURN_IN, CHAINS = 30, 10, 8
@@ -67,10 +72,11 @@ class Codes(dict):
 
 @dataclass
 class Chunk:
-    """Tokens of some documents: number, context (START or the number of the word before) and document of each, in order."""
+    """Tokens of some rows: number, context (START or the number of the word before) and row of each, in order; and each row's document."""
 
     codes: np.ndarray
     contexts: np.ndarray
+    rows: np.ndarray
     docs: np.ndarray
     train: np.ndarray
 
@@ -85,7 +91,7 @@ def chunks(batches: Iterable[pa.RecordBatch], frequent: dict[int, int]) -> Itera
         sizes, codes = [len(c) for c in held], np.concatenate(held)
         contexts = np.concatenate(([0], codes[:-1]))
         contexts[np.cumsum([0, *sizes[:-1]])] = START
-        return Chunk(codes, contexts, np.repeat([d for d, _ in docs], sizes), np.repeat([t for _, t in docs], sizes))
+        return Chunk(codes, contexts, np.repeat(np.arange(len(docs)), sizes), np.array([d for d, _ in docs]), np.array([t for _, t in docs]))
 
     size = 0
     for batch in batches:
@@ -244,8 +250,8 @@ def expand(data: bytes, n: int, kind: str) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(size, n).T).view(kind).ravel()
 
 
-PACKED = "bucket long, n long, key binary, other binary, doc binary, times binary, train binary"
-KINDS = {"key": "<i8", "other": "<i8", "doc": "<i8", "times": "<u4", "train": "u1"}
+PACKED = "bucket long, n long, key binary, other binary, row binary, times binary, rows long, docs binary, train binary"
+KINDS = {"key": "<i8", "other": "<i8", "row": "<u4", "times": "<u4"}
 PARTIAL = "part long, bucket long, n long, context binary, customers binary, tables binary"
 ANSWER = "bucket long, step long, part long, n long, customers binary, tables binary"
 SUMS = "part long, n long, doc binary, known binary, base binary, score binary"
@@ -271,26 +277,43 @@ def packed_occurrences(chunk: Chunk, buckets: int) -> pa.RecordBatch | None:
 
     The key is the rare word and ``other`` its context. A frequent word after a
     rare one has that context as key, and -1 less its rank as ``other``. Keys
-    are stored as steps.
+    are stored as steps, and documents once for all their occurrences.
     """
     rare = chunk.codes >= RARE
     held = rare | (chunk.contexts >= RARE)
     if not held.any():
         return None
     rare, code, context = rare[held], chunk.codes[held], chunk.contexts[held]
-    parts = [np.where(rare, code, context) - RARE, np.where(rare, context, -1 - code), chunk.docs[held], chunk.train[held]]
+    before = np.where(context >= RARE, (context - RARE >> CONTEXT_SHIFT) + RARE_CONTEXT, context)
+    parts = [np.where(rare, code, context) - RARE, np.where(rare, before, -1 - code), chunk.rows[held]]
     order = np.lexsort((parts[2], parts[1], parts[0]))
     parts = [p[order] for p in parts]
     new = np.flatnonzero(np.concatenate(([True], np.logical_or.reduce([p[1:] != p[:-1] for p in parts]))))
     times = np.diff(np.append(new, len(order)))
-    key, other, doc, train = (p[new] for p in parts)
+    key, other, row = (p[new] for p in parts)
     rows = []
     for bucket, s in runs(key // (RARE // buckets + 1)):
-        columns = {"key": np.diff(key[s], prepend=0), "other": other[s], "doc": doc[s], "times": times[s], "train": train[s]}
-        rows.append((bucket, s.stop - s.start, *(squeeze(x.astype(KINDS[k])) for k, x in columns.items())))
+        held_rows, place = np.unique(row[s], return_inverse=True)
+        columns = {"key": np.diff(key[s], prepend=0), "other": other[s], "row": place, "times": times[s]}
+        rows.append((bucket, s.stop - s.start, *(squeeze(x.astype(KINDS[k])) for k, x in columns.items()), len(held_rows),
+                     squeeze(np.diff(chunk.docs[held_rows], prepend=0)), squeeze(chunk.train[held_rows].astype("u1"))))
     return batch_of(rows, PACKED)
 
 
+def packed_counts(counts: np.ndarray, task: int) -> pa.RecordBatch:
+    """A task's counts of pairs of frequent words as a row of a bucket below zero: cells as keys, and how often each occurs."""
+    at = np.flatnonzero(counts)
+    return batch_of([(-1 - task % MATRIX_BUCKETS, len(at), squeeze(np.diff(at, prepend=0)), b"", b"", squeeze(counts[at].astype("<u4")), 0, b"", b"")], PACKED)
+
+
+def unpacked_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(FREQUENT * CONTEXTS)
+    for batch in batches:
+        for row in batch.select(["n", "key", "times"]).to_pylist():
+            total[np.cumsum(expand(row["key"], row["n"], "<i8"))] += expand(row["times"], row["n"], "<u4")
+    yield cells(total)
+
+
 @dataclass
 class Bucket:
     """All occurrences of a bucket's keys, with the distinct (word, context) pairs and their training counts.
@@ -312,6 +335,10 @@ class Bucket:
 def read_bucket(rows: list[dict]) -> Bucket:
     parts = {k: np.concatenate([expand(r[k], r["n"], kind) if k != "key" else np.cumsum(expand(r[k], r["n"], kind)) for r in rows])
              for k, kind in KINDS.items()}
+    first = np.cumsum([0, *(r["rows"] for r in rows)])[:-1]
+    held = parts["row"] + np.repeat(first, [r["n"] for r in rows])
+    docs = np.concatenate([np.cumsum(expand(r["docs"], r["rows"], "<i8")) for r in rows])[held]
+    train = np.concatenate([expand(r["train"], r["rows"], "u1") for r in rows])[held]
     order = np.lexsort((parts["other"], parts["key"]))
     key, other = parts["key"][order], parts["other"][order]
     new = np.concatenate(([True], (key[1:] != key[:-1]) | (other[1:] != other[:-1])))
@@ -319,12 +346,13 @@ def read_bucket(rows: list[dict]) -> Bucket:
     key, other = key[new], other[new]
     own = other >= 0
     words, number = np.unique(key[own], return_inverse=True)
-    word, context = len(words) - 1 - other, np.where(own, other, key + RARE)
+    word, context = len(words) - 1 - other, np.where(own, other, (key >> CONTEXT_SHIFT) + RARE_CONTEXT)
     word[own] = number
-    rare, number = np.unique(context[context >= RARE], return_inverse=True)
-    context[context >= RARE] = CONTEXTS + number
-    return Bucket(rows[0]["bucket"], parts["doc"][order], times, pair, word, context,
-                  np.bincount(pair, times * parts["train"][order]), len(words), rare - RARE)
+    is_rare = context >= RARE_CONTEXT
+    rare, number = np.unique(context[is_rare], return_inverse=True)
+    context[is_rare] = CONTEXTS + number
+    return Bucket(rows[0]["bucket"], docs[order], times, pair, word, context,
+                  np.bincount(pair, times * train[order]), len(words), rare - RARE_CONTEXT)
 
 
 def grouped(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[list[dict]]:
@@ -346,7 +374,7 @@ def partial_totals(model: Model, bucket: Bucket, parts: int) -> pa.RecordBatch:
     customers, tables, rest = np.split(model.sums(bucket.word, bucket.context, bucket.n, bucket.words, size), [size, 2 * size])
     fixed = np.concatenate((customers[:CONTEXTS], tables[:CONTEXTS], rest))
     rows = [(-1, bucket.number, len(fixed), b"", squeeze(fixed), b"")]
-    for part, s in runs(bucket.rare // (RARE // parts + 1)):
+    for part, s in runs(bucket.rare // (RARE_CONTEXT // parts + 1)):
         rows.append((part, bucket.number, s.stop - s.start, squeeze(np.diff(bucket.rare[s], prepend=0)),
                      *(squeeze(x[CONTEXTS:][s].astype("<f4")) for x in (customers, tables))))
     return batch_of(rows, PARTIAL)
@@ -414,21 +442,19 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     top_counts = np.array([r["n"] for r in top] + [0] * (FREQUENT - len(top)), float)
     buckets = 1 + tokens // BUCKET_TOKENS
 
-    def count_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(FREQUENT * CONTEXTS, np.int32)
         for chunk in chunks(batches, frequent):
-            known = (chunk.codes < RARE) & (chunk.contexts < RARE)
+            known = (chunk.codes < RARE) & (chunk.contexts < RARE) & chunk.train[chunk.rows]
             at, n = np.unique(chunk.codes[known] * CONTEXTS + chunk.contexts[known], return_counts=True)
             total[at] += n.astype(np.int32)
-        yield cells(total)
-
-    def pack_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, frequent):
             if (packed := packed_occurrences(chunk, buckets)) is not None:
                 yield packed
+        yield packed_counts(total, TaskContext.get().partitionId())
 
-    matrix = sum_cells(rows.where("train").mapInArrow(count_frequent, "cell long, x double"), FREQUENT * CONTEXTS)
-    packed = cut_dealt(rows.mapInArrow(pack_rare, PACKED).repartition(buckets, "bucket").sortWithinPartitions("bucket"))
+    both = cut_dealt(rows.mapInArrow(pack, PACKED).repartition(buckets, "bucket").sortWithinPartitions("bucket"))
+    matrix = sum_cells(both.where("bucket < 0").mapInArrow(unpacked_counts, "cell long, x double"), FREQUENT * CONTEXTS)
+    packed = both.where("bucket >= 0")
     used = np.flatnonzero(matrix)
     own = used // CONTEXTS, used % CONTEXTS, matrix[used], 0
     answers = spark.createDataFrame([], ANSWER)
@@ -490,7 +516,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         for chunk in chunks(batches, frequent):
             known = (chunk.codes < RARE) & (chunk.contexts < RARE)
             code, context = np.where(known, chunk.codes, 0), np.where(known, chunk.contexts, 0)
-            yield score_batch(*by_doc(chunk.docs, np.ones(len(known)), known, np.where(known, base[code], 0),
+            yield score_batch(*by_doc(chunk.docs[chunk.rows], np.ones(len(known)), known, np.where(known, base[code], 0),
                                       np.where(known, shares[code * CONTEXTS + context], 0)))
 
     def score_rare(held: pa.Table, totals: pa.Table) -> pa.Table:
