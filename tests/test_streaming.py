@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -93,6 +95,23 @@ def test_latest_versions_and_hourly_counts_match_batch(spark, ordered, scratch):
     assert rows(hourly) == rows(want_h)
 
 
+def test_windows_are_given_once_when_final_and_corrected_by_later_rows(spark, ordered, scratch):
+    feed = read_feed(spark, ordered)
+    # Made-up order of arrival: by time, but the first rows come again at the end under new report numbers.
+    land(feed, f"{scratch}/landing", 4, newest_first=False)
+    first = feed.orderBy("published_at").limit(5).withColumn("dr_no", F.col("dr_no") + 10**12)
+    first.coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+    hourly = fs.hourly_counts_stream(spark, f"{scratch}/landing", f"{scratch}/once", max_files_per_trigger=1)
+    given = spark.read.parquet(f"{scratch}/once/final")
+    again = given.groupBy("window_start").count().where("count > 1").count()
+    late = first.select(F.date_trunc("hour", "published_at")).distinct().count()
+    assert again == late > 0
+    seen = feed.agg(F.max("published_at")).first()[0]
+    assert given.agg(F.max("window_end")).first()[0] < seen - timedelta(days=40)
+    assert given.select("window_start").distinct().count() < hourly.count() == hourly.select("window_start").distinct().count()
+    assert hourly.agg(F.sum("versions")).first()[0] == feed.unionByName(first).select("dr_no", "published_at").distinct().count()
+
+
 def test_firearm_nearest_stream(spark, ordered, scratch):
     feed = read_feed(spark, ordered)
     land(feed, f"{scratch}/landing", 2, newest_first=True)
