@@ -16,12 +16,13 @@ from blotter.sources.tables import EXTRACTS, combine_extracts, extract_columns,
 TYPED_COLUMNS = TYPED_REPORT_SCHEMA.fieldNames()
 
 
-def typed_reports(raw: DataFrame) -> DataFrame:
+def typed_reports(raw: DataFrame, *more: str) -> DataFrame:
     """Type raw report rows into the analysis table, selecting source columns by name.
 
     Dates parse as month/day/year with a 12-hour clock and no zone; clock
     and area text read as whole non-negative numbers; anything unreadable
-    becomes null. Text is kept as written and no row is dropped.
+    becomes null. Text is kept as written and no row is dropped. ``more``
+    columns come along as they are.
     """
     return raw.select(
         F.col("dr_no").alias("incident_id"),
@@ -34,7 +35,7 @@ def typed_reports(raw: DataFrame) -> DataFrame:
         F.col("premis_desc").alias("premise"),
         F.col("weapon_used_cd").alias("weapon_code"),
         F.col("crm_cd").alias("crime_code"),
-        "status", "location", "lat", "lon",
+        "status", "location", "lat", "lon", *more,
     )
 
 

@@ -5,7 +5,7 @@ Each job takes (spark, folder) and returns a DataFrame.
 
 from __future__ import annotations
 
-from blotter.plans import day_parts, feed, hotspots, income, ingest, monthly, patterns, profiles, quality, runner, stations, trends, victims
+from blotter.plans import day_parts, feed, geocode, hotspots, income, ingest, monthly, patterns, planning, profiles, quality, runner, stations, trends, victims
 from blotter.streaming import feed as feed_stream
 from blotter.streaming import ingest as ingest_stream
 
@@ -42,6 +42,7 @@ REPORTS = {
     "zip_income_gaps": income.zip_income_gaps,
     "income_parse_failures": income.income_parse_failures,
     "geocode_coverage": income.geocode_coverage,
+    "complete_geocode": geocode.complete_geocode,
     "geocode_conflicts": income.geocode_conflicts,
     "filter_firearm": stations.filter_firearm,
     "join_assigned_station": stations.join_assigned_station,
@@ -112,6 +113,8 @@ REPORTS = {
     "repeat_victim_places": patterns.repeat_victim_places,
     "near_repeat_reports": patterns.near_repeat_reports,
     "repair_coordinates": patterns.repair_coordinates,
+    "new_station_sites": planning.new_station_sites,
+    "patrol_route_coverage": planning.patrol_route_coverage,
     "station_caseload_by_period": stations.station_caseload_by_period,
     "area_crime_bulletin": profiles.area_crime_bulletin,
     "live_case_status_board": feed_stream.live_case_status_board,

@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 import datetime as dt
+import heapq
 import math
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from blotter.functions import geodesic_km
+from blotter.operators.flat_nearest import nearest_listed
 from blotter.operators.joins import STRATEGIES, check_strategy, hinted_join
 from blotter.operators.nearest import k_nearest_sites, nearest_sites, site_distances
 from blotter.operators.quantiles import nearest_rank_percentiles
 from blotter.operators.ranking import level_ranks, top_k
+from blotter.operators.routes import nearest_starts
+from blotter.operators.sites import choose_sites
 from blotter.operators.versions import merge_history, merge_latest, upsert_by_key
 
 
@@ -211,3 +216,57 @@ def test_weighted_percentiles_equal_expanded_rows(spark):
     a = sorted(map(tuple, nearest_rank_percentiles(weighted, ["g"], "v", spec, weight="w").collect()))
     b = sorted(map(tuple, nearest_rank_percentiles(expanded, ["g"], "v", spec).collect()))
     assert a == b
+
+
+def test_nearest_listed_point_near_and_far(spark):
+    rng = random.Random(8)
+    listed = [(rng.randint(300_000, 300_400), rng.randint(-900_300, -900_000), f"{rng.randint(0, 30):05d}") for _ in range(200)]
+    listed += [(-5, 7, "00001"), (5, 7, "00002"), (None, 3, "00000")]
+    places = [(rng.randint(299_000, 301_000), rng.randint(-901_000, -899_000)) for _ in range(150)]
+    places += [(0, 7), (0, 0), (-900_000, 1_800_000), (900_000, -1_800_000), (None, 1), listed[0][:2]]
+    got = {(r.y, r.x): (r.gap, r.label) for r in nearest_listed(
+        spark.createDataFrame(places, "y long, x long"), spark.createDataFrame(listed, "y long, x long, label string"), 11, 9).collect()}
+    want = {(y, x): min((float(121 * (y - b) ** 2 + 81 * (x - a) ** 2), label) for b, a, label in listed if b is not None)
+            for y, x in places if y is not None}
+    assert got == want
+    assert nearest_listed(spark.createDataFrame(places, "y long, x long"), spark.createDataFrame([], "y long, x long, label string"), 11, 9).isEmpty()
+
+
+def test_drives_from_the_nearest_start(spark):
+    """Against Dijkstra's search from all starts at once, on a made-up network with loops, parallel and one-way roads."""
+    rng = random.Random(3)
+    roads = [(rng.randrange(120), rng.randrange(120), rng.randint(1, 50)) for _ in range(260)] + [(200 + i, 201 + i, 1) for i in range(70)] + [(300, 301, 5)]
+    starts = [(0, 7), (5, 2), (5, 3), (200, 9), (999, 1)]
+    found, queue = {}, [(0, origin, node) for node, origin in starts]
+    while queue:
+        far, origin, node = heapq.heappop(queue)
+        if node not in found:
+            found[node] = (far, origin)
+            for a, b, length in roads:
+                if a == node:
+                    heapq.heappush(queue, (far + length, origin, b))
+    got = nearest_starts(spark.createDataFrame(roads, "start long, end long, length long"), spark.createDataFrame(starts, "node long, origin int"))
+    assert {r.node: (r.far, r.origin) for r in got.collect()} == found
+
+
+def test_sites_chosen_one_after_another(spark):
+    rng = random.Random(12)
+    points = [(34 + rng.random() / 5, -118 - rng.random() / 5, rng.randint(1, 4)) for _ in range(60)] + [(-60.0, 179.99, 2), (0.0, -118.0, 1)]
+    sites = [(i, 34 + rng.random() / 5, -118 - rng.random() / 5) for i in range(25)] + [(25, -60.0, -179.99)]
+    stations_at = stations(spark, [(1, "A", 34.05, -118.05), (2, "B", 34.1, -118.1)])
+    here = spark.createDataFrame(points, "lat double, lon double, n long")
+    there = spark.createDataFrame(sites, "site int, site_lat double, site_lon double")
+    far = {(r.lat, r.lon, r.site): r.d for r in here.crossJoin(there).select("lat", "lon", "site", geodesic_km("lat", "lon", "site_lat", "site_lon").alias("d")).collect()}
+    way = {(r.lat, r.lon): r.distance_km for r in nearest_sites(here, stations_at, ties="first").collect()}
+    want = []
+    for step in range(1, 5):
+        saved = {s: sum(n * max(0, way[a, o] - far[a, o, s]) for a, o, n in points) for s, _, _ in sites}
+        best = max(saved, key=saved.get)
+        nearer = sum(n for a, o, n in points if far[a, o, best] < way[a, o])
+        way = {(a, o): min(w, far[a, o, best]) for (a, o), w in way.items()}
+        want.append((step, best, nearer, saved[best], sum(n * way[a, o] for a, o, n in points) / sum(n for _, _, n in points)))
+    got = choose_sites(here, there, stations_at, 4, ["site"]).orderBy("step").collect()
+    assert [(r.step, r.site, r.nearer) for r in got] == [w[:3] for w in want]
+    assert all((r.saved_km, r.avg_km) == pytest.approx(w[3:], rel=1e-6) for r, w in zip(got, want))
+    at_points = here.limit(1).selectExpr("0 as site", "lat as site_lat", "lon as site_lon")
+    assert choose_sites(here.limit(1), at_points, stations_at, 4, ["site"]).count() == 1
