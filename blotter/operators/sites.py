@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.geodesic import geodesic_km
 from blotter.operators.nearest import nearest_sites
-from blotter.operators.site_tree import AXES, FINEST, direction
+from blotter.operators.site_tree import AXES, FINEST, direction, squared_gap
 from blotter.session import shared_dir
 
 # A way's straight line in Earth radii is at most its length in km divided by this.
@@ -27,15 +27,25 @@ def pairs_within_way(points: DataFrame, sites: DataFrame) -> DataFrame:
     fitting = F.floor(1 - F.log2(F.col("way") / LEAST_RADIUS_KM + 1e-9))
     steps = F.array(*[F.lit(n) for n in (-1, 0, 1)])
 
-    def cells(df: DataFrame, lat: str, lon: str) -> DataFrame:
-        return df.select("*", *[F.floor((c + 1) * F.pow(F.lit(2.0), F.col("level") - 1)).alias(f"c{a}") for a, c in zip(AXES, direction(lat, lon))])
+    cell = [f"c{a}" for a in AXES]
 
-    points = cells(points.withColumn("level", F.least(F.greatest(fitting, F.lit(0)), F.lit(FINEST)).cast("int")), "lat", "lon")
+    def cells(df: DataFrame, kind: str) -> DataFrame:
+        return df.select("*", *[F.floor((F.col(f"{kind}{a}") + 1) * F.pow(F.lit(2.0), F.col("level") - 1)).alias(f"c{a}") for a in AXES])
+
+    def directed(df: DataFrame, lat: str, lon: str, kind: str) -> DataFrame:
+        return df.select("*", *[c.alias(f"{kind}{a}") for a, c in zip(AXES, direction(lat, lon))])
+
+    points = cells(directed(points, "lat", "lon", "p").withColumn("level", F.least(F.greatest(fitting, F.lit(0)), F.lit(FINEST)).cast("int")), "p")
+    levels = points.select("level").distinct()
     for a in AXES:
         points = points.withColumn("_step", F.explode(steps)).withColumn(f"c{a}", F.col(f"c{a}") + F.col("_step")).drop("_step")
-    levels = points.select("level").distinct()
-    placed = cells(sites.join(F.broadcast(levels)), "site_lat", "site_lon")  # at most FINEST + 1 levels
-    return (points.join(placed, ["level", *[f"c{a}" for a in AXES]]).drop("level", *[f"c{a}" for a in AXES])
+    placed = cells(directed(sites, "site_lat", "site_lon", "s").join(F.broadcast(levels)), "s")  # at most FINEST + 1 levels
+    # A point meets many sites, so tasks must not be merged by the size of what they read.
+    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = points.repartition(tasks, "level", *cell).join(placed.repartition(tasks, "level", *cell), ["level", *cell])
+    straight = squared_gap([F.col(f"p{a}") for a in AXES], [F.col(f"s{a}") for a in AXES])
+    pairs = pairs.where(straight <= F.pow(F.col("way") / LEAST_RADIUS_KM, F.lit(2.0)) + 1e-15)  # spares most pairs the exact distance
+    return (pairs.drop("level", *cell, *[f"{kind}{a}" for kind in "ps" for a in AXES])
             .withColumn("gap", geodesic_km("lat", "lon", "site_lat", "site_lon")).where("gap < way"))
 
 

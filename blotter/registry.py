@@ -5,7 +5,7 @@ Each job takes (spark, folder) and returns a DataFrame.
 
 from __future__ import annotations
 
-from blotter.plans import day_parts, feed, geocode, hotspots, income, ingest, monthly, patterns, planning, profiles, quality, runner, stations, trends, victims
+from blotter.plans import day_parts, feed, geocode, hotspots, income, ingest, monthly, patterns, planning, profiles, quality, refresh, runner, stations, trends, victims
 from blotter.streaming import feed as feed_stream
 from blotter.streaming import ingest as ingest_stream
 
@@ -117,5 +117,6 @@ REPORTS = {
     "patrol_route_coverage": planning.patrol_route_coverage,
     "station_caseload_by_period": stations.station_caseload_by_period,
     "area_crime_bulletin": profiles.area_crime_bulletin,
+    "refresh_assessment": refresh.refresh_assessment,
     "live_case_status_board": feed_stream.live_case_status_board,
 }

@@ -3,6 +3,7 @@ and the file-writing jobs checked by round trip."""
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import math
 import os
@@ -13,11 +14,11 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from blotter.plans import feed, hotspots, income, ingest, monthly, runner, stations, trends
+from blotter.plans import feed, hotspots, income, ingest, monthly, refresh, runner, stations, trends
 from blotter.plans.assessment import run_assessment
 from blotter.plans.ingest import require_extract_schema, typed_reports
 from blotter.plans.metrics import read_metrics, record_metric
-from blotter.schemas import RAW_REPORT_SCHEMA
+from blotter.schemas import FEED_SCHEMA, RAW_REPORT_SCHEMA
 from blotter.sources import store
 from blotter.sources.csv import read_csv, write_csv
 from blotter.sources.tables import EXTRACTS, read_reports
@@ -398,3 +399,30 @@ def test_assessment_from_the_command_line_runs_every_strategy_asked_for(spark, o
     assert rows[0] and rows[0] == rows[1]
     names = {r.name for r in read_metrics(spark, f"{scratch}/out/metrics").collect()}
     assert len(names) == 14 and {"day_parts", "descent_lowest_income merge"} <= names
+
+
+def test_corrections_rewrite_only_their_report_years(spark, small, scratch):
+    """Made-up corrections: one report moves to another year, one is new, one comes late and one has no date."""
+    table = f"{scratch}/typed"
+    raw = read_reports(spark, small)
+    store.write_buckets(refresh.typed_versions(raw), table)
+    of_year = {y: [r.dr_no for r in raw.where(F.col("date_rptd").rlike(f"^../../{y} ")).groupBy("dr_no").count().where("count = 1").orderBy("dr_no").limit(3).collect()]
+               for y in (2012, 2015)}
+    rows = {r.dr_no: r.asDict() for r in raw.where(F.col("dr_no").isin(of_year[2012] + of_year[2015])).collect()}
+
+    def version(number, day, date, **changed):
+        return {**rows[of_year[2012][0]], "dr_no": number, "date_rptd": date, "published_at": dt.datetime(2025, 1, day), **changed}
+
+    moved, undated = of_year[2012][0], of_year[2015][0]
+    updates = [version(moved, 2, "03/04/2018 10:00:00 AM", status="AA"), version(10**12, 3, "03/04/2018 10:00:00 AM"), version(undated, 4, None)]
+    feed_rows = spark.createDataFrame(updates + updates[:1], FEED_SCHEMA)
+    before = store.current_parts(spark, table)
+    assert refresh.fold_in(spark, table, feed_rows) == [0, 2012, 2015, 2018]
+    after = store.current_parts(spark, table)
+    assert {y for y, part in after.parts.items() if before.parts.get(y) != part} == {0, 2012, 2015, 2018}
+    late = spark.createDataFrame([version(moved, 1, "03/04/2012 10:00:00 AM"), version(None, 9, None)], FEED_SCHEMA)
+    assert refresh.fold_in(spark, table, feed_rows) == refresh.fold_in(spark, table, late) == refresh.fold_in(spark, table, late.limit(0)) == []
+    assert store.current_parts(spark, table) == after
+    kept = {r.incident_id: r.bucket for r in store.read_buckets(spark, table).where(F.col("incident_id").isin(moved, 10**12, undated)).collect()}
+    assert kept == {moved: 2018, 10**12: 2018, undated: 0}
+    assert store.read_buckets(spark, table).count() == raw.count() + 1
