@@ -23,7 +23,7 @@ LEAST_RADIUS_KM = 6300.0
 
 
 def pairs_within_way(points: DataFrame, sites: DataFrame) -> DataFrame:
-    """Each point (lat, lon, way) with every site (site_lat, site_lon) that is nearer than ``way`` km, and the ``gap`` to it."""
+    """Each point (lat, lon, way) with every site (site_lat, site_lon) nearer than ``way`` km, some just beyond, and the ``gap`` to it."""
     fitting = F.floor(1 - F.log2(F.col("way") / LEAST_RADIUS_KM + 1e-9))
     steps = F.array(*[F.lit(n) for n in (-1, 0, 1)])
 
@@ -45,8 +45,9 @@ def pairs_within_way(points: DataFrame, sites: DataFrame) -> DataFrame:
     pairs = points.repartition(tasks, "level", *cell).join(placed.repartition(tasks, "level", *cell), ["level", *cell])
     straight = squared_gap([F.col(f"p{a}") for a in AXES], [F.col(f"s{a}") for a in AXES])
     pairs = pairs.where(straight <= F.pow(F.col("way") / LEAST_RADIUS_KM, F.lit(2.0)) + 1e-15)  # spares most pairs the exact distance
+    # No filter on the exact distance: Spark would compute it there again, part by part.
     return (pairs.drop("level", *cell, *[f"{kind}{a}" for kind in "ps" for a in AXES])
-            .withColumn("gap", geodesic_km("lat", "lon", "site_lat", "site_lon")).where("gap < way"))
+            .withColumn("gap", geodesic_km("lat", "lon", "site_lat", "site_lon")))
 
 
 def choose_sites(points: DataFrame, sites: DataFrame, existing: DataFrame, count: int, order: Sequence[str]) -> DataFrame:
@@ -65,10 +66,11 @@ def choose_sites(points: DataFrame, sites: DataFrame, existing: DataFrame, count
     rows, total = ways.agg(F.sum("n"), F.sum(F.col("n") * F.col("way"))).first()
     pairs = pairs_within_way(ways, sites).checkpoint()
     # Sums of decimals do not depend on the order of rows, so ties stay ties.
-    saving = (F.col("n") * (F.col("way") - F.col("gap"))).cast("decimal(28,9)")
+    nearer = F.col("gap") < F.col("way")
+    saving = F.when(nearer, F.col("n") * (F.col("way") - F.col("gap"))).cast("decimal(28,9)")
     chosen = []
     for step in range(1, count + 1):
-        best = (pairs.where("gap < way").groupBy(*order, "site_lat", "site_lon").agg(F.sum("n").alias("nearer"), F.sum(saving).alias("saved"))
+        best = (pairs.groupBy(*order, "site_lat", "site_lon").agg(F.sum(F.when(nearer, F.col("n"))).alias("nearer"), F.sum(saving).alias("saved"))
                 .where("saved > 0").orderBy(F.desc("saved"), *order).first())
         if best is None:
             break
