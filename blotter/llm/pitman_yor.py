@@ -216,7 +216,7 @@ class Model:
         return tables
 
     def log_shares(self, word: np.ndarray, context: np.ndarray, n: np.ndarray, words: int) -> np.ndarray:
-        """log10 of the averaged predictive probability of each pair."""
+        """log10 of the predictive probability of each pair, at the average tables of the seating samples."""
         tables = self.settle(word, context, n, words, self.rounds[:-1])
         pull = self.pull(word, context, tables, words, self.rounds)
         return np.log10((n - self.contexts.discount * tables + pull) / (STRENGTH + self.rounds[-1].customers[context]))

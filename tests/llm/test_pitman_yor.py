@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from blotter.llm import pitman_yor
-from blotter.llm.pitman_yor import PULLS, SEATED, Model, Seating, Totals, sample_tables, score_texts
+from blotter.llm.pitman_yor import PULLS, SEATED, STRENGTH, Model, Seating, Totals, sample_tables, score_texts
 from tests.llm.rows import documents, vocabulary
 
 
@@ -124,3 +124,67 @@ def test_sampled_tables_agree_with_all_seatings():
 
 def test_no_text_gives_no_score(spark):
     assert score_texts(documents(spark, []).selectExpr("*", "true as train")).count() == 0
+
+
+def seated_shares(n, discounts, sweeps=400, burn_in=100):
+    """Predictive probabilities of every (word, context), averaged over Gibbs samples that seat each single customer."""
+    rng = random.Random(1)
+    words, contexts = n.shape
+    below, top = discounts
+    tables = [[[] for _ in range(contexts)] for _ in range(words)]  # customers at each table
+    root = [[] for _ in range(words)]
+    customers = [(w, c) for w in range(words) for c in range(contexts) for _ in range(int(n[w, c]))]
+
+    def root_share(w):
+        seated, held = sum(map(sum, root)), sum(map(len, root))
+        return (sum(root[w]) - top * len(root[w]) + (STRENGTH + top * held) / (words + 1)) / (STRENGTH + seated)
+
+    def sit(at, discount, pull):
+        x = rng.random() * (sum(at) - discount * len(at) + pull)
+        for i, size in enumerate(at):
+            x -= size - discount
+            if x < 0:
+                at[i] += 1
+                return False
+        at.append(1)
+        return True
+
+    def leave(at):
+        i = rng.choices(range(len(at)), at)[0]
+        at[i] -= 1
+        return at[i] == 0 and at.pop(i) == 0
+
+    def enter(w, c):
+        opened = sum(len(tables[v][c]) for v in range(words))
+        if sit(tables[w][c], below, (STRENGTH + below * opened) * root_share(w)):
+            sit(root[w], top, (STRENGTH + top * sum(map(len, root))) / (words + 1))
+
+    for w, c in customers:
+        enter(w, c)
+    total = np.zeros(n.shape)
+    for sweep in range(sweeps):
+        for w, c in customers:
+            if leave(tables[w][c]):
+                leave(root[w])
+            enter(w, c)
+        if sweep >= burn_in:
+            held = np.array([[len(t) for t in row] for row in tables])
+            shares = np.array([root_share(w) for w in range(words)])
+            total += (n - below * held + (STRENGTH + below * held.sum(axis=0)) * shares[:, None]) / (STRENGTH + n.sum(axis=0))
+    return total / (sweeps - burn_in)
+
+
+def test_scores_are_close_to_seating_every_customer():
+    rng = np.random.default_rng(7)
+    words, contexts = 12, 5
+    n = rng.poisson(rng.gamma(0.4, 4, (words, contexts))).astype(float)
+    n[0] += 1
+    word, context = np.divmod(np.arange(n.size), contexts)
+    size = pitman_yor.CONTEXTS
+    model = Model(words, Seating.fit(0.6), Seating.fit(0.4))
+    for _ in range(2):
+        found = model.sums(word, context, n.ravel(), words)
+        model.rounds = (*model.rounds, Totals(found[:size], found[size:2 * size], *found[2 * size:2 * size + 2]))
+    got = model.log_shares(word, context, n.ravel(), words).reshape(n.shape)
+    gap = got - np.log10(seated_shares(n, (0.6, 0.4)))
+    assert abs(np.average(gap, weights=n)) < 0.01 and np.abs(gap).max() < 0.1
