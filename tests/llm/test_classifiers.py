@@ -40,6 +40,20 @@ def test_quality_scores_separate_held_out_junk_from_prose(spark):
     assert sum(good[i] for i in ids) >= 0.99 * sum(good.values()) and sum(not good[i] for i in ids) <= 3
 
 
+def test_quality_weights_are_those_of_one_dense_least_squares_fit(spark):
+    rng, words = random.Random(15), vocabulary(15)
+    rows = [(i, prose(rng, words) if i % 2 else junk(rng, words, i // 2 % 3)) for i in range(120)]
+    rows += rows[:10]  # repeated rows count as often as they occur
+    model = quality.fit_quality(documents(spark, rows).repartition(7), spark.createDataFrame([(i, i % 2) for i in range(120)], "doc_id long, quality int"))
+    stats = np.array([quality.statistics(text.encode()) for _, text in rows])
+    assert np.allclose(model.centre, stats.mean(axis=0)) and np.allclose(model.scale, np.where(stats.std(axis=0) > 0, stats.std(axis=0), 1))
+    known = model.features(stats)
+    # A ridge penalty equals one more row per weight.
+    width = known.shape[1]
+    dense = np.linalg.lstsq(np.vstack([known, np.sqrt(quality.PENALTY) * np.eye(width)]), np.array([i % 2 for i, _ in rows] + [0] * width), rcond=None)[0]
+    assert np.allclose(known @ model.weights, known @ dense, atol=1e-5)
+
+
 def test_quality_without_labels_or_rows(spark):
     none = spark.createDataFrame([], "doc_id long, quality int")
     docs = documents(spark, [(1, "some text")])
@@ -110,6 +124,24 @@ def test_language_of_held_out_and_odd_texts(spark):
     assert far.f.rejected
 
 
+def test_language_is_that_of_the_nearest_centroid(spark):
+    """Weights and cosines taken text by text, with one centroid a language: its mean vector."""
+    rng = random.Random(17)
+    words = {lang: vocabulary(seed, 40) for lang, seed in (("aa", 21), ("bb", 22))}
+    rows = [(i, sentence(rng, words[lang] + words["aa"][:20], rng.randint(2, 12)), lang) for i, lang in enumerate(["aa", "bb"] * 40)]
+    rows += rows[:6]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.fit_languages(docs, k=1)
+    counts = [language_id.trigram_counts(text.encode()) for _, text, _ in rows]
+    weights = np.log((1 + len(rows)) / (1 + sum((c > 0).astype(int) for c in counts))) + 1
+    found = [np.log1p(c) * weights for c in counts]
+    found = [v / np.linalg.norm(v) for v in found]
+    middle = {lang: sum(v for v, r in zip(found, rows) if r[2] == lang) for lang in words}
+    want = {text: max((v @ m / np.linalg.norm(m), lang) for lang, m in middle.items()) for v, (_, text, _) in zip(found, rows)}
+    for r in docs.select("text", language_id.identify(F.col("text"), model).alias("f")).collect():
+        assert r.f.lang == want[r.text][1] and abs(r.f.score - want[r.text][0]) < 1e-4
+
+
 def test_language_with_nothing_to_learn_from(spark):
     model = language_id.fit_languages(documents(spark, []))
     got = documents(spark, [(1, "text")]).select(language_id.identify(F.col("text"), model).alias("f")).first()
