@@ -97,6 +97,27 @@ def test_toxicity_finds_hostile_words_and_spares_neutral_mentions(spark):
     assert np.mean([fair.score(t) >= 0.3 for t in neutral]) < 0.05
 
 
+def test_toxicity_weights_reach_the_least_loss():
+    """Against Newton's method on dense matrices, for the same loss with its price on score changes of swapped copies."""
+    rng = np.random.default_rng(4)
+    seen = (rng.random((80, 9)) < 0.3).astype(float)
+    label = (seen[:, 0] + seen[:, 1] + 0.7 * rng.random(80) > 0.9).astype(float)
+    swaps = [(i, np.concatenate((row[:7], row[:6:-1]))) for i, row in enumerate(seen) if row[7] != row[8]]
+    rows = [(int(y), np.flatnonzero(x).tolist(), [np.flatnonzero(t).tolist() for i, t in swaps if i == n]) for n, (x, y) in enumerate(zip(seen, label))]
+    known, gaps = np.hstack([seen, np.ones((80, 1))]), np.array([np.append(seen[i] - t, 0) for i, t in swaps])
+    price = toxicity.PENALTY * np.diag([1.0] * 9 + [0.0]) + toxicity.SWAP_PENALTY * gaps.T @ gaps
+
+    def loss(w):
+        return np.logaddexp(0, known @ w).sum() - label @ known @ w + w @ price @ w / 2
+
+    best = np.zeros(10)
+    for _ in range(30):
+        p = 1 / (1 + np.exp(-known @ best))
+        best -= np.linalg.solve((known.T * (p * (1 - p))) @ known + price, known.T @ (p - label) + price @ best)
+    weights, bias = toxicity.weigh(rows, 9)
+    assert loss(best) <= loss(np.append(weights, bias)) < loss(best) * 1.01
+
+
 def test_toxicity_of_odd_texts_and_without_labels(spark):
     docs = documents(spark, list(enumerate(ODD)) + [(None, None), (1, "")])
     model = toxicity.fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
