@@ -14,13 +14,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-
 def distinct_versions(rows: DataFrame, key: str = "dr_no", order: str = "published_at") -> DataFrame:
     """One row per (key, order); copies of a version are equal, so any one is kept."""
     return rows.dropDuplicates([key, order])
 
 
-def merge_latest(target: DataFrame, updates: DataFrame, key: str = "dr_no",
+def newest_rows(rows: DataFrame, keys: Sequence[str] = ("dr_no",), order: str = "published_at") -> DataFrame:
+    """Of each key with any version, the row of the newest one; of all others, every row.
+
+    Rows that were never versioned have a null ``order``. Those without a key
+    are no report's former rows, so all of them stay.
+    """
+    newest_first = Window.partitionBy(*keys).orderBy(F.col(order).desc_nulls_last())
+    ranked = rows.withColumn("_latest", F.first(order).over(newest_first)).withColumn("_n", F.row_number().over(newest_first))
+    unversioned = F.col(order).isNull() & F.col(keys[-1]).isNull()
+    return ranked.where(F.col("_latest").isNull() | (F.col("_n") == 1) | unversioned).drop("_latest", "_n")
+
+
+def merge_latest(target: DataFrame | None, updates: DataFrame, key: str = "dr_no",
                  order: str = "published_at") -> DataFrame:
     """Upsert ``updates`` into ``target`` by ``key``, keeping only the newest version.
 
@@ -28,22 +39,14 @@ def merge_latest(target: DataFrame, updates: DataFrame, key: str = "dr_no",
     it null. For a key with any version, exactly one row remains, the one
     with the latest ``order``, replacing all other rows of that key. Keys
     without versions keep all their rows, repeated rows included.
-
-    Only rows of keys named in ``updates`` are shuffled: the rest of the
-    target passes through an anti-join against the (broadcast, when small)
-    set of updated keys.
     """
-    cols = target.columns
-    fresh = distinct_versions(updates.select(*cols), key, order)
-    keys = fresh.select(key).distinct()
-    untouched = target.join(keys, key, "left_anti")
-    touched = target.join(keys, key, "left_semi").unionByName(fresh)
-    by_key = Window.partitionBy(key)
-    newest_first = by_key.orderBy(F.col(order).desc_nulls_last())
-    ranked = (touched.withColumn("_latest", F.max(order).over(by_key))
-                     .withColumn("_n", F.row_number().over(newest_first)))
-    merged = ranked.where(F.col("_latest").isNull() | (F.col("_n") == 1)).select(*cols)
-    return untouched.unionByName(merged)
+    return newest_rows(with_versions(target, updates, key, order), [key], order)
+
+
+def with_versions(target: DataFrame | None, updates: DataFrame, key: str = "dr_no", order: str = "published_at") -> DataFrame:
+    """The rows of ``target``, if any, and each version in ``updates`` once, from which newest_rows makes the merged table."""
+    fresh = distinct_versions(updates, key, order)
+    return fresh if target is None else target.unionByName(fresh.select(*target.columns))
 
 
 def upsert_by_key(target: DataFrame | None, updates: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from blotter.operators.versions import distinct_versions, merge_latest
+from blotter.operators.versions import distinct_versions, newest_rows, with_versions
 from blotter.schemas import RAW_REPORT_SCHEMA, REPORT_COLUMNS
 from blotter.session import run_dir
 from blotter.sources.store import bucket_of, buckets_for, merge_buckets, read_buckets, write_buckets
@@ -20,12 +20,19 @@ STORED_REPORTS_SCHEMA = T.StructType(RAW_REPORT_SCHEMA.fields + [T.StructField("
 STORED_COLUMNS = STORED_REPORTS_SCHEMA.fieldNames()
 
 
-def open_reports_table(spark: SparkSession, folder: str, path: str) -> DataFrame:
-    """The stored reports table at ``path``, created from both extracts when absent."""
+def open_reports_table(spark: SparkSession, folder: str, path: str, in_buckets: bool = True) -> DataFrame:
+    """The stored reports table at ``path``, created from both extracts when absent.
+
+    Without ``in_buckets`` a new table begins as one bucket, written as its rows
+    are read. The first merge then deals them to buckets, which saves a shuffle
+    of all rows where the whole feed follows at once.
+    """
     current = read_buckets(spark, path)
     if current is not None:
         return current
     initial = read_checked_reports(spark, folder).withColumn("published_at", F.lit(None).cast("timestamp"))
+    if not in_buckets:
+        return write_buckets(initial.withColumn("bucket", F.lit(0)), path, as_dealt=True)
     buckets = buckets_for(initial.count())
     return write_buckets(initial.withColumn("bucket", bucket_of("dr_no", buckets)), path, buckets=buckets)
 
@@ -36,7 +43,7 @@ def apply_updates(spark: SparkSession, path: str, updates: DataFrame) -> DataFra
     A merge that stops halfway changes nothing, and repeating one changes nothing more.
     """
     fresh = updates.select(*STORED_COLUMNS).persist()
-    table = merge_buckets(fresh, path, "dr_no", lambda held, rows: merge_latest(rows.limit(0) if held is None else held.select(*STORED_COLUMNS), rows))
+    table = merge_buckets(fresh, path, "dr_no", with_versions, newest_rows)
     fresh.unpersist()
     return table
 
@@ -49,7 +56,7 @@ def keyed_upsert(spark: SparkSession, folder: str, table: str | None = None) ->
     with the same feed leaves the table unchanged.
     """
     path = table or run_dir(spark, "reports")
-    open_reports_table(spark, folder, path)
+    open_reports_table(spark, folder, path, in_buckets=False)
     return apply_updates(spark, path, read_feed(spark, folder)).select(*REPORT_COLUMNS)
 
 

@@ -264,6 +264,22 @@ def test_merge_rewrites_only_touched_buckets(spark, odd, scratch, monkeypatch):
     assert len(rows) == 1 and rows[0].published_at is not None
 
 
+def test_merge_shuffles_stored_rows_once(spark, odd, scratch, monkeypatch):
+    written, write = [], store.write_buckets
+
+    def keep(df, *args, **kwargs):
+        written.append((df if kwargs.get("as_dealt") else df.hint("rebalance", "bucket"))._jdf.queryExecution().sparkPlan().toString())
+        return write(df, *args, **kwargs)
+
+    for module in (store, feed):
+        monkeypatch.setattr(module, "write_buckets", keep)
+    feed.keyed_upsert(spark, odd, f"{scratch}/reports")
+    created, merged = written
+    assert "Exchange" not in created
+    # The stored rows are dealt once; joins would deal them again.
+    assert merged.count("Exchange") == 1 and "Join" not in merged
+
+
 @pytest.mark.parametrize("step", ["parquet", "createDataFrame"])
 def test_merge_that_stops_halfway_loses_nothing(spark, odd, scratch, monkeypatch, step):
     table, updates = f"{scratch}/reports", spark.read.parquet(f"{odd}/report_updates.parquet")
