@@ -7,6 +7,7 @@ import datetime as dt
 import glob
 import math
 import os
+import random
 from collections import Counter
 
 import pytest
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from blotter.plans import feed, hotspots, income, ingest, monthly, refresh, runner, stations, trends
+from blotter.plans import feed, hotspots, income, ingest, monthly, patterns, refresh, runner, stations, trends
 from blotter.plans.assessment import run_assessment
 from blotter.plans.ingest import require_extract_schema, typed_reports
 from blotter.plans.metrics import read_metrics, record_metric
@@ -442,3 +443,20 @@ def test_corrections_rewrite_only_their_report_years(spark, small, scratch):
     kept = {r.incident_id: r.bucket for r in store.read_buckets(spark, table).where(F.col("incident_id").isin(moved, 10**12, undated)).collect()}
     assert kept == {moved: 2018, 10**12: 2018, undated: 0}
     assert store.read_buckets(spark, table).count() == raw.count() + 1
+
+
+def test_near_repeats_copy_places_to_few_blocks_and_miss_none(spark):
+    """Made-up reports at random places and days of a small area."""
+    rng = random.Random(5)
+    spots = [(i, rng.choice([510, 624]), rng.randrange(-150, 150), rng.randrange(-150, 150), rng.randrange(90)) for i in range(600)]
+    day = dt.date(2020, 1, 1)
+    reports = spark.createDataFrame(
+        [(i, crime, y / 10_000, x / 10_000, (day + dt.timedelta(days=d)).strftime("%m/%d/%Y 12:00:00 AM")) for i, crime, y, x, d in spots if (y, x) != (0, 0)],
+        "dr_no bigint, crm_cd int, lat double, lon double, date_occ string")
+    spots = [s for s in spots if s[2:4] != (0, 0)]
+    want = Counter(a[1] for a in spots if any(
+        a[1] == b[1] and 1 <= b[4] - a[4] <= 14 and abs(a[2] - b[2]) <= 20 and abs(a[3] - b[3]) <= 20 for b in spots))
+    assert min(want.values()) > 50
+    assert {r.crm_cd: r.followed for r in patterns.near_repeats(reports).collect()} == want
+    places = spark.createDataFrame([s[1:] for s in spots], "crm_cd int, y long, x long, day int")
+    assert patterns.blocks_within_reach(places).count() < 4 * len(spots)
