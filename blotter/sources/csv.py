@@ -27,9 +27,13 @@ WRITE_ONLY = {"emptyValue": '""'}
 READ_ONLY = {"emptyValue": "", "nullValue": "\x00null\x00"}
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as headed CSV part files, replacing the folder."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS, **WRITE_ONLY).csv(path)
+# A file whose fields may hold line breaks is read by one task, so large tables are written as many files.
+FILE_ROWS = 200_000
+
+
+def write_csv(df: DataFrame, path: str, file_rows: int = FILE_ROWS) -> None:
+    """Write ``df`` as headed CSV part files of at most ``file_rows`` rows (0: any number), replacing the folder."""
+    df.write.mode("overwrite").options(**CSV_OPTIONS, **WRITE_ONLY).option("maxRecordsPerFile", file_rows).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -45,7 +49,7 @@ def export_report(df: DataFrame, path: str, order: list[Column | str]) -> None:
     replaces the folder.
     """
     one = df.repartition(1).sortWithinPartitions(*order)
-    write_csv(one, path)
+    write_csv(one, path, file_rows=0)
 
 
 def clean_name(header: str) -> str:

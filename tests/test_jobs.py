@@ -265,7 +265,11 @@ def test_merge_rewrites_only_touched_buckets(spark, odd, scratch, monkeypatch):
     assert len(rows) == 1 and rows[0].published_at is not None
 
 
-def test_merge_shuffles_stored_rows_once(spark, odd, scratch, monkeypatch):
+def test_merge_shuffles_stored_rows_once(spark, scratch, monkeypatch):
+    more = [None] * (len(RAW_REPORT_SCHEMA.fields) - 1)
+    for name, numbers in (("crime_reports", range(5)), ("crime_reports_recent", range(4, 9))):
+        spark.createDataFrame([(i, *more) for i in numbers], RAW_REPORT_SCHEMA).write.parquet(f"{scratch}/{name}.parquet")
+    spark.createDataFrame([(i, *more, dt.datetime(2024, 1, i)) for i in (4, 4, 9)], FEED_SCHEMA).write.parquet(f"{scratch}/report_updates.parquet")
     written, write = [], store.write_buckets
 
     def keep(df, *args, **kwargs):
@@ -274,7 +278,8 @@ def test_merge_shuffles_stored_rows_once(spark, odd, scratch, monkeypatch):
 
     for module in (store, feed):
         monkeypatch.setattr(module, "write_buckets", keep)
-    feed.keyed_upsert(spark, odd, f"{scratch}/reports")
+    got = feed.keyed_upsert(spark, scratch, f"{scratch}/reports")
+    assert sorted(r.dr_no for r in got.collect()) == list(range(10))
     created, merged = written
     assert "Exchange" not in created
     # The stored rows are dealt once; joins would deal them again.
@@ -460,3 +465,10 @@ def test_near_repeats_copy_places_to_few_blocks_and_miss_none(spark):
     assert {r.crm_cd: r.followed for r in patterns.near_repeats(reports).collect()} == want
     places = spark.createDataFrame([s[1:] for s in spots], "crm_cd int, y long, x long, day int")
     assert patterns.blocks_within_reach(places).count() < 4 * len(spots)
+
+
+def test_large_csv_tables_are_written_as_many_files(spark, scratch):
+    df = spark.range(0, 450_000, 1, 1).withColumn("text", F.lit("a\nb"))
+    write_csv(df, f"{scratch}/csv")
+    assert len(glob.glob(f"{scratch}/csv/*.csv")) == 3
+    assert read_csv(spark, f"{scratch}/csv", df.schema).where("text = 'a\\nb'").count() == 450_000
