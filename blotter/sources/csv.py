@@ -31,9 +31,12 @@ READ_ONLY = {"emptyValue": "", "nullValue": "\x00null\x00"}
 FILE_ROWS = 200_000
 
 
-def write_csv(df: DataFrame, path: str, file_rows: int = FILE_ROWS) -> None:
-    """Write ``df`` as headed CSV part files of at most ``file_rows`` rows (0: any number), replacing the folder."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS, **WRITE_ONLY).option("maxRecordsPerFile", file_rows).csv(path)
+def write_csv(df: DataFrame, path: str, file_rows: int = FILE_ROWS, compression: str = "none") -> None:
+    """Write ``df`` as headed CSV part files of at most ``file_rows`` rows (0: any number), replacing the folder.
+
+    Readers recognise files of any ``compression``, such as gzip, by their names.
+    """
+    df.write.mode("overwrite").options(**CSV_OPTIONS, **WRITE_ONLY).option("maxRecordsPerFile", file_rows).csv(path, compression=compression)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -472,3 +472,10 @@ def test_large_csv_tables_are_written_as_many_files(spark, scratch):
     write_csv(df, f"{scratch}/csv")
     assert len(glob.glob(f"{scratch}/csv/*.csv")) == 3
     assert read_csv(spark, f"{scratch}/csv", df.schema).where("text = 'a\\nb'").count() == 450_000
+
+
+def test_compressed_csv_tables_read_back_whole(spark, scratch):
+    df = spark.range(0, 1000, 1, 2).withColumn("text", F.lit('a\n"b",'))
+    write_csv(df, f"{scratch}/csv", compression="gzip")
+    assert len(glob.glob(f"{scratch}/csv/*.csv.gz")) == 2
+    assert sorted(read_csv(spark, f"{scratch}/csv", df.schema).collect()) == df.collect()
