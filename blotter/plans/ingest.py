@@ -88,8 +88,8 @@ def store_typed_by_year(raw: DataFrame, out: str) -> DataFrame:
     A filter on ``report_year`` reads only those years' files.
     """
     typed = typed_reports(raw).withColumn("report_year", F.year("reported_at"))
-    # Rebalancing splits large years over many tasks and files, by size.
-    typed.hint("rebalance", "report_year").write.mode("overwrite").partitionBy("report_year").parquet(out)
+    # Every task stores the rows it has read, so no row moves and no task gets a whole year, however large that is.
+    typed.write.mode("overwrite").partitionBy("report_year").parquet(out)
     schema = T.StructType([*TYPED_REPORT_SCHEMA.fields, T.StructField("report_year", T.IntegerType())])
     return raw.sparkSession.read.schema(schema).parquet(out)
 

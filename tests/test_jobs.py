@@ -394,6 +394,13 @@ def test_busiest_months_from_the_typed_table_read_only_the_years_asked_for(spark
     assert "PartitionFilters: [isnotnull(report_year" in plan and "= 2015)" in plan
 
 
+def test_typed_rows_are_stored_by_the_tasks_that_read_them(spark, small, scratch):
+    one_year = read_reports(spark, small).where(F.col("date_rptd").rlike("^../../2015 ")).repartition(4)
+    typed = ingest.store_typed_by_year(one_year, f"{scratch}/typed")
+    assert len(glob.glob(f"{scratch}/typed/report_year=2015/*.parquet")) == 4
+    assert typed.count() == one_year.count() > 0
+
+
 def test_assessment_checks_all_columns_before_it_stores_anything(spark, odd, scratch):
     files = {name: f"{scratch}/raw/{name}" for name in (*EXTRACTS, "geocode", "income_by_zip", "police_stations")}
     for name, path in files.items():
