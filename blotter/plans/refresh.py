@@ -7,11 +7,14 @@ written anew. The reports are then made from the stored table again.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.versions import distinct_versions
 from blotter.plans.assessment import report_columns, saved_totals, standing_reports
+from blotter.plans.income import victims_by_income
 from blotter.plans.ingest import typed_reports
 from blotter.plans.runner import ENTRY_REPORTS, report_order
 from blotter.session import run_dir
@@ -21,6 +24,8 @@ from blotter.sources.tables import read_checked_reports, read_feed, read_station
 
 # Where rows without a readable report date are stored.
 NO_YEAR = 0
+# Reports made at the same time, so that the last tasks of one leave no cores idle.
+REPORTS_AT_ONCE = 4
 
 
 def typed_versions(raw: DataFrame) -> DataFrame:
@@ -38,9 +43,10 @@ def fold_in(spark: SparkSession, table: str, updates: DataFrame) -> list[int]:
     without a report number.
     """
     stored = read_buckets(spark, table)
-    newest = (distinct_versions(updates).where("dr_no is not null").groupBy("dr_no")
-              .agg(F.max_by(F.struct(*updates.columns), "published_at").alias("_row")).select("_row.*"))
-    fresh = typed_versions(newest)
+    typed = typed_versions(updates)
+    # Copies of a version are equal, so any of them will do.
+    fresh = (typed.where("incident_id is not null").groupBy("incident_id").agg(F.max_by(F.struct(*typed.columns), "published_at").alias("_row"))
+             .select("_row.*").withColumn("bucket", F.coalesce("bucket", F.lit(NO_YEAR))))
     if stored is None:
         write_buckets(fresh, table)
         return sorted(r.bucket for r in fresh.select("bucket").distinct().collect())
@@ -65,11 +71,22 @@ def make_reports(spark: SparkSession, table: str, geocode: DataFrame, incomes: D
     """
     typed = read_buckets(spark, table)
     typed = typed.withColumn("report_year", F.when(F.col("bucket") != NO_YEAR, F.col("bucket")))
-    done = []
-    for name, report in standing_reports(report_columns(typed), geocode, incomes, sites).items():
-        result = report()
+    columns = report_columns(typed)
+    reports = standing_reports(columns, geocode, incomes, sites)
+
+    def make(name: str) -> tuple[str, int, int]:
+        result = reports[name]()
         export_report(result, f"{out}/{name}", report_order(ENTRY_REPORTS[name][1]))
-        done.append((name, *saved_totals(spark, f"{out}/{name}", result.schema)))
+        return name, *saved_totals(spark, f"{out}/{name}", result.schema)
+
+    # Both descent reports begin with these few counts; Spark finds them in their plans and makes them once.
+    victims = victims_by_income(columns, geocode, incomes).persist()
+    try:
+        with ThreadPoolExecutor(REPORTS_AT_ONCE) as pool:
+            running = [pool.submit(inheritable_thread_target(spark)(make), name) for name in reports]
+            done = [one.result() for one in running]
+    finally:
+        victims.unpersist()
     return spark.createDataFrame(done, "report string, result_rows bigint, incidents bigint")
 
 
@@ -82,7 +99,7 @@ def refresh_assessment(spark: SparkSession, folder: str, base: str | None = None
     base = base or run_dir(spark, "refresh")
     table = f"{base}/typed"
     if read_buckets(spark, table) is None:
-        write_buckets(typed_versions(read_checked_reports(spark, folder)), table)
+        write_buckets(typed_versions(read_checked_reports(spark, folder)), table, as_dealt=True)
     lookups = read_table(spark, folder, "geocode"), read_table(spark, folder, "income_by_zip"), read_stations(spark, folder)
     before = make_reports(spark, table, *lookups, f"{base}/reports")
     fold_in(spark, table, read_feed(spark, folder))

@@ -22,7 +22,7 @@ from blotter.plans.metrics import read_metrics, record_metric
 from blotter.schemas import FEED_SCHEMA, RAW_REPORT_SCHEMA
 from blotter.sources import store
 from blotter.sources.csv import read_csv, write_csv
-from blotter.sources.tables import EXTRACTS, read_reports
+from blotter.sources.tables import EXTRACTS, read_reports, read_stations, read_table
 from blotter.streaming.ingest import incremental_ingest_restart
 
 
@@ -457,6 +457,23 @@ def test_corrections_rewrite_only_their_report_years(spark, small, scratch):
     assert store.read_buckets(spark, table).count() == raw.count() + 1
 
 
+def test_refreshed_descent_reports_share_their_counts(spark, small, scratch, monkeypatch):
+    plans, export = {}, refresh.export_report
+
+    def keep(df, path, order):
+        plans[os.path.basename(path)] = df._jdf.queryExecution().executedPlan().toString()
+        export(df, path, order)
+
+    monkeypatch.setattr(refresh, "export_report", keep)
+    table = store.write_buckets(refresh.typed_versions(read_reports(spark, small)), f"{scratch}/typed")
+    lookups = [read_table(spark, small, name) for name in ("geocode", "income_by_zip")]
+    made = refresh.make_reports(spark, f"{scratch}/typed", *lookups, read_stations(spark, small), f"{scratch}/reports").collect()
+    assert {name for name, plan in plans.items() if "InMemoryTableScan" in plan} == {"descent_lowest_income", "descent_highest_income"}
+    assert [r.report for r in made] == list(runner.ENTRY_REPORTS)
+    assert made[2].incidents == table.where("premise = 'STREET'").count() > 0
+    assert made[4].incidents == income.descent_lowest_income(spark, small).agg(F.sum("victims")).first()[0]
+
+
 def test_near_repeats_copy_places_to_few_blocks_and_miss_none(spark):
     """Made-up reports at random places and days of a small area."""
     rng = random.Random(5)
